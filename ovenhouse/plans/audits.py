@@ -202,3 +202,67 @@ def fact_correction_drift(incremental: DataFrame, reload: DataFrame) -> DataFram
         "CD_ORDER_DETAILS", side.alias("side"), "inc_quantity", "reload_quantity", "inc_price", "reload_price",
         "inc_date_key", "reload_date_key", "inc_value", "reload_value",
     )
+
+
+# Reference SQL (DuckDB, landed tables as views).
+BATCH_DUPLICATE_KEYS_SQL = """
+WITH keyed AS (
+    SELECT 'pizza_types' AS table_name, pizza_type_id AS k, landed_at FROM pizza_types
+    UNION ALL SELECT 'pizzas', pizza_id, landed_at FROM pizzas
+    UNION ALL SELECT 'pizza_orders', CAST(order_id AS VARCHAR), landed_at FROM pizza_orders
+    UNION ALL SELECT 'order_details', CAST(order_details_id AS VARCHAR), landed_at FROM order_details
+), per_key AS (
+    SELECT table_name, k, landed_at, count(*) AS n,
+           min(landed_at) OVER (PARTITION BY table_name, k) AS first_at
+    FROM keyed GROUP BY table_name, k, landed_at
+)
+SELECT table_name, landed_at, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_keys,
+       CAST(sum(n) - count(*) AS BIGINT) AS repeated_rows,
+       count(*) FILTER (WHERE first_at < landed_at) AS resent_keys
+FROM per_key GROUP BY table_name, landed_at
+"""
+
+ORDERS_WITHOUT_LINES_SQL = """
+WITH h AS (SELECT order_id, min(landed_at) AS f, count(*) AS n FROM pizza_orders GROUP BY order_id),
+     l AS (SELECT order_id, min(landed_at) AS f, count(*) AS n FROM order_details GROUP BY order_id)
+SELECT order_id, 'header_only' AS side, f AS first_landed, n AS rows
+FROM h WHERE order_id NOT IN (SELECT order_id FROM l)
+UNION ALL
+SELECT order_id, 'lines_only', f, n FROM l WHERE order_id NOT IN (SELECT order_id FROM h)
+"""
+
+ORDER_LINES_CURRENT_SQL = """
+WITH lines AS (
+    SELECT order_details_id AS CD_ORDER_DETAILS,
+           arg_max(order_id, landed_at) AS CD_ORDER,
+           arg_max(pizza_id, landed_at) AS CD_PIZZA,
+           arg_max(CASE WHEN regexp_full_match(trim(quantity, ' '), '-?[0-9]+')
+                        THEN TRY_CAST(trim(quantity, ' ') AS INTEGER) END, landed_at) AS NR_QUANTITY,
+           max(landed_at) AS TT_INGESTION,
+           count(DISTINCT landed_at) AS versions
+    FROM order_details GROUP BY order_details_id
+), headers AS (
+    SELECT order_id,
+           arg_max(CASE WHEN order_date IS NOT NULL
+                         AND regexp_full_match(order_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+                        THEN to_timestamp(epoch(order_date)
+                             + CAST(substr(order_time, 1, 2) AS INTEGER) * 3600
+                             + CAST(substr(order_time, 4, 2) AS INTEGER) * 60
+                             + CAST(substr(order_time, 7, 2) AS INTEGER)) END, landed_at) AS TT_CREATE_ORDER
+    FROM pizza_orders GROUP BY order_id
+)
+SELECT l.*, h.TT_CREATE_ORDER FROM lines l LEFT JOIN headers h ON l.CD_ORDER = h.order_id
+"""
+
+CATEGORY_CHANGE_LOG_SQL = """
+WITH rows AS (
+    SELECT DISTINCT pizza_type_id AS CD_PIZZA_TYPE, landed_at AS TT_INGESTION,
+           trim(upper(replace(category, 'ß', 'SS')), ' ') AS cat
+    FROM pizza_types
+), ordered AS (
+    SELECT *, lag(cat) OVER w AS prev_cat, lag(TT_INGESTION) OVER w AS prev_at
+    FROM rows WINDOW w AS (PARTITION BY CD_PIZZA_TYPE ORDER BY TT_INGESTION)
+)
+SELECT CD_PIZZA_TYPE, TT_INGESTION AS changed_at, prev_cat AS from_category, cat AS to_category
+FROM ordered WHERE prev_at IS NOT NULL AND prev_cat IS DISTINCT FROM cat
+"""

@@ -19,8 +19,6 @@ loads in one set-based pass:
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,10 +53,7 @@ def _lookback(mark: Column) -> Column:
     return utc_midnight_days_before(mark, LOOKBACK_DAYS)
 
 
-def _ts_literal(value: dt.datetime) -> Column:
-    micros = int(value.timestamp() * 1_000_000) if value.tzinfo else None
-    if micros is None:
-        raise ValueError("marks must be timezone-aware instants")
+def _ts_literal(micros: int) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
@@ -111,13 +106,13 @@ def incremental_fact_rows(
     versions: DataFrame,
     loads: DataFrame,
     existing: DataFrame | None = None,
-    mark: dt.datetime | None = None,
+    mark: int | None = None,
     max_rounds: int = 10_000,
 ) -> DataFrame:
     """Fact rows that the pending loads insert, as if each batch were loaded in turn.
 
     ``existing`` is the stored fact (or None) and ``mark`` its largest
-    TT_INGESTION.  ``loads`` holds one ``LOAD_AT`` per landing batch.
+    TT_INGESTION in UTC epoch microseconds.  ``loads`` holds one ``LOAD_AT`` per landing batch.
     """
     mark_col = _ts_literal(mark) if mark is not None else None
     rows = reliable_checkpoint(_insertable_rows(lines, orders, pizzas, existing, mark_col))

@@ -146,3 +146,73 @@ QUARANTINE = {
     "pizza_orders": quarantine_pizza_orders,
     "pizzas": quarantine_pizzas,
 }
+
+
+# Reference SQL (DuckDB, landed tables as views) for the stateless layer jobs.
+# Timestamps are rebuilt from epoch microseconds so they are read in UTC.
+BRONZE_ORDERS_SQL = """
+SELECT order_id AS CD_ORDER, order_date AS DT_CREATION_DATE, order_time AS TM_CREATION_TIME,
+       landed_at AS TT_INGESTION,
+       CAST(year(make_timestamp(epoch_us(landed_at))) AS INTEGER) AS NR_YEAR,
+       CAST(month(make_timestamp(epoch_us(landed_at))) AS INTEGER) AS NR_MONTH
+FROM pizza_orders
+"""
+
+BRONZE_ORDER_DETAILS_SQL = """
+SELECT order_details_id AS CD_ORDER_DETAILS, order_id AS CD_ORDER, pizza_id AS CD_PIZZA,
+       quantity AS NR_QUANTITY, landed_at AS TT_INGESTION,
+       CAST(year(make_timestamp(epoch_us(landed_at))) AS INTEGER) AS NR_YEAR,
+       CAST(month(make_timestamp(epoch_us(landed_at))) AS INTEGER) AS NR_MONTH
+FROM order_details
+"""
+
+BRONZE_PIZZAS_SQL = """
+SELECT pizza_id AS CD_PIZZA, pizza_type_id AS CD_PIZZA_TYPE, size AS CT_SIZE, price AS FT_PRICE,
+       landed_at AS TT_INGESTION
+FROM pizzas
+"""
+
+BRONZE_PIZZA_TYPES_SQL = """
+SELECT pizza_type_id AS CD_PIZZA_TYPE, name AS NM_PIZZA_NAME, category AS CT_PIZZA_CATEGORY,
+       ingredients AS DS_INGREDIENTS, landed_at AS TT_INGESTION
+FROM pizza_types
+"""
+
+SILVER_ORDERS_SQL = """
+SELECT order_id AS CD_ORDER,
+       CASE WHEN order_date IS NOT NULL
+             AND regexp_full_match(order_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+            THEN to_timestamp(epoch(order_date)
+                 + CAST(substr(order_time, 1, 2) AS INTEGER) * 3600
+                 + CAST(substr(order_time, 4, 2) AS INTEGER) * 60
+                 + CAST(substr(order_time, 7, 2) AS INTEGER)) END AS TT_CREATE_ORDER,
+       landed_at AS TT_INGESTION,
+       CAST(year(make_timestamp(epoch_us(landed_at))) AS INTEGER) AS NR_YEAR,
+       CAST(month(make_timestamp(epoch_us(landed_at))) AS INTEGER) AS NR_MONTH
+FROM pizza_orders
+"""
+
+SILVER_ORDER_DETAILS_SQL = """
+SELECT order_details_id AS CD_ORDER_DETAILS, order_id AS CD_ORDER, pizza_id AS CD_PIZZA,
+       CASE WHEN regexp_full_match(trim(quantity, ' '), '-?[0-9]+')
+            THEN TRY_CAST(trim(quantity, ' ') AS INTEGER) END AS NR_QUANTITY,
+       landed_at AS TT_INGESTION,
+       CAST(year(make_timestamp(epoch_us(landed_at))) AS INTEGER) AS NR_YEAR,
+       CAST(month(make_timestamp(epoch_us(landed_at))) AS INTEGER) AS NR_MONTH
+FROM order_details
+"""
+
+SILVER_PIZZAS_SQL = """
+SELECT pizza_id AS CD_PIZZA, pizza_type_id AS CD_PIZZA_TYPE, trim(upper(size), ' ') AS CT_SIZE,
+       CAST(round(CAST(price AS DECIMAL(20, 6)), 2) AS DECIMAL(12, 2)) AS FT_PRICE,
+       landed_at AS TT_INGESTION
+FROM pizzas
+"""
+
+QUARANTINE_PIZZA_ORDERS_SQL = """
+SELECT order_id, landed_at, 'no_date' AS reason FROM pizza_orders WHERE order_date IS NULL
+UNION ALL
+SELECT order_id, landed_at, 'bad_time' AS reason FROM pizza_orders
+WHERE order_time IS NULL
+   OR NOT regexp_full_match(order_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+"""

@@ -132,3 +132,22 @@ def enforce_gate(report_rows: list, bounds: dict[str, tuple]) -> None:
         where = f" outside ({lo_hi[0]}, {lo_hi[1]}]" if lo_hi else ""
         parts.append(f"{r['check_name']}: {r['violations']} violations{where}")
     raise QualityGateError("quality gate failed: " + "; ".join(parts), report_rows)
+
+
+# Reference SQL (DuckDB, landed tables as views) for the two range checks.
+CHECK_PRICE_RANGE_SQL = """
+WITH s AS (SELECT CAST(round(CAST(price AS DECIMAL(20, 6)), 2) AS DECIMAL(12, 2)) AS p FROM pizzas)
+SELECT 'price_range' AS check_name, CAST(0 AS DECIMAL(12, 2)) AS lo, CAST(100 AS DECIMAL(12, 2)) AS hi,
+       count(*) FILTER (WHERE p IS NOT NULL AND NOT (p > 0 AND p <= 100)) AS violations,
+       count(*) FILTER (WHERE p IS NULL) AS null_values
+FROM s
+"""
+
+CHECK_QUANTITY_RANGE_SQL = """
+WITH s AS (SELECT CASE WHEN regexp_full_match(trim(quantity, ' '), '-?[0-9]+')
+                       THEN TRY_CAST(trim(quantity, ' ') AS INTEGER) END AS q FROM order_details)
+SELECT 'quantity_range' AS check_name, 0 AS lo, 10 AS hi,
+       count(*) FILTER (WHERE q IS NOT NULL AND NOT (q > 0 AND q <= 10)) AS violations,
+       count(*) FILTER (WHERE q IS NULL) AS null_values
+FROM s
+"""

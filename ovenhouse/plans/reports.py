@@ -258,3 +258,17 @@ def landing_delay_report(raw_orders: DataFrame) -> DataFrame:
     counts = dated.groupBy("delay_days").agg(F.count(F.lit(1)).alias("orders"))
     total = Window.partitionBy(F.lit(1))
     return counts.select("delay_days", "orders", (F.col("orders") / F.sum("orders").over(total)).alias("share"))
+
+
+# Reference SQL (DuckDB, landed tables as views) for the landing delay distribution.
+LANDING_DELAY_REPORT_SQL = """
+WITH first AS (
+    SELECT order_id, arg_min(order_date, landed_at) AS order_date, min(landed_at) AS landed_at
+    FROM pizza_orders GROUP BY order_id
+), d AS (
+    SELECT CAST(date_diff('day', order_date, CAST(make_timestamp(epoch_us(landed_at)) AS DATE)) AS INTEGER) AS delay_days
+    FROM first WHERE order_date IS NOT NULL
+)
+SELECT delay_days, count(*) AS orders, count(*) / sum(count(*)) OVER () AS share
+FROM d GROUP BY delay_days
+"""

@@ -45,8 +45,12 @@ class TableStore:
         out.close()
 
     def _read_text(self, path: str) -> str:
-        rows = self.spark.read.text(path, wholetext=True).collect()
-        return rows[0][0] if rows else ""
+        p, fs = self._fs(path)
+        stream = fs.open(p)
+        try:
+            return self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
 
     def table_path(self, table: str) -> str:
         return f"{self.root}/{table}"
