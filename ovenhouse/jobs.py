@@ -456,3 +456,111 @@ def first_sale_after_launch(spark, landing_dir):
     """Per product: first landing, first sale and lines sold."""
     w = SalesWarehouse(spark, landing_dir)
     return reports.first_sale_after_launch(w.silver["pizzas"], w.fact_orders, w.dim_product)
+
+
+# ---------------------------------------------------------------- streams
+def _stream_scratch(spark: SparkSession, name: str) -> str:
+    return f"{checkpoint_root(spark).rstrip('/')}/ovenhouse-{name}-{uuid.uuid4().hex}"
+
+
+def _landing_file(landing_dir: str, table: str) -> str:
+    # A pattern, so that the file stream source accepts a single landed file as well as a folder of them.
+    return f"{landing_dir.rstrip('/')}/{table}.parque[t]"
+
+
+def stream_bronze_order_details(spark, landing_dir):
+    """Order lines copied to bronze by a checkpointed stream."""
+    from ovenhouse.streaming import landing
+    root = _stream_scratch(spark, "stream-bronze")
+    landing.stream_bronze_order_details(spark, _landing_file(landing_dir, "order_details"), f"{root}/bronze", f"{root}/checkpoint")
+    cols = ["CD_ORDER_DETAILS", "CD_ORDER", "CD_PIZZA", "NR_QUANTITY", "TT_INGESTION", "NR_YEAR", "NR_MONTH"]
+    return spark.read.parquet(f"{root}/bronze").select(*cols)
+
+
+def stream_silver_order_details(spark, landing_dir):
+    """Order lines carried from a bronze stream into silver by a second checkpointed stream."""
+    from ovenhouse.streaming import landing
+    root = _stream_scratch(spark, "stream-silver")
+    landing.stream_bronze_order_details(spark, _landing_file(landing_dir, "order_details"), f"{root}/bronze", f"{root}/checkpoint-bronze")
+    landing.stream_silver_order_details(spark, f"{root}/bronze", f"{root}/silver", f"{root}/checkpoint-silver")
+    cols = ["CD_ORDER_DETAILS", "CD_ORDER", "CD_PIZZA", "NR_QUANTITY", "TT_INGESTION", "NR_YEAR", "NR_MONTH"]
+    return spark.read.parquet(f"{root}/silver").select(*cols)
+
+
+def stream_silver_orders(spark, landing_dir):
+    """Order headers streamed through bronze into silver in one checkpointed stream."""
+    from ovenhouse.streaming import landing
+    root = _stream_scratch(spark, "stream-orders")
+    store = TableStore(spark, f"{root}/store")
+    landing.stream_orders_to_silver(spark, _landing_file(landing_dir, "pizza_orders"), store, f"{root}/checkpoint")
+    return store.read("silver_orders")
+
+
+def stream_landing_batch_totals(spark, landing_dir):
+    """Per-batch tally of streamed order lines and their parse failures."""
+    from ovenhouse.streaming import landing
+    root = _stream_scratch(spark, "stream-tally")
+    store = TableStore(spark, f"{root}/store")
+    landing.stream_landing_batch_totals(spark, _landing_file(landing_dir, "order_details"), store, f"{root}/checkpoint")
+    return store.read("landing_batch_totals", latest_only=True)
+
+
+def stream_fact_orders(spark, landing_dir):
+    """The sales fact fed by a checkpointed stream of order lines."""
+    from ovenhouse.streaming import landing
+    root = _stream_scratch(spark, "stream-fact")
+    store = TableStore(spark, f"{root}/store")
+    landing.stream_fact_orders(spark, landing_dir, store, f"{root}/checkpoint")
+    return store.read("ft_orders")
+
+
+def stream_daily_sales_by_order_date(spark, landing_dir):
+    """Daily sales by order date maintained from streamed lines and headers with a watermark."""
+    from ovenhouse.streaming import landing
+    root = _stream_scratch(spark, "stream-daily")
+    store = TableStore(spark, f"{root}/store")
+    landing.stream_daily_sales_by_order_date(spark, landing_dir, store, f"{root}/checkpoint")
+    return landing.daily_sales_totals(store)
+
+
+# ---------------------------------------------------------------- sketches and forecasts
+def approx_distinct_orders_by_product_month(spark, landing_dir):
+    """Estimated distinct orders per product and month."""
+    from ovenhouse.plans import approx
+    w = SalesWarehouse(spark, landing_dir)
+    return approx.approx_distinct_orders_by_product_month(w.fact_orders, w.dim_product)
+
+
+def approx_line_value_quantiles(spark, landing_dir):
+    """Approximate line value percentiles per month."""
+    from ovenhouse.plans import approx
+    return approx.approx_line_value_quantiles(SalesWarehouse(spark, landing_dir).fact_orders)
+
+
+def approx_hot_products_by_year(spark, landing_dir):
+    """Products with at least one percent of a year's lines."""
+    from ovenhouse.plans import approx
+    w = SalesWarehouse(spark, landing_dir)
+    return approx.hot_products_by_year(w.fact_orders, w.dim_product)
+
+
+def daily_sales_forecast(spark, landing_dir):
+    """Forecast of daily sales value for 2020 from the history up to 2019; model stored beside it."""
+    from ovenhouse.plans import forecast
+    w = SalesWarehouse(spark, landing_dir)
+    pred, model = forecast.daily_sales_forecast(w.daily_values, w.calendar)
+    store = new_store(spark, "forecast")
+    store.replace("daily_sales_model", model)
+    store.replace("daily_sales_forecast", pred)
+    return store.read("daily_sales_forecast", latest_only=True)
+
+
+def ingredient_demand_forecast(spark, landing_dir):
+    """Forecast of daily ingredient use for 2020 from the snapshot up to 2019; model stored beside it."""
+    from ovenhouse.plans import forecast
+    w = SalesWarehouse(spark, landing_dir)
+    pred, model = forecast.ingredient_demand_forecast(w.daily_values, w.fact_inventory, w.calendar)
+    store = new_store(spark, "forecast")
+    store.replace("ingredient_demand_model", model)
+    store.replace("ingredient_demand_forecast", pred)
+    return store.read("ingredient_demand_forecast", latest_only=True)

@@ -13,7 +13,9 @@ from pyspark.sql import types as T
 from ovenhouse.schemas import LANDED
 
 # CSV options that keep every value exactly as written: outer spaces and tabs,
-# empty strings (quoted) apart from NULL (unquoted empty), microsecond stamps.
+# empty strings (quoted "") apart from NULL (an unquoted empty field, which the
+# parser already yields as NULL; the NUL character never occurs in text, so no
+# written string is mistaken for NULL), microsecond stamps.
 CSV_OPTIONS = {
     "header": "true",
     "enforceSchema": "false",
@@ -21,7 +23,7 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "escape": '"',
     "quote": '"',
-    "nullValue": "",
+    "nullValue": "\u0000",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -120,6 +120,21 @@ class TableStore:
             df = df.select(*stored.fieldNames())
         return self._write(table, df, partition_by)
 
+    def write_load(self, table: str, df: DataFrame, load: int, partition_by: list[str] | None = None) -> None:
+        """Write ``df`` as load ``load``, replacing an unfinished or earlier attempt of the same load.
+
+        Streaming micro-batches use their epoch id as the load id, so a
+        micro-batch that is run again after a failure rewrites its own folder
+        instead of adding rows twice.
+        """
+        if self.schema(table) is None:
+            self._write_text(f"{self.table_path(table)}/_schema.json", df.schema.json())
+        stored = self.schema(table)
+        writer = df.select(*stored.fieldNames()).write.mode("overwrite").option("compression", "zstd")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.table_path(table)}/{LOAD_COLUMN}={load}")
+
     def replace(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Replace the table: readers switch to the new load only once it is complete."""
         return self._write(table, df, partition_by)
