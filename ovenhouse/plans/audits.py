@@ -204,7 +204,8 @@ def fact_correction_drift(incremental: DataFrame, reload: DataFrame) -> DataFram
     )
 
 
-# Reference SQL (DuckDB, landed tables as views).
+# Reference SQL (DuckDB, landed tables as views).  arg_max over a one-element
+# list keeps a NULL value of the latest row (DuckDB's arg_max skips NULL values).
 BATCH_DUPLICATE_KEYS_SQL = """
 WITH keyed AS (
     SELECT 'pizza_types' AS table_name, pizza_type_id AS k, landed_at FROM pizza_types
@@ -234,21 +235,21 @@ SELECT order_id, 'lines_only', f, n FROM l WHERE order_id NOT IN (SELECT order_i
 ORDER_LINES_CURRENT_SQL = """
 WITH lines AS (
     SELECT order_details_id AS CD_ORDER_DETAILS,
-           arg_max(order_id, landed_at) AS CD_ORDER,
-           arg_max(pizza_id, landed_at) AS CD_PIZZA,
-           arg_max(CASE WHEN regexp_full_match(trim(quantity, ' '), '-?[0-9]+')
-                        THEN TRY_CAST(trim(quantity, ' ') AS INTEGER) END, landed_at) AS NR_QUANTITY,
+           arg_max([order_id], landed_at)[1] AS CD_ORDER,
+           arg_max([pizza_id], landed_at)[1] AS CD_PIZZA,
+           arg_max([CASE WHEN regexp_full_match(trim(quantity, ' '), '-?[0-9]+')
+                         THEN TRY_CAST(trim(quantity, ' ') AS INTEGER) END], landed_at)[1] AS NR_QUANTITY,
            max(landed_at) AS TT_INGESTION,
            count(DISTINCT landed_at) AS versions
     FROM order_details GROUP BY order_details_id
 ), headers AS (
     SELECT order_id,
-           arg_max(CASE WHEN order_date IS NOT NULL
-                         AND regexp_full_match(order_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
-                        THEN to_timestamp(epoch(order_date)
-                             + CAST(substr(order_time, 1, 2) AS INTEGER) * 3600
-                             + CAST(substr(order_time, 4, 2) AS INTEGER) * 60
-                             + CAST(substr(order_time, 7, 2) AS INTEGER)) END, landed_at) AS TT_CREATE_ORDER
+           arg_max([CASE WHEN order_date IS NOT NULL
+                          AND regexp_full_match(order_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+                         THEN to_timestamp(epoch(order_date)
+                              + CAST(substr(order_time, 1, 2) AS INTEGER) * 3600
+                              + CAST(substr(order_time, 4, 2) AS INTEGER) * 60
+                              + CAST(substr(order_time, 7, 2) AS INTEGER)) END], landed_at)[1] AS TT_CREATE_ORDER
     FROM pizza_orders GROUP BY order_id
 )
 SELECT l.*, h.TT_CREATE_ORDER FROM lines l LEFT JOIN headers h ON l.CD_ORDER = h.order_id

@@ -263,7 +263,7 @@ def landing_delay_report(raw_orders: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB, landed tables as views) for the landing delay distribution.
 LANDING_DELAY_REPORT_SQL = """
 WITH first AS (
-    SELECT order_id, arg_min(order_date, landed_at) AS order_date, min(landed_at) AS landed_at
+    SELECT order_id, arg_min([order_date], landed_at)[1] AS order_date, min(landed_at) AS landed_at
     FROM pizza_orders GROUP BY order_id
 ), d AS (
     SELECT CAST(date_diff('day', order_date, CAST(make_timestamp(epoch_us(landed_at)) AS DATE)) AS INTEGER) AS delay_days

@@ -1,10 +1,16 @@
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import SparkSession
 
 
+# Collected timestamps are naive local times of this process; pin them to UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
+
 @pytest.fixture(scope="session")
 def spark():
     checkpoints = tempfile.mkdtemp(prefix="ovenhouse-test-ckpt-")
