@@ -1,15 +1,18 @@
 """Reliable checkpoints in the cluster's shared checkpoint folder.
 
-Lineage is cut with ``DataFrame.checkpoint`` so that a lost executor never
-forces a nondeterministic recomputation (for example of range-partition
-positions used for key numbering).  The folder comes from the session's
-``spark.checkpoint.dir``; only a local-mode session without one gets a fresh
-private folder, as in tests.
+Lineage is cut by writing an intermediate result as a Parquet table into the
+shared checkpoint folder and reading it back, so that a lost executor never
+forces a recomputation (for example of range-partition positions used for key
+numbering).  Unlike ``DataFrame.checkpoint`` on an uncached plan, the input is
+computed once, and the read-back table gives adaptive execution real sizes.
+The folder comes from the session's ``spark.checkpoint.dir``; only a
+local-mode session without one gets a fresh private folder, as in tests.
 """
 
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,5 +37,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and return it with a short lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/ovenhouse-stage-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

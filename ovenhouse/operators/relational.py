@@ -40,11 +40,6 @@ def rank_filter(df: DataFrame, keys: Sequence[str], order: Sequence[Column], kee
     return ranked.where(cond).drop("_rank")
 
 
-def distinct_stamped(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
-    """Collapse copies: one row per (key, stamp)."""
-    return latest_per_key(df, [*keys, ts], ts) if len(df.columns) > len(keys) + 1 else df.distinct()
-
-
 def changes_only(df: DataFrame, keys: Sequence[str], ts: str, tracked: Sequence[str]) -> DataFrame:
     """Rows whose tracked columns differ, null-safely, from the previous row of the key.
 

@@ -13,8 +13,9 @@ loads in one set-based pass:
 * the lookback of each load depends on the fact's mark after the previous
   loads.  The marks are a small per-batch table solved as a fixed point:
   guess them, derive the insertions, recompute the marks the insertions imply,
-  and repeat until they agree.  Each round fixes at least one more load, and
-  on regular daily data the first guess already agrees.
+  and repeat until they agree.  Each round fixes at least one more load; the
+  first guess assumes no lookback window drops a row, and on regular daily
+  data it already agrees.
 """
 
 from __future__ import annotations
@@ -60,11 +61,13 @@ def _ts_literal(micros: int) -> Column:
 def _insertable_rows(lines: DataFrame, orders: DataFrame, pizzas: DataFrame,
                      existing: DataFrame | None, mark: Column | None) -> DataFrame:
     """Line rows with the only load ``LOAD_AT`` at which each could be inserted."""
-    rows = lines.select(LINE, "CD_ORDER", "CD_PIZZA", "NR_QUANTITY", "TT_INGESTION").dropDuplicates([LINE, "TT_INGESTION"])
+    rows = lines.select(LINE, "CD_ORDER", "CD_PIZZA", "NR_QUANTITY", "TT_INGESTION")
     if mark is not None:
         rows = rows.where(F.col("TT_INGESTION") > _lookback(mark))
     if existing is not None:
         rows = rows.join(existing.select(LINE), LINE, "left_anti")
+    # One shuffle by line id serves both the removal of copies and the window.
+    rows = rows.repartition(LINE).dropDuplicates([LINE, "TT_INGESTION"])
     rows = with_next(rows, [LINE], "TT_INGESTION", "S_NEXT")
     header_first = orders.groupBy("CD_ORDER").agg(F.min("TT_INGESTION").alias("HDR_FIRST"))
     product_first = pizzas.groupBy("CD_PIZZA").agg(F.min("TT_INGESTION").alias("PROD_FIRST"))
@@ -118,21 +121,19 @@ def incremental_fact_rows(
     rows = reliable_checkpoint(_insertable_rows(lines, orders, pizzas, existing, mark_col))
     pending = loads.where(F.col("LOAD_AT") > mark_col) if mark_col is not None else loads
     pending = reliable_checkpoint(pending.select("LOAD_AT"))
-    # First guess: every load inserts a line of its own batch, so each mark is
-    # the previous load's stamp.
-    guess = F.lag("LOAD_AT").over(Window.orderBy("LOAD_AT"))
-    if mark_col is not None:
-        guess = F.coalesce(guess, mark_col)
-    marks = reliable_checkpoint(pending.withColumn("MARK", guess))
+    # First guess: every insertable row is inserted at its load, so a load's
+    # mark is the newest such row of the loads before it.  It only differs
+    # from the truth where a lookback window drops rows.
+    marks = reliable_checkpoint(_implied_marks(rows, pending, mark_col))
     for _ in range(max_rounds):
-        chosen = _choose(rows, marks)
-        implied = reliable_checkpoint(_implied_marks(chosen, pending, mark_col))
+        chosen = reliable_checkpoint(_choose(rows, marks))
+        implied = _implied_marks(chosen, pending, mark_col)
         disagree = implied.alias("i").join(marks.alias("m"), "LOAD_AT").where(
             ~F.col("i.MARK").eqNullSafe(F.col("m.MARK"))
         )
         if disagree.isEmpty():
             break
-        marks = implied
+        marks = reliable_checkpoint(implied)
     else:
         raise RuntimeError("fact load marks did not settle")
     return _attach(chosen, orders, pizzas, versions)

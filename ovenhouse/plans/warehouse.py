@@ -33,6 +33,16 @@ def silver_table(source: str) -> str:
     return f"silver_{LAYER_NAME[source]}"
 
 
+def prune_months(df: DataFrame, after_micros: int) -> DataFrame:
+    """Add the partition predicate implied by ``TT_INGESTION > after``.
+
+    The partition columns follow the ingestion stamp, so a stamp filter alone
+    does not prune partitions; this makes the scan skip earlier months.
+    """
+    at = dt.datetime.fromtimestamp(after_micros / 1_000_000, tz=dt.timezone.utc)
+    return df.where((F.col("NR_YEAR") > at.year) | ((F.col("NR_YEAR") == at.year) & (F.col("NR_MONTH") >= at.month)))
+
+
 class WarehouseLoader:
     """Loads landed batches into a :class:`TableStore`.
 
@@ -98,11 +108,7 @@ class WarehouseLoader:
         if mark is not None:
             bronze = bronze.where(F.col("TT_INGESTION") > F.timestamp_micros(F.lit(mark)))
             if source in PARTITIONED:
-                # The partition columns follow the stamp, so the mark also prunes partitions.
-                at = dt.datetime.fromtimestamp(mark / 1_000_000, tz=dt.timezone.utc)
-                bronze = bronze.where(
-                    (F.col("NR_YEAR") > at.year) | ((F.col("NR_YEAR") == at.year) & (F.col("NR_MONTH") >= at.month))
-                )
+                bronze = prune_months(bronze, mark)
         if source == "order_details":
             silver = layers.silver_order_details(bronze, strict=strict)
         else:
@@ -139,8 +145,11 @@ class WarehouseLoader:
         stored_fact = self.read("ft_orders")
         mark = self._mark("ft_orders")
         loads = facts.load_stamps(*s.values())
+        lines = s["order_details"]
+        if mark is not None:
+            lines = prune_months(lines, mark - (facts.LOOKBACK_DAYS + 1) * 86_400_000_000)
         new_rows = facts.incremental_fact_rows(
-            s["order_details"], s["pizza_orders"], s["pizzas"], versions, loads, existing=stored_fact, mark=mark
+            lines, s["pizza_orders"], s["pizzas"], versions, loads, existing=stored_fact, mark=mark
         ).select(*facts.FACT_COLUMNS)
         self._append("ft_orders", new_rows)
         fact = self.read("ft_orders")

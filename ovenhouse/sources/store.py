@@ -28,6 +28,9 @@ class TableStore:
         jvm = spark._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark._jsc.hadoopConfiguration()
+        # INT96 timestamps (Spark's default) carry no statistics; microsecond
+        # timestamps let high-water-mark filters skip row groups.
+        spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
     # -- file-system helpers -------------------------------------------------
     def _fs(self, path: str):
