@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenhouse.operators.checkpoints import checkpoint_root
-from ovenhouse.plans import audits, facts, layers, quality, reports
+from ovenhouse.operators.relational import latest_per_key
+from ovenhouse.plans import approx, audits, dimensions, facts, forecast, layers, quality, reports
 from ovenhouse.plans.model import SalesWarehouse
 from ovenhouse.plans.quality import QualityGateError
 from ovenhouse.plans.warehouse import GOLD_TABLES, WarehouseLoader, bronze_table, silver_table
 from ovenhouse.schemas import LANDED, LAYER_NAME
 from ovenhouse.sources.landed import read_landed
 from ovenhouse.sources.store import TableStore
+from ovenhouse.streaming import landing
 
 SNAPSHOT_DAY = dt.date(2019, 3, 15)
 AS_OF = dt.datetime(2018, 6, 30, tzinfo=dt.timezone.utc)
@@ -227,7 +229,6 @@ def dim_product_scd2(spark, landing_dir):
 
 def dim_product_full_rebuild(spark, landing_dir):
     """The type-2 product dimension rebuilt in one load, keys 1..n."""
-    from ovenhouse.plans import dimensions
     w = SalesWarehouse(spark, landing_dir)
     return dimensions.dim_product(
         dimensions.product_versions(w.silver["pizzas"], w.silver["pizza_types"], by_batch=False)
@@ -408,7 +409,6 @@ def top_products_by_month(spark, landing_dir):
 def sales_by_hour_and_weekday(spark, landing_dir):
     """Sales by weekday and hour of the order time."""
     w = SalesWarehouse(spark, landing_dir)
-    from ovenhouse.operators.relational import latest_per_key
     times = latest_per_key(
         w.silver["pizza_orders"].select("CD_ORDER", "TT_CREATE_ORDER", "TT_INGESTION"), ["CD_ORDER"], "TT_INGESTION"
     ).select("CD_ORDER", "TT_CREATE_ORDER")
@@ -470,7 +470,6 @@ def _landing_file(landing_dir: str, table: str) -> str:
 
 def stream_bronze_order_details(spark, landing_dir):
     """Order lines copied to bronze by a checkpointed stream."""
-    from ovenhouse.streaming import landing
     root = _stream_scratch(spark, "stream-bronze")
     landing.stream_bronze_order_details(spark, _landing_file(landing_dir, "order_details"), f"{root}/bronze", f"{root}/checkpoint")
     cols = ["CD_ORDER_DETAILS", "CD_ORDER", "CD_PIZZA", "NR_QUANTITY", "TT_INGESTION", "NR_YEAR", "NR_MONTH"]
@@ -479,7 +478,6 @@ def stream_bronze_order_details(spark, landing_dir):
 
 def stream_silver_order_details(spark, landing_dir):
     """Order lines carried from a bronze stream into silver by a second checkpointed stream."""
-    from ovenhouse.streaming import landing
     root = _stream_scratch(spark, "stream-silver")
     landing.stream_bronze_order_details(spark, _landing_file(landing_dir, "order_details"), f"{root}/bronze", f"{root}/checkpoint-bronze")
     landing.stream_silver_order_details(spark, f"{root}/bronze", f"{root}/silver", f"{root}/checkpoint-silver")
@@ -489,7 +487,6 @@ def stream_silver_order_details(spark, landing_dir):
 
 def stream_silver_orders(spark, landing_dir):
     """Order headers streamed through bronze into silver in one checkpointed stream."""
-    from ovenhouse.streaming import landing
     root = _stream_scratch(spark, "stream-orders")
     store = TableStore(spark, f"{root}/store")
     landing.stream_orders_to_silver(spark, _landing_file(landing_dir, "pizza_orders"), store, f"{root}/checkpoint")
@@ -498,7 +495,6 @@ def stream_silver_orders(spark, landing_dir):
 
 def stream_landing_batch_totals(spark, landing_dir):
     """Per-batch tally of streamed order lines and their parse failures."""
-    from ovenhouse.streaming import landing
     root = _stream_scratch(spark, "stream-tally")
     store = TableStore(spark, f"{root}/store")
     landing.stream_landing_batch_totals(spark, _landing_file(landing_dir, "order_details"), store, f"{root}/checkpoint")
@@ -507,7 +503,6 @@ def stream_landing_batch_totals(spark, landing_dir):
 
 def stream_fact_orders(spark, landing_dir):
     """The sales fact fed by a checkpointed stream of order lines."""
-    from ovenhouse.streaming import landing
     root = _stream_scratch(spark, "stream-fact")
     store = TableStore(spark, f"{root}/store")
     landing.stream_fact_orders(spark, landing_dir, store, f"{root}/checkpoint")
@@ -516,7 +511,6 @@ def stream_fact_orders(spark, landing_dir):
 
 def stream_daily_sales_by_order_date(spark, landing_dir):
     """Daily sales by order date maintained from streamed lines and headers with a watermark."""
-    from ovenhouse.streaming import landing
     root = _stream_scratch(spark, "stream-daily")
     store = TableStore(spark, f"{root}/store")
     landing.stream_daily_sales_by_order_date(spark, landing_dir, store, f"{root}/checkpoint")
@@ -526,27 +520,23 @@ def stream_daily_sales_by_order_date(spark, landing_dir):
 # ---------------------------------------------------------------- sketches and forecasts
 def approx_distinct_orders_by_product_month(spark, landing_dir):
     """Estimated distinct orders per product and month."""
-    from ovenhouse.plans import approx
     w = SalesWarehouse(spark, landing_dir)
     return approx.approx_distinct_orders_by_product_month(w.fact_orders, w.dim_product)
 
 
 def approx_line_value_quantiles(spark, landing_dir):
     """Approximate line value percentiles per month."""
-    from ovenhouse.plans import approx
     return approx.approx_line_value_quantiles(SalesWarehouse(spark, landing_dir).fact_orders)
 
 
 def approx_hot_products_by_year(spark, landing_dir):
     """Products with at least one percent of a year's lines."""
-    from ovenhouse.plans import approx
     w = SalesWarehouse(spark, landing_dir)
     return approx.hot_products_by_year(w.fact_orders, w.dim_product)
 
 
 def daily_sales_forecast(spark, landing_dir):
     """Forecast of daily sales value for 2020 from the history up to 2019; model stored beside it."""
-    from ovenhouse.plans import forecast
     w = SalesWarehouse(spark, landing_dir)
     pred, model = forecast.daily_sales_forecast(w.daily_values, w.calendar)
     store = new_store(spark, "forecast")
@@ -557,7 +547,6 @@ def daily_sales_forecast(spark, landing_dir):
 
 def ingredient_demand_forecast(spark, landing_dir):
     """Forecast of daily ingredient use for 2020 from the snapshot up to 2019; model stored beside it."""
-    from ovenhouse.plans import forecast
     w = SalesWarehouse(spark, landing_dir)
     pred, model = forecast.ingredient_demand_forecast(w.daily_values, w.fact_inventory, w.calendar)
     store = new_store(spark, "forecast")

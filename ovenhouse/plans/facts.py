@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ovenhouse.functions import date_key, line_value, utc_date, utc_midnight_days_before
 from ovenhouse.operators.checkpoints import reliable_checkpoint
+from ovenhouse.operators.incremental import mark_literal, scan_lookback
 from ovenhouse.operators.relational import latest_per_key, with_next
 
 LINE = "CD_ORDER_DETAILS"
@@ -54,16 +55,12 @@ def _lookback(mark: Column) -> Column:
     return utc_midnight_days_before(mark, LOOKBACK_DAYS)
 
 
-def _ts_literal(micros: int) -> Column:
-    return F.timestamp_micros(F.lit(micros))
-
-
 def _insertable_rows(lines: DataFrame, orders: DataFrame, pizzas: DataFrame,
-                     existing: DataFrame | None, mark: Column | None) -> DataFrame:
+                     existing: DataFrame | None, mark: int | None) -> DataFrame:
     """Line rows with the only load ``LOAD_AT`` at which each could be inserted."""
     rows = lines.select(LINE, "CD_ORDER", "CD_PIZZA", "NR_QUANTITY", "TT_INGESTION")
     if mark is not None:
-        rows = rows.where(F.col("TT_INGESTION") > _lookback(mark))
+        rows = scan_lookback(rows, "TT_INGESTION", mark, LOOKBACK_DAYS)
     if existing is not None:
         rows = rows.join(existing.select(LINE), LINE, "left_anti")
     # One shuffle by line id serves both the removal of copies and the window.
@@ -78,7 +75,7 @@ def _insertable_rows(lines: DataFrame, orders: DataFrame, pizzas: DataFrame,
         F.col("LOAD_AT").isNotNull() & (F.col("S_NEXT").isNull() | (F.col("LOAD_AT") < F.col("S_NEXT")))
     )
     if mark is not None:
-        rows = rows.where(F.col("LOAD_AT") > mark)
+        rows = rows.where(F.col("LOAD_AT") > mark_literal(mark))
     return rows.select(LINE, "CD_ORDER", "CD_PIZZA", "NR_QUANTITY", "TT_INGESTION", "LOAD_AT")
 
 
@@ -117,8 +114,8 @@ def incremental_fact_rows(
     ``existing`` is the stored fact (or None) and ``mark`` its largest
     TT_INGESTION in UTC epoch microseconds.  ``loads`` holds one ``LOAD_AT`` per landing batch.
     """
-    mark_col = _ts_literal(mark) if mark is not None else None
-    rows = reliable_checkpoint(_insertable_rows(lines, orders, pizzas, existing, mark_col))
+    mark_col = mark_literal(mark) if mark is not None else None
+    rows = reliable_checkpoint(_insertable_rows(lines, orders, pizzas, existing, mark))
     pending = loads.where(F.col("LOAD_AT") > mark_col) if mark_col is not None else loads
     pending = reliable_checkpoint(pending.select("LOAD_AT"))
     # First guess: every insertable row is inserted at its load, so a load's

@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ovenhouse.operators.incremental import high_water_mark, scan_incremental
 from ovenhouse.operators.relational import merge_insert
 from ovenhouse.plans import audits, dimensions, facts, layers, quality
 from ovenhouse.schemas import LANDED, LAYER_NAME, PARTITION_COLUMNS, PARTITIONED
@@ -81,10 +82,7 @@ class WarehouseLoader:
 
     def _mark(self, table: str) -> int | None:
         """The table's high-water mark in UTC epoch microseconds (None when missing or empty)."""
-        df = self.read(table)
-        if df is None:
-            return None
-        return df.agg(F.max(F.unix_micros("TT_INGESTION"))).first()[0]
+        return high_water_mark(self.read(table))
 
     # -- raw to silver ------------------------------------------------------------
     def validate(self, raw: dict[str, DataFrame]) -> DataFrame:
@@ -105,10 +103,9 @@ class WarehouseLoader:
     def load_silver(self, source: str, strict: bool = False) -> None:
         bronze = self.read(bronze_table(source))
         mark = self._mark(silver_table(source))
-        if mark is not None:
-            bronze = bronze.where(F.col("TT_INGESTION") > F.timestamp_micros(F.lit(mark)))
-            if source in PARTITIONED:
-                bronze = prune_months(bronze, mark)
+        bronze = scan_incremental(bronze, "TT_INGESTION", mark)
+        if mark is not None and source in PARTITIONED:
+            bronze = prune_months(bronze, mark)
         if source == "order_details":
             silver = layers.silver_order_details(bronze, strict=strict)
         else:
