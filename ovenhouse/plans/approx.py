@@ -1,8 +1,8 @@
 """Approximate aggregates for large scales: distinct orders, value quantiles, heavy hitters.
 
-All of them are single aggregations with mergeable sketches (HyperLogLog++
-for distinct counts, a quantile summary for percentiles), so they combine
-partially before the shuffle and never gather a group in one place.
+All of them are single aggregations with mergeable sketches (DataSketches
+HyperLogLog for distinct counts, a quantile summary for percentiles), so they
+combine partially before the shuffle and never gather a group in one place.
 """
 
 from __future__ import annotations
@@ -22,10 +22,16 @@ def _dated_codes(fact: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_orders_by_product_month(fact: DataFrame, versions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct orders per product code and month (HyperLogLog++, relative error ``rsd``)."""
+def approx_distinct_orders_by_product_month(fact: DataFrame, versions: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Estimated distinct orders per product code and month.
+
+    The HLL sketch keeps exact coupon lists while a group is small and turns
+    into 2**lg_k registers (about 0.4 % relative error at 16) when it grows,
+    so small groups are not distorted by register collisions.
+    """
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(F.col("CD_ORDER"), lg_k))
     return _dated_codes(fact, versions).groupBy("CD_SOURCE_PIZZA_CODE", "NR_YEAR", "NR_MONTH").agg(
-        F.approx_count_distinct("CD_ORDER", rsd).alias("approx_orders")
+        sketch.alias("approx_orders")
     ).select("CD_SOURCE_PIZZA_CODE", F.col("NR_YEAR").cast("int"), F.col("NR_MONTH").cast("int"), "approx_orders")
 
 
