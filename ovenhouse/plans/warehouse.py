@@ -63,6 +63,9 @@ class WarehouseLoader:
     def read(self, table: str) -> DataFrame | None:
         return self.store.read(table, latest_only=table in REPLACED)
 
+    def exists(self, table: str) -> bool:
+        return self.store.exists(table)
+
     def _committed(self, table: str) -> None:
         if self.after_write:
             self.after_write(table)
@@ -95,6 +98,8 @@ class WarehouseLoader:
 
     def load_bronze(self, source: str, raw: DataFrame) -> None:
         new = layers.unseen_batches(raw, self.read(bronze_table(source)))
+        if self.exists(bronze_table(source)) and new.isEmpty():
+            return
         part = PARTITION_COLUMNS if source in PARTITIONED else None
         self._append(bronze_table(source), layers.to_bronze(new, source), part)
         if source in layers.QUARANTINE:
@@ -106,6 +111,8 @@ class WarehouseLoader:
         bronze = scan_incremental(bronze, "TT_INGESTION", mark)
         if mark is not None and source in PARTITIONED:
             bronze = prune_months(bronze, mark)
+        if mark is not None and bronze.isEmpty():
+            return
         if source == "order_details":
             silver = layers.silver_order_details(bronze, strict=strict)
         else:

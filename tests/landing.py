@@ -29,7 +29,8 @@ def small_history() -> dict[str, list[tuple]]:
 
     Recipe ``r1`` changes category A -> B -> A; product ``r2_m`` lands before its
     recipe; order 3's header lands a batch after its lines; line 5 is re-sent
-    with a corrected quantity; one line has an unknown product code.
+    with a corrected quantity; one line has an unknown product code and one
+    a quantity above the valid range.
     """
     t1, t2, t3 = stamp(2), stamp(3), stamp(4)
     return {
@@ -59,5 +60,6 @@ def small_history() -> dict[str, list[tuple]]:
             (5, 2, "R1_M ", "1", t2),
             (6, 2, "r1_l", "1", t2),
             (6, 2, "r1_l", "2", t3),
+            (7, 1, "r2_m", "11", t1),
         ],
     }

@@ -126,3 +126,22 @@ def test_rolling_average_window_sizes(w):
     assert all(r.days_in_window == 7 for r in rows[6:])
     vals = [float(r.day_value) for r in rows]
     assert abs(rows[400].avg_7d_value - sum(vals[394:401]) / 7) < 1e-6
+
+
+def test_line_fan_out_counts_give_the_snapshot(w):
+    from ovenhouse.plans import facts
+    fan = facts.ingredient_lines(w.fact_orders, w.versions, w.bridge).where(F.col("DK_CREATE_ORDER").isNotNull())
+    counted = {(r.DK_CREATE_ORDER, r.NM_INGREDIENT): r["count"] for r in fan.groupBy("DK_CREATE_ORDER", "NM_INGREDIENT").count().collect()}
+    snapshot = {(r.DK_INVENTORY_SNAPSHOT, r.NM_INGREDIENT): r.NR_QUANTITY for r in w.fact_inventory.collect()}
+    assert counted == snapshot
+
+
+def test_full_rebuild_has_the_same_versions_with_gap_free_keys(w):
+    from ovenhouse.plans import dimensions
+    rebuilt = dimensions.dim_product(dimensions.product_versions(w.silver["pizzas"], w.silver["pizza_types"], by_batch=False))
+    cols = ["CD_SOURCE_PIZZA_CODE", "CT_SIZE", "NM_PIZZA_NAME", "CT_PIZZA_CATEGORY", "DT_EFFECTIVE_DATE", "EXPIRATION_DATE", "CURRENT_INDICATOR"]
+    assert sorted(tuple(r) for r in rebuilt.select(*cols).collect()) == sorted(tuple(r) for r in w.dim_product.select(*cols).collect())
+    keys = sorted(r.CD_PIZZA for r in rebuilt.collect())
+    assert keys == list(range(1, len(keys) + 1))
+    first = {r.CD_SOURCE_PIZZA_CODE: r.CD_PIZZA for r in rebuilt.orderBy("DT_EFFECTIVE_DATE").collect()[::-1]}
+    assert all(r.CD_DURABLE_PIZZA == first[r.CD_SOURCE_PIZZA_CODE] for r in rebuilt.collect())

@@ -105,7 +105,9 @@ def test_gate_reports_every_check_then_fails(spark, landing, scratch):
     with pytest.raises(QualityGateError) as err:
         loader.load_warehouse(_raw(spark, landing))
     report = {r["check_name"]: r for r in err.value.report}
-    assert report["quantity_range"]["violations"] == 0 and report["quantity_range"]["null_values"] == 1
+    assert report["quantity_range"]["violations"] == 1 and report["quantity_range"]["null_values"] == 1
+    assert not report["quantity_range"]["passed"] and report["price_range"]["passed"]
+    assert "quantity_range: 1 violations outside (0, 10]" in str(err.value)
     assert report["single_current"]["passed"]
     assert loader.read("quality_report").count() == 3
     assert loader.read("ft_orders").count() > 0
