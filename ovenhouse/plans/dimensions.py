@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ovenhouse.functions import date_key
 from ovenhouse.operators.keys import assign_consecutive_keys
-from ovenhouse.operators.relational import changes_only, with_next
+from ovenhouse.operators.relational import changes_only
 from ovenhouse.schemas import OPEN_END
 
 DIM_PRODUCT_COLUMNS = [
@@ -70,6 +70,28 @@ def product_catalog(pizzas: DataFrame) -> DataFrame:
     )
 
 
+def forward_fill(events: DataFrame, points: DataFrame, key: str, at: str) -> DataFrame:
+    """Attach to every point the latest event of its key stamped at or before it.
+
+    ``events`` holds ``key``, ``_at`` and a struct ``_row``; ``points`` any
+    columns including ``key`` and ``at``.  Both are sorted together per key
+    and the last event struct is carried forward (an event sorts before a
+    point with the same stamp).  Points without an earlier event get NULLs.
+    """
+    point_cols = points.columns
+    ev = events.select(
+        key, F.col("_at").alias("_t"), F.lit(0).alias("_kind"), "_row",
+        *[F.lit(None).cast(points.schema[c].dataType).alias(c) for c in point_cols if c != key],
+    )
+    pt = points.select(
+        key, F.col(at).alias("_t"), F.lit(1).alias("_kind"), F.lit(None).cast(events.schema["_row"].dataType).alias("_row"),
+        *[c for c in point_cols if c != key],
+    )
+    w = Window.partitionBy(key).orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = ev.unionByName(pt).withColumn("_row", F.last("_row", ignorenulls=True).over(w))
+    return filled.where(F.col("_kind") == 1).select(*point_cols, "_row")
+
+
 def _stamped(df: DataFrame, key: str) -> DataFrame:
     """One row per (key, stamp): copies within a batch are identical."""
     return df.dropDuplicates([key, "TT_INGESTION"])
@@ -83,15 +105,9 @@ def product_versions(pizzas: DataFrame, recipes: DataFrame, by_batch: bool = Tru
     versions as one single load would (a full rebuild).
     """
     catalog = product_catalog(pizzas)
-    product_rows = with_next(
-        _stamped(pizzas, "CD_PIZZA").select("CD_PIZZA", "CT_SIZE", "TT_INGESTION"),
-        ["CD_PIZZA"], "TT_INGESTION", "P_NEXT",
-    )
-    recipe_rows = with_next(
-        _stamped(recipes, "CD_PIZZA_TYPE").select(
-            "CD_PIZZA_TYPE", "NM_PIZZA_NAME", "CT_PIZZA_CATEGORY", F.col("TT_INGESTION").alias("R_AT")
-        ),
-        ["CD_PIZZA_TYPE"], "R_AT", "R_NEXT",
+    product_rows = _stamped(pizzas, "CD_PIZZA").select("CD_PIZZA", "CT_SIZE", "TT_INGESTION")
+    recipe_rows = _stamped(recipes, "CD_PIZZA_TYPE").select(
+        "CD_PIZZA_TYPE", "NM_PIZZA_NAME", "CT_PIZZA_CATEGORY", F.col("TT_INGESTION").alias("R_AT")
     )
 
     # Change points: the first landing, then every later recipe landing of its type.
@@ -103,23 +119,17 @@ def product_versions(pizzas: DataFrame, recipes: DataFrame, by_batch: bool = Tru
     )
     points = first.unionByName(later)
 
-    # Rows in force at each change point (as-of lookups on [stamp, next stamp)).
-    rec = recipe_rows.alias("r")
-    at_recipe = points.alias("c").join(
-        rec,
-        (F.col("c.CD_PIZZA_TYPE") == F.col("r.CD_PIZZA_TYPE"))
-        & (F.col("r.R_AT") <= F.col("c.CHANGE_AT"))
-        & (F.col("r.R_NEXT").isNull() | (F.col("c.CHANGE_AT") < F.col("r.R_NEXT"))),
-        "left",
-    ).select("c.*", "r.R_AT", "r.NM_PIZZA_NAME", "r.CT_PIZZA_CATEGORY")
-    prod = product_rows.alias("p")
-    in_force = at_recipe.alias("c").join(
-        prod,
-        (F.col("c.CD_PIZZA") == F.col("p.CD_PIZZA"))
-        & (F.col("p.TT_INGESTION") <= F.col("c.CHANGE_AT"))
-        & (F.col("p.P_NEXT").isNull() | (F.col("c.CHANGE_AT") < F.col("p.P_NEXT"))),
-        "left",
-    ).select("c.*", "p.CT_SIZE")
+    # Rows in force at each change point: one sort per key of rows and points,
+    # carrying the latest row forward (linear, however often a key is re-sent).
+    with_recipe = forward_fill(
+        events=recipe_rows.select("CD_PIZZA_TYPE", F.col("R_AT").alias("_at"),
+                                  F.struct("R_AT", "NM_PIZZA_NAME", "CT_PIZZA_CATEGORY").alias("_row")),
+        points=points, key="CD_PIZZA_TYPE", at="CHANGE_AT",
+    ).select("CD_PIZZA", "CD_PIZZA_TYPE", "CHANGE_AT", "_row.*")
+    in_force = forward_fill(
+        events=product_rows.select("CD_PIZZA", F.col("TT_INGESTION").alias("_at"), F.struct("CT_SIZE").alias("_row")),
+        points=with_recipe, key="CD_PIZZA", at="CHANGE_AT",
+    ).select("CD_PIZZA", "CD_PIZZA_TYPE", "CHANGE_AT", "R_AT", "NM_PIZZA_NAME", "CT_PIZZA_CATEGORY", "_row.*")
 
     opened = changes_only(in_force, ["CD_PIZZA"], "CHANGE_AT", ["CT_PIZZA_CATEGORY"])
     versions = opened.select(

@@ -136,8 +136,14 @@ def incremental_fact_rows(
     return _attach(chosen, orders, pizzas, versions)
 
 
-def _attach(chosen: DataFrame, orders: DataFrame, pizzas: DataFrame, versions: DataFrame) -> DataFrame:
-    """Version key, order date key and price as they stood at each row's load."""
+def _product_state(chosen: DataFrame, pizzas: DataFrame, versions: DataFrame) -> DataFrame:
+    """Version key and price of each (product code, load) pair the chosen rows need.
+
+    The pairs are few (products times batches) even when one product holds a
+    large share of the lines, so the as-of lookups run on them and the lines
+    get their values through an equi-join without any fan-out.
+    """
+    pairs = chosen.groupBy("CD_PIZZA", "LOAD_AT").agg(F.count(F.lit(1)).alias("_n")).drop("_n")
     v = with_next(
         versions.select(F.col("CD_SOURCE_PIZZA_CODE").alias("V_CODE"), F.col("CD_PIZZA").alias("V_KEY"), "OPENED_AT"),
         ["V_CODE"], "OPENED_AT", "V_NEXT",
@@ -147,6 +153,18 @@ def _attach(chosen: DataFrame, orders: DataFrame, pizzas: DataFrame, versions: D
         .dropDuplicates(["P_CODE", "P_AT"]),
         ["P_CODE"], "P_AT", "P_NEXT",
     )
+    at = F.col("LOAD_AT")
+    return (
+        pairs.join(v, (F.col("CD_PIZZA") == F.col("V_CODE")) & (F.col("OPENED_AT") <= at)
+                   & (F.col("V_NEXT").isNull() | (at < F.col("V_NEXT"))))
+        .join(p, (F.col("CD_PIZZA") == F.col("P_CODE")) & (F.col("P_AT") <= at)
+              & (F.col("P_NEXT").isNull() | (at < F.col("P_NEXT"))))
+        .select("CD_PIZZA", "LOAD_AT", "V_KEY", "FT_PRICE")
+    )
+
+
+def _attach(chosen: DataFrame, orders: DataFrame, pizzas: DataFrame, versions: DataFrame) -> DataFrame:
+    """Version key, order date key and price as they stood at each row's load."""
     h = with_next(
         orders.select(F.col("CD_ORDER").alias("H_ORDER"), "TT_CREATE_ORDER", F.col("TT_INGESTION").alias("H_AT"))
         .dropDuplicates(["H_ORDER", "H_AT"]),
@@ -154,10 +172,9 @@ def _attach(chosen: DataFrame, orders: DataFrame, pizzas: DataFrame, versions: D
     )
     at = F.col("LOAD_AT")
     out = (
-        chosen.join(v, (F.col("CD_PIZZA") == F.col("V_CODE")) & (F.col("OPENED_AT") <= at)
-                    & (F.col("V_NEXT").isNull() | (at < F.col("V_NEXT"))))
-        .join(p, (F.col("CD_PIZZA") == F.col("P_CODE")) & (F.col("P_AT") <= at)
-              & (F.col("P_NEXT").isNull() | (at < F.col("P_NEXT"))))
+        chosen.join(_product_state(chosen, pizzas, versions), ["CD_PIZZA", "LOAD_AT"])
+        # An order has one header row per landing, so this as-of join fans out
+        # only over the few re-sends of each order.
         .join(h, (F.col("CD_ORDER") == F.col("H_ORDER")) & (F.col("H_AT") <= at)
               & (F.col("H_NEXT").isNull() | (at < F.col("H_NEXT"))))
     )
