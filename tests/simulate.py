@@ -127,3 +127,48 @@ def simulate_fact(lines, orders, pizzas, versions):
         if fact:
             mark = max(f["TT_INGESTION"] for f in fact.values())
     return fact
+
+
+def _tokens(text):
+    if text is None:
+        return set()
+    return {t.strip(" ") for t in text.split(",") if t.strip(" ") != ""}
+
+
+def simulate_dim_ingredient(recipes):
+    """Ingredient keys after one load per batch: new names numbered in code-point order."""
+    by_batch = defaultdict(set)
+    last = {}
+    for r in recipes:
+        at = _utc(r["TT_INGESTION"])
+        for name in _tokens(r["DS_INGREDIENTS"]):
+            by_batch[at].add(name)
+            last[name] = max(last.get(name, at), at)
+    keys, next_key = {}, 1
+    for at in sorted(by_batch):
+        for name in sorted(n for n in by_batch[at] if n not in keys):
+            keys[name] = next_key
+            next_key += 1
+    return {n: (k, last[n]) for n, k in keys.items()}
+
+
+def simulate_bridge(pizzas, recipes):
+    """(ingredient, product code) pairs following each product's recipe by id."""
+    first, latest = {}, {}
+    for r in pizzas:
+        at, code = _utc(r["TT_INGESTION"]), r["CD_PIZZA"]
+        first[code] = min(first.get(code, at), at)
+        if code not in latest or at >= latest[code][0]:
+            latest[code] = (at, r["CD_PIZZA_TYPE"])
+    rows = defaultdict(dict)
+    for r in recipes:
+        rows[r["CD_PIZZA_TYPE"]][_utc(r["TT_INGESTION"])] = r["DS_INGREDIENTS"]
+    pairs = set()
+    for code, (_, rtype) in latest.items():
+        stamps = rows.get(rtype, {})
+        before = [s for s in stamps if s <= first[code]]
+        anchor = max(before) if before else None
+        for s, text in stamps.items():
+            if anchor is None or s >= anchor:
+                pairs |= {(name, code) for name in _tokens(text)}
+    return pairs

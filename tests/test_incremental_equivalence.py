@@ -49,3 +49,21 @@ def test_fact_and_orphans_account_for_every_line(warehouse):
     lines = warehouse.silver["order_details"].select("CD_ORDER_DETAILS").distinct().count()
     assert warehouse.fact_orders.count() + warehouse.orphans.count() == lines
     assert warehouse.fact_orders.select("CD_ORDER_DETAILS").distinct().count() == warehouse.fact_orders.count()
+
+
+def test_ingredient_dimension_matches_batch_by_batch_load(warehouse):
+    from tests.simulate import simulate_dim_ingredient
+    want = simulate_dim_ingredient(_rows(warehouse.silver["pizza_types"]))
+    got = {r["NM_INGREDIENT"]: (r["CD_INGREDIENT"], r["TT_INGESTION"]) for r in _rows(warehouse.dim_ingredient)}
+    assert got == want
+
+
+def test_bridge_follows_recipes_by_id(warehouse, simulated_versions):
+    from tests.simulate import simulate_bridge
+    s = warehouse.silver
+    want = simulate_bridge(_rows(s["pizzas"]), _rows(s["pizza_types"]))
+    rows = _rows(warehouse.bridge)
+    assert {(r["NM_INGREDIENT"], r["CD_SOURCE_PIZZA_CODE"]) for r in rows} == want
+    durable = {v["CD_SOURCE_PIZZA_CODE"]: v["CD_DURABLE_PIZZA"] for v in simulated_versions}
+    assert all(r["CD_DURABLE_PIZZA"] == durable[r["CD_SOURCE_PIZZA_CODE"]] for r in rows)
+    assert len(rows) == len(want)
