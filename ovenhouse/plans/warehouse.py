@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,13 @@ def silver_table(source: str) -> str:
     return f"silver_{LAYER_NAME[source]}"
 
 
+def _parallel(*steps: Callable[[], object]) -> None:
+    """Run independent steps as concurrent Spark jobs; re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        for done in [pool.submit(step) for step in steps]:
+            done.result()
+
+
 def prune_months(df: DataFrame, after_micros: int) -> DataFrame:
     """Add the partition predicate implied by ``TT_INGESTION > after``.
 
@@ -121,46 +129,64 @@ class WarehouseLoader:
         self._append(silver_table(source), silver, part)
 
     def raw_to_silver(self, raw: dict[str, DataFrame]) -> None:
-        for source in LANDED:
+        """Bronze then silver for each source; the four sources load as concurrent Spark jobs."""
+
+        def one(source: str) -> None:
             self.load_bronze(source, raw[source])
             self.load_silver(source)
 
+        _parallel(*[lambda s=s: one(s) for s in LANDED])
+
     def silver(self) -> dict[str, DataFrame]:
         return {s: self.read(silver_table(s)) for s in LANDED}
 
     # -- gold ---------------------------------------------------------------------
     def load_gold(self) -> None:
+        """Dimensions, bridge and facts from silver; independent writes run as concurrent jobs."""
         s = self.silver()
-        if self.read("dm_date") is None:
-            self.store.replace("dm_date", dimensions.dim_date(self.spark, *self.calendar))
-            self._committed("dm_date")
+        # Keyed tables are materialized when built, so the writers below share them.
         versions = dimensions.product_versions(s["pizzas"], s["pizza_types"])
-        self._replace_if_changed("dm_pizza", dimensions.dim_product(versions))
         ingredients = dimensions.recipe_ingredients(s["pizza_types"])
         ingredient_dim = dimensions.dim_ingredient(ingredients)
-        self._replace_if_changed("dm_ingredient", ingredient_dim)
-        pairs = dimensions.bridge_pairs(s["pizzas"], s["pizza_types"], ingredients)
-        bridge = dimensions.bridge_ingredients(pairs, ingredient_dim, versions).select("CD_INGREDIENT", "CD_DURABLE_PIZZA")
-        stored_bridge = self.read("bd_bridge_ingredients_pizzas")
-        if stored_bridge is not None:
-            bridge = merge_insert(stored_bridge, bridge, ["CD_INGREDIENT", "CD_DURABLE_PIZZA"])
-        self._append("bd_bridge_ingredients_pizzas", bridge)
 
+        def calendar() -> None:
+            if self.read("dm_date") is None:
+                self.store.replace("dm_date", dimensions.dim_date(self.spark, *self.calendar))
+                self._committed("dm_date")
+
+        def bridge() -> None:
+            pairs = dimensions.bridge_pairs(s["pizzas"], s["pizza_types"], ingredients)
+            new = dimensions.bridge_ingredients(pairs, ingredient_dim, versions).select("CD_INGREDIENT", "CD_DURABLE_PIZZA")
+            stored = self.read("bd_bridge_ingredients_pizzas")
+            if stored is not None:
+                new = merge_insert(stored, new, ["CD_INGREDIENT", "CD_DURABLE_PIZZA"])
+            self._append("bd_bridge_ingredients_pizzas", new)
+
+        def fact() -> None:
+            mark = self._mark("ft_orders")
+            lines = s["order_details"]
+            if mark is not None:
+                lines = prune_months(lines, mark - (facts.LOOKBACK_DAYS + 1) * 86_400_000_000)
+            new_rows = facts.incremental_fact_rows(
+                lines, s["pizza_orders"], s["pizzas"], versions, facts.load_stamps(*s.values()),
+                existing=self.read("ft_orders"), mark=mark,
+            ).select(*facts.FACT_COLUMNS)
+            self._append("ft_orders", new_rows)
+
+        _parallel(
+            calendar,
+            lambda: self._replace_if_changed("dm_pizza", dimensions.dim_product(versions)),
+            lambda: self._replace_if_changed("dm_ingredient", ingredient_dim),
+            bridge,
+            fact,
+        )
         stored_fact = self.read("ft_orders")
-        mark = self._mark("ft_orders")
-        loads = facts.load_stamps(*s.values())
-        lines = s["order_details"]
-        if mark is not None:
-            lines = prune_months(lines, mark - (facts.LOOKBACK_DAYS + 1) * 86_400_000_000)
-        new_rows = facts.incremental_fact_rows(
-            lines, s["pizza_orders"], s["pizzas"], versions, loads, existing=stored_fact, mark=mark
-        ).select(*facts.FACT_COLUMNS)
-        self._append("ft_orders", new_rows)
-        fact = self.read("ft_orders")
-        self._replace_if_changed(
-            "ft_orphan_lines", facts.orphan_lines(s["order_details"], fact, s["pizza_orders"], s["pizzas"])
+        _parallel(
+            lambda: self._replace_if_changed(
+                "ft_orphan_lines", facts.orphan_lines(s["order_details"], stored_fact, s["pizza_orders"], s["pizzas"])
+            ),
+            lambda: self.snapshot_inventory(days=None),
         )
-        self.snapshot_inventory(days=None)
 
     def snapshot_inventory(self, days: list[int] | None) -> DataFrame:
         """Insert the (day, ingredient) counts not yet stored; ``days`` as yyyymmdd keys, None for all."""
