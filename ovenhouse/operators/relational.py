@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 def latest_per_key(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
     """One row per key: the row with the largest ``ts``.
 
-    Rows sharing a key and stamp must be copies (the landing contract), so the
+    Rows sharing a key and stamp must be copies (as landed sources guarantee), so the
     pick is deterministic.  Implemented as ``max(struct(ts, ...))`` per key,
     which aggregates partially before the shuffle.
     """

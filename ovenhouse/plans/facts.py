@@ -13,7 +13,7 @@ loads in one set-based pass:
 * the lookback of each load depends on the fact's mark after the previous
   loads.  The marks are a small per-batch table solved as a fixed point:
   guess them, derive the insertions, recompute the marks the insertions imply,
-  and repeat until they agree.  Each round fixes at least one more load; the
+  and repeat until they agree.  Each pass fixes at least one more load; the
   first guess assumes no lookback window drops a row, and on regular daily
   data it already agrees.
 """

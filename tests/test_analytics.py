@@ -140,7 +140,8 @@ def test_full_rebuild_has_the_same_versions_with_gap_free_keys(w):
     from ovenhouse.plans import dimensions
     rebuilt = dimensions.dim_product(dimensions.product_versions(w.silver["pizzas"], w.silver["pizza_types"], by_batch=False))
     cols = ["CD_SOURCE_PIZZA_CODE", "CT_SIZE", "NM_PIZZA_NAME", "CT_PIZZA_CATEGORY", "DT_EFFECTIVE_DATE", "EXPIRATION_DATE", "CURRENT_INDICATOR"]
-    assert sorted(tuple(r) for r in rebuilt.select(*cols).collect()) == sorted(tuple(r) for r in w.dim_product.select(*cols).collect())
+    rows = lambda df: sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
+    assert rows(rebuilt) == rows(w.dim_product)
     keys = sorted(r.CD_PIZZA for r in rebuilt.collect())
     assert keys == list(range(1, len(keys) + 1))
     first = {r.CD_SOURCE_PIZZA_CODE: r.CD_PIZZA for r in rebuilt.orderBy("DT_EFFECTIVE_DATE").collect()[::-1]}

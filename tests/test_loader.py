@@ -62,6 +62,9 @@ def test_replay_and_restart_change_nothing(spark, landing, scratch):
     _load(loader, raw)
     assert _counts(loader, tables) == before
     assert sorted(tuple(r) for r in loader.read("ft_orders").collect()) == facts_before
+    # The scheduled one-day snapshot stores nothing for a day already stored.
+    assert loader.snapshot_inventory(days=[20150101]).count() == 0
+    assert _counts(loader, ["ft_inventory"]) == {"ft_inventory": before["ft_inventory"]}
 
     # A load stopped after its fourth committed write, then restarted, ends equal.
     class Stop(Exception):

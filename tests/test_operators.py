@@ -71,3 +71,12 @@ def test_changes_only_is_null_safe_and_keeps_returns(spark):
     )
     got = sorted((r.k, r.ts) for r in changes_only(df, ["k"], "ts", ["c"]).collect())
     assert got == [(1, 1), (1, 3), (1, 4), (2, 1), (2, 3)]
+
+
+def test_rank_filter_keeps_ties(spark):
+    from ovenhouse.operators.relational import rank_filter
+    df = spark.createDataFrame([(1, 1), (1, 1), (1, 2), (2, 5)], "k int, ts int")
+    first = sorted(tuple(r) for r in rank_filter(df, ["k"], [F.col("ts")], "first").collect())
+    rest = sorted(tuple(r) for r in rank_filter(df, ["k"], [F.col("ts")], "rest").collect())
+    assert first == [(1, 1), (1, 1), (2, 5)]
+    assert rest == [(1, 2)]
