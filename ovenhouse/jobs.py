@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ovenhouse.operators.checkpoints import checkpoint_root
 from ovenhouse.operators.relational import latest_per_key
 from ovenhouse.plans import approx, audits, dimensions, facts, forecast, layers, quality, reports
-from ovenhouse.plans.model import SalesWarehouse
+from ovenhouse.plans.model import warehouse_for
 from ovenhouse.plans.quality import QualityGateError
 from ovenhouse.plans.warehouse import GOLD_TABLES, WarehouseLoader, bronze_table, silver_table
 from ovenhouse.schemas import LANDED, LAYER_NAME
@@ -211,7 +211,7 @@ def resume_after_interrupted_load(spark, landing_dir, stop_after_writes: int = 9
 
 def inventory_snapshot_for_day(spark, landing_dir, day: dt.date = SNAPSHOT_DAY):
     """The scheduled snapshot of one day: ingredient use inserted once per (day, ingredient)."""
-    w = SalesWarehouse(spark, landing_dir)
+    w = warehouse_for(spark, landing_dir)
     key = day.year * 10000 + day.month * 100 + day.day
     return w.fact_inventory.where(F.col("DK_INVENTORY_SNAPSHOT") == key)
 
@@ -219,17 +219,17 @@ def inventory_snapshot_for_day(spark, landing_dir, day: dt.date = SNAPSHOT_DAY):
 # ---------------------------------------------------------------- dimensions
 def recipe_ingredients(spark, landing_dir):
     """One row per recipe landing and listed ingredient."""
-    return SalesWarehouse(spark, landing_dir).recipe_ingredients
+    return warehouse_for(spark, landing_dir).recipe_ingredients
 
 
 def dim_product_scd2(spark, landing_dir):
     """The type-2 product dimension after one load per landing batch."""
-    return SalesWarehouse(spark, landing_dir).dim_product
+    return warehouse_for(spark, landing_dir).dim_product
 
 
 def dim_product_full_rebuild(spark, landing_dir):
     """The type-2 product dimension rebuilt in one load, keys 1..n."""
-    w = SalesWarehouse(spark, landing_dir)
+    w = warehouse_for(spark, landing_dir)
     return dimensions.dim_product(
         dimensions.product_versions(w.silver["pizzas"], w.silver["pizza_types"], by_batch=False)
     )
@@ -237,132 +237,132 @@ def dim_product_full_rebuild(spark, landing_dir):
 
 def dim_ingredient(spark, landing_dir):
     """The ingredient dimension: stable key and last listing stamp per name."""
-    return SalesWarehouse(spark, landing_dir).dim_ingredient
+    return warehouse_for(spark, landing_dir).dim_ingredient
 
 
 def dim_date(spark, landing_dir):
     """The calendar dimension, 2015-01-01 to 2020-12-31."""
-    return SalesWarehouse(spark, landing_dir).calendar
+    return warehouse_for(spark, landing_dir).calendar
 
 
 def bridge_ingredients(spark, landing_dir):
     """Ingredient to durable product pairs, following recipes by id."""
-    return SalesWarehouse(spark, landing_dir).bridge
+    return warehouse_for(spark, landing_dir).bridge
 
 
 def current_menu(spark, landing_dir):
     """Each product as it stands now, with its recipe and ingredient count."""
-    w = SalesWarehouse(spark, landing_dir)
+    w = warehouse_for(spark, landing_dir)
     return audits.current_menu(w.silver["pizzas"], w.silver["pizza_types"], w.recipe_ingredients)
 
 
 def category_change_log(spark, landing_dir):
     """Every change of a recipe's category."""
-    return audits.category_change_log(SalesWarehouse(spark, landing_dir).silver["pizza_types"])
+    return audits.category_change_log(warehouse_for(spark, landing_dir).silver["pizza_types"])
 
 
 def product_price_history(spark, landing_dir):
     """Price periods of every product."""
-    return audits.product_price_history(SalesWarehouse(spark, landing_dir).silver["pizzas"])
+    return audits.product_price_history(warehouse_for(spark, landing_dir).silver["pizzas"])
 
 
 def recipe_namesakes(spark, landing_dir):
     """Display names shared by several recipes."""
-    return audits.recipe_namesakes(SalesWarehouse(spark, landing_dir).silver["pizza_types"])
+    return audits.recipe_namesakes(warehouse_for(spark, landing_dir).silver["pizza_types"])
 
 
 def product_versions_as_of(spark, landing_dir, at: dt.datetime = AS_OF):
     """The product versions valid at one instant."""
-    return audits.product_versions_as_of(SalesWarehouse(spark, landing_dir).dim_product, at)
+    return audits.product_versions_as_of(warehouse_for(spark, landing_dir).dim_product, at)
 
 
 def order_lines_current(spark, landing_dir):
     """The latest state of every order line and its order time."""
-    w = SalesWarehouse(spark, landing_dir)
+    w = warehouse_for(spark, landing_dir)
     return audits.order_lines_current(w.silver["order_details"], w.silver["pizza_orders"])
 
 
 # ---------------------------------------------------------------- facts
 def fact_orders(spark, landing_dir):
     """The sales fact after one incremental load per landing batch."""
-    return SalesWarehouse(spark, landing_dir).fact_orders.select(*facts.FACT_COLUMNS)
+    return warehouse_for(spark, landing_dir).fact_orders.select(*facts.FACT_COLUMNS)
 
 
 def fact_orders_full_reload(spark, landing_dir):
     """The sales fact rebuilt from all silver history in one load."""
-    return SalesWarehouse(spark, landing_dir).fact_orders_full_reload
+    return warehouse_for(spark, landing_dir).fact_orders_full_reload
 
 
 def fact_orphan_lines(spark, landing_dir):
     """Silver order lines the incremental fact never took, with the reason."""
-    return SalesWarehouse(spark, landing_dir).orphans
+    return warehouse_for(spark, landing_dir).orphans
 
 
 def fact_inventory(spark, landing_dir):
     """Daily ingredient snapshot: order lines per day and ingredient."""
-    return SalesWarehouse(spark, landing_dir).fact_inventory
+    return warehouse_for(spark, landing_dir).fact_inventory
 
 
 def fact_inventory_by_quantity(spark, landing_dir):
     """Daily ingredient use weighted by pizzas sold."""
-    w = SalesWarehouse(spark, landing_dir)
+    w = warehouse_for(spark, landing_dir)
     return facts.ingredient_use(w.fact_orders, w.versions, w.bridge, w.dim_ingredient, by_quantity=True)
 
 
 def order_lines_explode_to_ingredients(spark, landing_dir):
     """Every sold line expanded to its product's ingredients."""
-    w = SalesWarehouse(spark, landing_dir)
+    w = warehouse_for(spark, landing_dir)
     return facts.ingredient_lines(w.fact_orders, w.versions, w.bridge)
 
 
 def late_line_recovery(spark, landing_dir):
     """Lines that landed before their header, by lag: recovered by the lookback or lost."""
-    w = SalesWarehouse(spark, landing_dir)
+    w = warehouse_for(spark, landing_dir)
     return audits.late_line_recovery(w.raw["order_details"], w.raw["pizza_orders"], w.fact_orders, w.orphans)
 
 
 def fact_correction_drift(spark, landing_dir):
     """Where the incremental fact and a full reload disagree."""
-    w = SalesWarehouse(spark, landing_dir)
+    w = warehouse_for(spark, landing_dir)
     return audits.fact_correction_drift(w.fact_orders, w.fact_orders_full_reload)
 
 
 # ---------------------------------------------------------------- checks
 def check_price_range(spark, landing_dir):
     """Silver prices outside (0, 100], NULLs apart."""
-    return quality.check_price_range(SalesWarehouse(spark, landing_dir).silver["pizzas"])
+    return quality.check_price_range(warehouse_for(spark, landing_dir).silver["pizzas"])
 
 
 def check_quantity_range(spark, landing_dir):
     """Silver quantities outside (0, 10], NULLs apart."""
-    return quality.check_quantity_range(SalesWarehouse(spark, landing_dir).silver["order_details"])
+    return quality.check_quantity_range(warehouse_for(spark, landing_dir).silver["order_details"])
 
 
 def check_single_current(spark, landing_dir):
     """Surplus and missing active versions in the product dimension."""
-    return quality.check_single_current(SalesWarehouse(spark, landing_dir).dim_product)
+    return quality.check_single_current(warehouse_for(spark, landing_dir).dim_product)
 
 
 def check_version_intervals(spark, landing_dir):
     """Products whose versions do not tile time."""
-    return quality.check_version_intervals(SalesWarehouse(spark, landing_dir).dim_product)
+    return quality.check_version_intervals(warehouse_for(spark, landing_dir).dim_product)
 
 
 def check_fact_reconciliation(spark, landing_dir):
     """Silver lines against fact rows and orphans."""
-    w = SalesWarehouse(spark, landing_dir)
+    w = warehouse_for(spark, landing_dir)
     return quality.check_fact_reconciliation(w.silver["order_details"], w.fact_orders, w.orphans)
 
 
 def check_bridge_coverage(spark, landing_dir):
     """Current products without ingredients in the bridge."""
-    w = SalesWarehouse(spark, landing_dir)
+    w = warehouse_for(spark, landing_dir)
     return quality.check_bridge_coverage(w.versions, w.bridge, w.silver["pizzas"], w.silver["pizza_types"])
 
 
 def quality_gate(spark, landing_dir):
     """The report of every check; ``enforce_gate`` fails a scheduled run on it."""
-    w = SalesWarehouse(spark, landing_dir)
+    w = warehouse_for(spark, landing_dir)
     return quality.gate_report(
         quality.check_price_range(w.silver["pizzas"]),
         quality.check_quantity_range(w.silver["order_details"]),
@@ -373,42 +373,42 @@ def quality_gate(spark, landing_dir):
 # ---------------------------------------------------------------- reports
 def sales_year_over_year(spark, landing_dir):
     """Monthly sales beside the same month a year earlier."""
-    return reports.sales_year_over_year(SalesWarehouse(spark, landing_dir).fact_orders)
+    return reports.sales_year_over_year(warehouse_for(spark, landing_dir).fact_orders)
 
 
 def sales_by_version(spark, landing_dir):
     """Sales per product version."""
-    w = SalesWarehouse(spark, landing_dir)
+    w = warehouse_for(spark, landing_dir)
     return reports.sales_by_version(w.fact_orders, w.dim_product)
 
 
 def sales_by_category_month(spark, landing_dir):
     """Monthly sales per category as loaded."""
-    w = SalesWarehouse(spark, landing_dir)
+    w = warehouse_for(spark, landing_dir)
     return reports.sales_by_category_month(w.fact_orders, w.dim_product)
 
 
 def sales_restated_current_category(spark, landing_dir):
     """Monthly sales per current category."""
-    w = SalesWarehouse(spark, landing_dir)
+    w = warehouse_for(spark, landing_dir)
     return reports.sales_restated_current_category(w.fact_orders, w.dim_product)
 
 
 def sales_by_size_quarter(spark, landing_dir):
     """Quarterly sales per size."""
-    w = SalesWarehouse(spark, landing_dir)
+    w = warehouse_for(spark, landing_dir)
     return reports.sales_by_size_quarter(w.fact_orders, w.dim_product)
 
 
 def top_products_by_month(spark, landing_dir):
     """Top five products of each month by pizzas sold, ties kept."""
-    w = SalesWarehouse(spark, landing_dir)
+    w = warehouse_for(spark, landing_dir)
     return reports.top_products_by_month(w.fact_orders, w.dim_product)
 
 
 def sales_by_hour_and_weekday(spark, landing_dir):
     """Sales by weekday and hour of the order time."""
-    w = SalesWarehouse(spark, landing_dir)
+    w = warehouse_for(spark, landing_dir)
     times = latest_per_key(
         w.silver["pizza_orders"].select("CD_ORDER", "TT_CREATE_ORDER", "TT_INGESTION"), ["CD_ORDER"], "TT_INGESTION"
     ).select("CD_ORDER", "TT_CREATE_ORDER")
@@ -417,33 +417,33 @@ def sales_by_hour_and_weekday(spark, landing_dir):
 
 def average_order_value_by_month(spark, landing_dir):
     """Monthly basket figures."""
-    return reports.average_order_value_by_month(SalesWarehouse(spark, landing_dir).fact_orders)
+    return reports.average_order_value_by_month(warehouse_for(spark, landing_dir).fact_orders)
 
 
 def cumulative_sales_year_to_date(spark, landing_dir):
     """Daily value with the running year-to-date total."""
-    return reports.cumulative_sales_year_to_date(SalesWarehouse(spark, landing_dir).daily_values)
+    return reports.cumulative_sales_year_to_date(warehouse_for(spark, landing_dir).daily_values)
 
 
 def rolling_7_day_sales(spark, landing_dir):
     """Seven-day moving average of daily value."""
-    return reports.rolling_7_day_sales(SalesWarehouse(spark, landing_dir).daily_values)
+    return reports.rolling_7_day_sales(warehouse_for(spark, landing_dir).daily_values)
 
 
 def days_without_sales(spark, landing_dir):
     """Calendar days without sales, with raw orders of that day."""
-    w = SalesWarehouse(spark, landing_dir)
+    w = warehouse_for(spark, landing_dir)
     return reports.days_without_sales(w.daily_values, w.raw["pizza_orders"])
 
 
 def sales_anomaly_days(spark, landing_dir):
     """Days far from the previous four weeks' level."""
-    return reports.sales_anomaly_days(SalesWarehouse(spark, landing_dir).daily_values)
+    return reports.sales_anomaly_days(warehouse_for(spark, landing_dir).daily_values)
 
 
 def ingredient_usage_year_over_year(spark, landing_dir):
     """Monthly ingredient use beside the same month a year earlier."""
-    w = SalesWarehouse(spark, landing_dir)
+    w = warehouse_for(spark, landing_dir)
     return reports.ingredient_usage_year_over_year(w.fact_inventory)
 
 
@@ -454,7 +454,7 @@ def landing_delay_report(spark, landing_dir):
 
 def first_sale_after_launch(spark, landing_dir):
     """Per product: first landing, first sale and lines sold."""
-    w = SalesWarehouse(spark, landing_dir)
+    w = warehouse_for(spark, landing_dir)
     return reports.first_sale_after_launch(w.silver["pizzas"], w.fact_orders, w.dim_product)
 
 
@@ -520,24 +520,24 @@ def stream_daily_sales_by_order_date(spark, landing_dir):
 # ---------------------------------------------------------------- sketches and forecasts
 def approx_distinct_orders_by_product_month(spark, landing_dir):
     """Estimated distinct orders per product and month."""
-    w = SalesWarehouse(spark, landing_dir)
+    w = warehouse_for(spark, landing_dir)
     return approx.approx_distinct_orders_by_product_month(w.fact_orders, w.dim_product)
 
 
 def approx_line_value_quantiles(spark, landing_dir):
     """Approximate line value percentiles per month."""
-    return approx.approx_line_value_quantiles(SalesWarehouse(spark, landing_dir).fact_orders)
+    return approx.approx_line_value_quantiles(warehouse_for(spark, landing_dir).fact_orders)
 
 
 def approx_hot_products_by_year(spark, landing_dir):
     """Products with at least one percent of a year's lines."""
-    w = SalesWarehouse(spark, landing_dir)
+    w = warehouse_for(spark, landing_dir)
     return approx.hot_products_by_year(w.fact_orders, w.dim_product)
 
 
 def daily_sales_forecast(spark, landing_dir):
     """Forecast of daily sales value for 2020 from the history up to 2019; model stored beside it."""
-    w = SalesWarehouse(spark, landing_dir)
+    w = warehouse_for(spark, landing_dir)
     pred, model = forecast.daily_sales_forecast(w.daily_values, w.calendar)
     store = new_store(spark, "forecast")
     store.replace("daily_sales_model", model)
@@ -547,7 +547,7 @@ def daily_sales_forecast(spark, landing_dir):
 
 def ingredient_demand_forecast(spark, landing_dir):
     """Forecast of daily ingredient use for 2020 from the snapshot up to 2019; model stored beside it."""
-    w = SalesWarehouse(spark, landing_dir)
+    w = warehouse_for(spark, landing_dir)
     pred, model = forecast.ingredient_demand_forecast(w.daily_values, w.fact_inventory, w.calendar)
     store = new_store(spark, "forecast")
     store.replace("ingredient_demand_model", model)

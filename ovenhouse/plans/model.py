@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ovenhouse.operators.checkpoints import reliable_checkpoint
 from ovenhouse.plans import dimensions, facts, layers, reports
-from ovenhouse.sources.landed import read_landed
+from ovenhouse.sources.landed import landed_path, read_landed
 from ovenhouse.schemas import LANDED
 
 CALENDAR_START = "2015-01-01"
@@ -99,3 +99,39 @@ class SalesWarehouse:
     @cached_property
     def daily_values(self) -> DataFrame:
         return reports.daily_values(self.fact_orders, self.calendar)
+
+
+def landing_fingerprint(spark: SparkSession, landing_dir: str) -> tuple:
+    """Path, length and modification time of every landed file (metadata only)."""
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    files = []
+    for table in LANDED:
+        path = jvm.org.apache.hadoop.fs.Path(landed_path(landing_dir, table))
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            files.append((table, None))
+            continue
+        listing = fs.listFiles(path, True)
+        while listing.hasNext():
+            status = listing.next()
+            files.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(files, key=repr))
+
+
+_BUILT: dict[tuple, SalesWarehouse] = {}
+
+
+def warehouse_for(spark: SparkSession, landing_dir: str, strict_quantities: bool = False) -> SalesWarehouse:
+    """The warehouse model of a landing folder, shared by the jobs of one Spark application.
+
+    Its keyed tables and sales fact are materialized in the shared checkpoint
+    folder when first used; later jobs over the same, unchanged landed files
+    reuse them.  Any change to the landed files gives a fresh model.
+    """
+    key = (spark.sparkContext.applicationId, landing_dir, strict_quantities, landing_fingerprint(spark, landing_dir))
+    model = _BUILT.get(key)
+    if model is None:
+        model = SalesWarehouse(spark, landing_dir, strict_quantities)
+        _BUILT[key] = model
+    return model

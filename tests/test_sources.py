@@ -34,3 +34,13 @@ def test_csv_with_missing_or_extra_column_fails(spark, scratch, header):
     _write(folder, header + "\n" + ",".join(["x"] * n) + "\n")
     with pytest.raises((PySparkException, Py4JJavaError)):
         read_landed_csv(spark, folder, "pizza_types").collect()
+
+
+def test_model_is_reused_until_the_landing_changes(spark, scratch):
+    from ovenhouse.plans.model import warehouse_for
+    from tests.landing import small_history, write_landing
+    landing = write_landing(spark, os.path.join(scratch, "landing"), small_history())
+    first = warehouse_for(spark, landing)
+    assert warehouse_for(spark, landing) is first
+    write_landing(spark, landing, small_history())
+    assert warehouse_for(spark, landing) is not first
