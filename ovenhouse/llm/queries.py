@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ovenhouse.llm.near_duplicates import near_duplicates
 from ovenhouse.llm.packing import pack_documents
 from ovenhouse.llm.token_files import read_token_files, write_token_files
 from ovenhouse.llm.token_ids import tokenizer_file
@@ -28,3 +29,8 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     target = f"{checkpoint_root(spark).rstrip('/')}/token-files-{uuid.uuid4().hex}"
     write_token_files(table(spark, folder, "documents"), target, tokenizer_file("byte_bpe_50k.json"), end_id=0)
     return read_token_files(spark, target).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the smallest document id of its class of near copies."""
+    return near_duplicates(table(spark, folder, "documents"))
