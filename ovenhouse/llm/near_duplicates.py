@@ -182,3 +182,18 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     return result.select(
         F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept")
     )
+
+
+def drop_near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of each class of near copies: the one with the smallest id.
+
+    Of rows that repeat an id one stays; rows with a null id all stay.  Columns stay
+    as they are.
+    """
+    classes = reliable_checkpoint(near_duplicates(docs, percent, id_col, text_col).select(id_col, "kept"))
+    repeated = classes.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(F.count("*").alias("_rows"), F.first("kept").alias("_kept")).where("_rows > 1")
+    single = docs.join(classes.where("not kept").select(id_col), id_col, "left_anti")
+    if not repeated.isEmpty():
+        once = docs.join(repeated.where("_kept").select(id_col), id_col, "left_semi").dropDuplicates([id_col])
+        single = single.join(repeated.select(id_col), id_col, "left_anti").unionByName(once)
+    return single.select(*docs.columns)

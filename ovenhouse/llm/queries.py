@@ -14,6 +14,7 @@ from ovenhouse.llm.packing import pack_documents
 from ovenhouse.llm.secrets import KINDS, scan_secrets
 from ovenhouse.llm.token_files import read_token_files, write_token_files
 from ovenhouse.llm.token_ids import tokenizer_file
+from ovenhouse.llm.toxicity import fit_toxicity, score_toxicity
 from ovenhouse.llm.url_reputation import judge_urls, url_parts
 from ovenhouse.operators.checkpoints import checkpoint_root
 
@@ -91,3 +92,12 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     bad = ((F.col("toxic") == 1) | (F.col("quality") == 0)).cast("int").alias("bad")
     outcomes = pages.select("url", number.alias("doc_id")).join(labels.select("doc_id", bad), "doc_id").select("url", "bad")
     return judge_urls(pages, outcomes, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score; a fifth of the labels stays out of training."""
+    documents, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = fit_toxicity(documents, labels.where(~held_out))
+    scored = score_toxicity(documents.select("doc_id", "text"), model, score_col="score")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
