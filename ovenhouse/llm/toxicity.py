@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from ovenhouse.llm.textscan import PLAIN_WORD, Block, blocks, seeds
 
 #: Most labelled rows that training takes: those whose ids have the least hashes.
-TRAINING_ROWS = 30_000
+TRAINING_ROWS = 12_000
 FEATURE_BITS = 20
 PREFIXES = (4, 5, 7)
 LEXICONS = 24
