@@ -17,13 +17,13 @@ from ovenhouse.operators.checkpoints import reliable_checkpoint
 
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 50, 7  # texts of similarity 0.75 share a band with probability 0.999
-SHORT_NUMBERS = -(-BANDS * BAND_ROWS // 16)
+COORDINATES = 704  # the bands take the first ones, estimates of similarity take all
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
-_ROUND_SEEDS = seeds(2 * BANDS * BAND_ROWS, salt=2)
+_ROUND_SEEDS = seeds(2 * COORDINATES, salt=2)
 _ROW_STEP = np.uint64(0x9FB21C651E98DF25)
 
 
-def sketches(sets: list[np.ndarray], coordinates: int = BANDS * BAND_ROWS) -> np.ndarray:
+def sketches(sets: list[np.ndarray], coordinates: int = COORDINATES) -> np.ndarray:
     """Fast similarity sketches (Dahlgaard, Knudsen, Thorup 2017) of sets of 64-bit hashes.
 
     In each of the first ``coordinates`` rounds every element falls into one hashed
@@ -54,24 +54,24 @@ def _lists(rows: np.ndarray) -> pa.ListArray:
 
 
 def _short_sketches(sketch: np.ndarray) -> np.ndarray:
-    """Four bits of each coordinate, sixteen coordinates to a number."""
-    nibbles = np.zeros((len(sketch), SHORT_NUMBERS * 16), dtype=np.uint64)
-    nibbles[:, : sketch.shape[1]] = sketch & np.uint64(15)
-    return np.bitwise_or.reduce(nibbles.reshape(len(sketch), SHORT_NUMBERS, 16) << (np.arange(16, dtype=np.uint64) * np.uint64(4)), axis=2)
+    """Two bits of each coordinate, 32 coordinates to a number."""
+    bits = (sketch & np.uint64(3)).reshape(len(sketch), -1, 32)
+    return np.bitwise_or.reduce(bits << (np.arange(32, dtype=np.uint64) * np.uint64(2)), axis=2)
 
 
 def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(batch.column(1)):
             sets = shingle_sets(block, SHINGLE_WORDS)
-            bands = sketches(sets).reshape(len(sets), BANDS, BAND_ROWS)
+            sketch = sketches(sets)
+            bands = sketch[:, : BANDS * BAND_ROWS].reshape(len(sets), BANDS, BAND_ROWS)
             keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(sets), BANDS)).copy()
             for row in range(BAND_ROWS):
                 keys = mix(keys * _ROW_STEP + bands[:, :, row])
             digest = [np.array([mix(s ^ seed).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64) for seed in _ROUND_SEEDS[:2]]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).slice(block.first, len(block)), pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, digest),
-                _lists(keys), _lists(_short_sketches(bands.reshape(len(sets), -1))),
+                _lists(keys), _lists(_short_sketches(sketch)),
             ], names=["id", "n_shingles", "digest_a", "digest_b", "bands", "short"])
 
 
@@ -110,18 +110,17 @@ def compare_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def _may_be_similar(similarity: float) -> Column:
     """Whether the short sketches ``p.short`` and ``q.short`` allow the similarity.
 
-    Coordinates of similar texts differ in four bits with probability
-    (1 - similarity) * 15 / 16.  A pair is given up when it differs in over four
-    standard deviations more, which befalls one similar pair in 30,000.
+    Coordinates of similar texts differ in two bits with probability
+    (1 - similarity) * 3 / 4.  A pair is given up when it differs in over 3.5
+    standard deviations more, which befalls one pair in 4,000 at that similarity
+    and hardly any above it.
     """
-    coordinates, p = BANDS * BAND_ROWS, (1 - similarity) * 15 / 16
-    most = int(coordinates * p + 4 * math.sqrt(coordinates * p * (1 - p)))
+    p = (1 - similarity) * 3 / 4
+    most = int(COORDINATES * p + 3.5 * math.sqrt(COORDINATES * p * (1 - p)))
     differing = []
-    for i in range(SHORT_NUMBERS):
+    for i in range(COORDINATES // 32):
         x = F.col("p.short")[i].bitwiseXOR(F.col("q.short")[i])
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
-        differing.append(F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111))))
+        differing.append(F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x5555555555555555))))
     return reduce(Column.__add__, differing) <= most
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from ovenhouse.llm.decontamination import benchmark_overlap
 from ovenhouse.llm.fingerprints import fingerprint_text, resemblance, shingle_sketch, with_next_text
+from ovenhouse.llm.languages import letter_models, page_languages
+from ovenhouse.llm.main_text import extract_main_text
 from ovenhouse.llm.near_duplicates import near_duplicates
 from ovenhouse.llm.packing import pack_documents
 from ovenhouse.llm.secrets import KINDS, scan_secrets
@@ -101,3 +103,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_toxicity(documents, labels.where(~held_out))
     scored = score_toxicity(documents.select("doc_id", "text"), model, score_col="score")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def main_page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    texts = extract_main_text(table(spark, folder, "pages"))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def page_language_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every page, with letter models counted over all documents."""
+    return page_languages(table(spark, folder, "pages"), letter_models(table(spark, folder, "documents")))
