@@ -21,7 +21,7 @@ from ovenhouse.plans.model import warehouse_for
 from ovenhouse.plans.quality import QualityGateError
 from ovenhouse.plans.warehouse import GOLD_TABLES, WarehouseLoader, bronze_table, silver_table
 from ovenhouse.schemas import LANDED, LAYER_NAME
-from ovenhouse.sources.landed import read_landed
+from ovenhouse.sources.landed import landed_path, read_landed
 from ovenhouse.sources.store import TableStore
 from ovenhouse.streaming import landing
 
@@ -36,7 +36,8 @@ def new_store(spark: SparkSession, name: str = "warehouse") -> TableStore:
 
 
 def landed_tables(spark: SparkSession, landing_dir: str) -> dict[str, DataFrame]:
-    return {t: read_landed(spark, landing_dir, t) for t in LANDED}
+    """The landed sources with every column of their files, so that validation sees unexpected ones."""
+    return {t: spark.read.parquet(landed_path(landing_dir, t)) for t in LANDED}
 
 
 def _loaded(spark: SparkSession, landing_dir: str, gold: bool = False) -> WarehouseLoader:

@@ -7,19 +7,19 @@ combine partially before the shuffle and never gather a group in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ovenhouse.functions import date_key_to_date
 from ovenhouse.schemas import LINE_MONEY
 
 
-def _dated_codes(fact: DataFrame, versions: DataFrame) -> DataFrame:
+def _by_version(fact: DataFrame, versions: DataFrame, value: Column, *parts: str) -> DataFrame:
+    """``value`` per product version and date part, with the product code joined to the few sums."""
     d = date_key_to_date("DK_CREATE_ORDER")
+    dated = fact.where(F.col("DK_CREATE_ORDER").isNotNull()).withColumns({"NR_YEAR": F.year(d), "NR_MONTH": F.month(d)})
     codes = versions.select("CD_PIZZA", "CD_SOURCE_PIZZA_CODE")
-    return fact.where(F.col("DK_CREATE_ORDER").isNotNull()).join(codes, "CD_PIZZA").withColumns(
-        {"NR_YEAR": F.year(d), "NR_MONTH": F.month(d)}
-    )
+    return dated.groupBy("CD_PIZZA", *parts).agg(value.alias("part")).join(codes, "CD_PIZZA")
 
 
 def approx_distinct_orders_by_product_month(fact: DataFrame, versions: DataFrame, lg_k: int = 16) -> DataFrame:
@@ -29,9 +29,9 @@ def approx_distinct_orders_by_product_month(fact: DataFrame, versions: DataFrame
     into 2**lg_k registers (about 0.4 % relative error at 16) when it grows,
     so small groups are not distorted by register collisions.
     """
-    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(F.col("CD_ORDER"), lg_k))
-    return _dated_codes(fact, versions).groupBy("CD_SOURCE_PIZZA_CODE", "NR_YEAR", "NR_MONTH").agg(
-        sketch.alias("approx_orders")
+    sketches = _by_version(fact, versions, F.hll_sketch_agg(F.col("CD_ORDER"), lg_k), "NR_YEAR", "NR_MONTH")
+    return sketches.groupBy("CD_SOURCE_PIZZA_CODE", "NR_YEAR", "NR_MONTH").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("part")).alias("approx_orders")
     ).select("CD_SOURCE_PIZZA_CODE", F.col("NR_YEAR").cast("int"), F.col("NR_MONTH").cast("int"), "approx_orders")
 
 
@@ -56,7 +56,7 @@ def hot_products_by_year(fact: DataFrame, versions: DataFrame, min_share: float
     One grouped count per (year, product) with map-side combine; the per-year
     totals come from that small result.
     """
-    counts = _dated_codes(fact, versions).groupBy("NR_YEAR", "CD_SOURCE_PIZZA_CODE").agg(F.count(F.lit(1)).alias("approx_lines"))
+    counts = _by_version(fact, versions, F.count(F.lit(1)), "NR_YEAR").groupBy("NR_YEAR", "CD_SOURCE_PIZZA_CODE").agg(F.sum("part").alias("approx_lines"))
     total = F.sum("approx_lines").over(Window.partitionBy("NR_YEAR"))
     return counts.withColumn("_total", total).where(F.col("approx_lines") >= F.lit(min_share) * F.col("_total")).select(
         F.col("NR_YEAR").cast("int"), "CD_SOURCE_PIZZA_CODE", "approx_lines"

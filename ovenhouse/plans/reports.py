@@ -142,9 +142,12 @@ def average_order_value_by_month(fact: DataFrame) -> DataFrame:
         F.sum("q").cast("long").alias("pizzas"),
         F.sum("v").cast(TOTAL_MONEY).alias("TT_VALUE"),
     )
+    # Half up in whole cents: a rounded quotient would be rounded twice.
+    cents = (F.col("TT_VALUE") * 100).cast("decimal(38,0)")
+    average = F.signum("TT_VALUE").cast("decimal(1,0)") * F.call_function("div", F.abs(cents) * 2 + F.col("orders"), F.col("orders") * 2) / 100
     return m.select(
         F.col("NR_YEAR").cast("int"), F.col("NR_MONTH").cast("int"), "orders", "lines", "pizzas", "TT_VALUE",
-        F.round(F.col("TT_VALUE") / F.col("orders"), 2).cast(TOTAL_MONEY).alias("avg_order_value"),
+        average.cast(TOTAL_MONEY).alias("avg_order_value"),
         (F.col("pizzas").cast("double") / F.col("orders")).alias("avg_pizzas_per_order"),
     )
 

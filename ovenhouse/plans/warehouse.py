@@ -108,10 +108,16 @@ class WarehouseLoader:
         new = layers.unseen_batches(raw, self.read(bronze_table(source)))
         if self.exists(bronze_table(source)) and new.isEmpty():
             return
+        # Quarantine comes first: once bronze holds a batch, a restarted load skips it.
+        if source in layers.QUARANTINE:
+            quarantine = f"quarantine_{LAYER_NAME[source]}"
+            defects = layers.QUARANTINE[source](new)
+            stored = self.read(quarantine)
+            if stored is not None:
+                defects = defects.join(stored.select("landed_at").distinct(), "landed_at", "left_anti").select(*stored.columns)
+            self._append(quarantine, defects)
         part = PARTITION_COLUMNS if source in PARTITIONED else None
         self._append(bronze_table(source), layers.to_bronze(new, source), part)
-        if source in layers.QUARANTINE:
-            self._append(f"quarantine_{LAYER_NAME[source]}", layers.QUARANTINE[source](new))
 
     def load_silver(self, source: str, strict: bool = False) -> None:
         bronze = self.read(bronze_table(source))
