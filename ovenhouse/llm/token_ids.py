@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from ovenhouse.llm.textscan import EXACT, Block, blocks, byte_class
 
-_SLOT_BITS = 20
+_SLOT_BITS = 21
 _MOST_IDS = 1 << 23
 _CUT_AT = byte_class((0x20, 0x20), (0x0A, 0x0A))
 #: Bytes after which a cut is safe: visible ASCII characters.
@@ -36,7 +36,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class WordTable:
-    """Encodes texts with a tokenizer file, remembering up to a million words.
+    """Encodes texts with a tokenizer file, remembering up to two million words.
 
     Special tokens' strings inside a text are ordinary text.
     """
