@@ -1,7 +1,8 @@
 """Gold dimensions: calendar, type-2 products, ingredients and the ingredient bridge.
 
 The product dimension opens a version at a product's first landing and at
-every later recipe landing whose category differs from the open version's.
+every later landing of its recipe, or move to another recipe, whose category
+differs from the open version's.
 All change points of all pending batches are handled in one pass (``lag`` to
 detect a change, ``lead`` to close the interval), and keys follow one total
 order - opening batch, recipe, product code, start - so a catch-up load
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ovenhouse.functions import date_key
 from ovenhouse.operators.keys import assign_consecutive_keys
-from ovenhouse.operators.relational import changes_only
+from ovenhouse.operators.relational import changes_only, with_next
 from ovenhouse.schemas import OPEN_END
 
 DIM_PRODUCT_COLUMNS = [
@@ -62,12 +63,15 @@ def dim_date(spark: SparkSession, start: str = "2015-01-01", end: str = "2020-12
 
 
 # ---------------------------------------------------------------- products
-def product_catalog(pizzas: DataFrame) -> DataFrame:
-    """One row per product code: first landing stamp and recipe type of its latest row."""
-    return pizzas.groupBy("CD_PIZZA").agg(
-        F.min("TT_INGESTION").alias("FIRST_LANDED"),
-        F.max(F.struct("TT_INGESTION", "CD_PIZZA_TYPE"))["CD_PIZZA_TYPE"].alias("CD_PIZZA_TYPE"),
-    )
+def recipe_periods(pizzas: DataFrame) -> DataFrame:
+    """Which recipe type each product followed, from ``FROM_AT`` until ``UNTIL_AT`` (NULL while it lasts).
+
+    A product that is re-sent under another recipe follows the new one from that
+    batch on; what it was before stays as it is.
+    """
+    rows = pizzas.groupBy("CD_PIZZA", F.col("TT_INGESTION").alias("FROM_AT")).agg(F.max("CD_PIZZA_TYPE").alias("CD_PIZZA_TYPE"))
+    starts = changes_only(rows, ["CD_PIZZA"], "FROM_AT", ["CD_PIZZA_TYPE"])
+    return with_next(starts, ["CD_PIZZA"], "FROM_AT", "UNTIL_AT")
 
 
 def forward_fill(events: DataFrame, points: DataFrame, key: str, at: str) -> DataFrame:
@@ -104,20 +108,20 @@ def product_versions(pizzas: DataFrame, recipes: DataFrame, by_batch: bool = Tru
     version) and ``CD_PIZZA_TYPE`` for lookups.  ``by_batch=False`` numbers
     versions as one single load would (a full rebuild).
     """
-    catalog = product_catalog(pizzas)
+    periods = recipe_periods(pizzas)
     product_rows = _stamped(pizzas, "CD_PIZZA").select("CD_PIZZA", "CT_SIZE", "TT_INGESTION")
     recipe_rows = _stamped(recipes, "CD_PIZZA_TYPE").select(
         "CD_PIZZA_TYPE", "NM_PIZZA_NAME", "CT_PIZZA_CATEGORY", F.col("TT_INGESTION").alias("R_AT")
     )
 
-    # Change points: the first landing, then every later recipe landing of its type.
-    first = catalog.select("CD_PIZZA", "CD_PIZZA_TYPE", F.col("FIRST_LANDED").alias("CHANGE_AT"))
+    # Change points: the start of each recipe period, then every later landing of that recipe in it.
+    starts = periods.select("CD_PIZZA", "CD_PIZZA_TYPE", F.col("FROM_AT").alias("CHANGE_AT"))
     later = (
-        catalog.join(recipe_rows.select("CD_PIZZA_TYPE", "R_AT"), "CD_PIZZA_TYPE")
-        .where(F.col("R_AT") > F.col("FIRST_LANDED"))
+        periods.join(recipe_rows.select("CD_PIZZA_TYPE", "R_AT"), "CD_PIZZA_TYPE")
+        .where((F.col("R_AT") > F.col("FROM_AT")) & (F.col("UNTIL_AT").isNull() | (F.col("R_AT") < F.col("UNTIL_AT"))))
         .select("CD_PIZZA", "CD_PIZZA_TYPE", F.col("R_AT").alias("CHANGE_AT"))
     )
-    points = first.unionByName(later)
+    points = starts.unionByName(later)
 
     # Rows in force at each change point: one sort per key of rows and points,
     # carrying the latest row forward (linear, however often a key is re-sent).
@@ -138,10 +142,13 @@ def product_versions(pizzas: DataFrame, recipes: DataFrame, by_batch: bool = Tru
         "CT_SIZE",
         "NM_PIZZA_NAME",
         "CT_PIZZA_CATEGORY",
-        F.coalesce("R_AT", "CHANGE_AT").alias("DT_EFFECTIVE_DATE"),
+        "R_AT",
         F.col("CHANGE_AT").alias("OPENED_AT"),
     )
     by_code = Window.partitionBy("CD_SOURCE_PIZZA_CODE").orderBy("OPENED_AT")
+    # A product's first version is as old as the recipe it found; later ones start when they open.
+    is_first = F.lag("OPENED_AT").over(by_code).isNull()
+    versions = versions.withColumn("DT_EFFECTIVE_DATE", F.when(is_first, F.coalesce("R_AT", "OPENED_AT")).otherwise(F.col("OPENED_AT")))
     versions = versions.withColumns({
         "EXPIRATION_DATE": F.coalesce(F.lead("DT_EFFECTIVE_DATE").over(by_code), open_end()),
         "CURRENT_INDICATOR": F.when(F.lead("OPENED_AT").over(by_code).isNull(), 1).otherwise(0).cast("smallint"),
@@ -186,18 +193,15 @@ def dim_ingredient(ingredients: DataFrame) -> DataFrame:
 def bridge_pairs(pizzas: DataFrame, recipes: DataFrame, ingredients: DataFrame) -> DataFrame:
     """(ingredient name, product code) pairs, following each product's recipe by id.
 
-    A product takes the ingredients of the recipe landing in force at its first
-    landing (every landing of the type when none was) and of every later
-    landing of its type; pairs are never removed.
+    A product takes the ingredients of the recipe landing in force when it came to
+    that recipe (every landing of the type when none was) and of every later
+    landing while it follows the recipe; pairs are never removed.
     """
-    catalog = product_catalog(pizzas)
     stamps = _stamped(recipes, "CD_PIZZA_TYPE").select("CD_PIZZA_TYPE", F.col("TT_INGESTION").alias("R_AT"))
-    candidates = catalog.join(stamps, "CD_PIZZA_TYPE")
-    anchor = candidates.groupBy("CD_PIZZA").agg(
-        F.max(F.when(F.col("R_AT") <= F.col("FIRST_LANDED"), F.col("R_AT"))).alias("ANCHOR")
-    )
+    candidates = recipe_periods(pizzas).join(stamps, "CD_PIZZA_TYPE").where(F.col("UNTIL_AT").isNull() | (F.col("R_AT") < F.col("UNTIL_AT")))
+    anchor = F.max(F.when(F.col("R_AT") <= F.col("FROM_AT"), F.col("R_AT"))).over(Window.partitionBy("CD_PIZZA", "FROM_AT"))
     used = (
-        candidates.join(anchor, "CD_PIZZA")
+        candidates.withColumn("ANCHOR", anchor)
         .where(F.col("ANCHOR").isNull() | (F.col("R_AT") >= F.col("ANCHOR")))
         .select("CD_PIZZA", "CD_PIZZA_TYPE", F.col("R_AT").alias("TT_INGESTION"))
     )

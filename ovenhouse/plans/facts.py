@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ovenhouse.functions import date_key, line_value, utc_date, utc_midnight_days_before
 from ovenhouse.operators.checkpoints import reliable_checkpoint
-from ovenhouse.operators.incremental import mark_literal, scan_lookback
+from ovenhouse.operators.incremental import high_water_mark, mark_literal, scan_lookback
 from ovenhouse.operators.relational import latest_per_key, with_next
 
 LINE = "CD_ORDER_DETAILS"
@@ -56,8 +56,12 @@ def _lookback(mark: Column) -> Column:
 
 
 def _insertable_rows(lines: DataFrame, orders: DataFrame, pizzas: DataFrame,
-                     existing: DataFrame | None, mark: int | None) -> DataFrame:
-    """Line rows with the only load ``LOAD_AT`` at which each could be inserted."""
+                     existing: DataFrame | None, mark: int | None, next_load: int | None) -> DataFrame:
+    """Line rows with the only load ``LOAD_AT`` at which each could be inserted.
+
+    A line in the lookback window that earlier loads did not take, because part of
+    its batch or its header arrived afterwards, belongs to ``next_load``.
+    """
     rows = lines.select(LINE, "CD_ORDER", "CD_PIZZA", "NR_QUANTITY", "TT_INGESTION")
     if mark is not None:
         rows = scan_lookback(rows, "TT_INGESTION", mark, LOOKBACK_DAYS)
@@ -70,12 +74,11 @@ def _insertable_rows(lines: DataFrame, orders: DataFrame, pizzas: DataFrame,
     product_first = pizzas.groupBy("CD_PIZZA").agg(F.min("TT_INGESTION").alias("PROD_FIRST"))
     rows = rows.join(header_first, "CD_ORDER", "left").join(product_first, "CD_PIZZA", "left")
     ready = F.col("HDR_FIRST").isNotNull() & F.col("PROD_FIRST").isNotNull()
-    load_at = F.when(ready, F.greatest("TT_INGESTION", "HDR_FIRST", "PROD_FIRST"))
+    known = ["TT_INGESTION", "HDR_FIRST", "PROD_FIRST", *([mark_literal(next_load)] if next_load is not None else [])]
+    load_at = F.when(ready, F.greatest(*known))
     rows = rows.withColumn("LOAD_AT", load_at).where(
         F.col("LOAD_AT").isNotNull() & (F.col("S_NEXT").isNull() | (F.col("LOAD_AT") < F.col("S_NEXT")))
     )
-    if mark is not None:
-        rows = rows.where(F.col("LOAD_AT") > mark_literal(mark))
     return rows.select(LINE, "CD_ORDER", "CD_PIZZA", "NR_QUANTITY", "TT_INGESTION", "LOAD_AT")
 
 
@@ -115,9 +118,13 @@ def incremental_fact_rows(
     TT_INGESTION in UTC epoch microseconds.  ``loads`` holds one ``LOAD_AT`` per landing batch.
     """
     mark_col = mark_literal(mark) if mark is not None else None
-    rows = reliable_checkpoint(_insertable_rows(lines, orders, pizzas, existing, mark))
-    pending = loads.where(F.col("LOAD_AT") > mark_col) if mark_col is not None else loads
-    pending = reliable_checkpoint(pending.select("LOAD_AT"))
+    pending, next_load = reliable_checkpoint(loads.select("LOAD_AT")), None
+    if mark is not None:
+        pending = pending.where(F.col("LOAD_AT") > mark_col)
+        next_load = high_water_mark(pending.select(F.min("LOAD_AT").alias("LOAD_AT")), "LOAD_AT")
+        if next_load is None:  # nothing newer than the fact: only late rows can be left
+            next_load, pending = mark, lines.sparkSession.range(1).select(mark_col.alias("LOAD_AT"))
+    rows = reliable_checkpoint(_insertable_rows(lines, orders, pizzas, existing, mark, next_load))
     # First guess: every insertable row is inserted at its load, so a load's
     # mark is the newest such row of the loads before it.  It only differs
     # from the truth where a lookback window drops rows.

@@ -119,6 +119,21 @@ class WarehouseLoader:
         part = PARTITION_COLUMNS if source in PARTITIONED else None
         self._append(bronze_table(source), layers.to_bronze(new, source), part)
 
+    def load_micro_batch(self, source: str, rows: DataFrame, load: int) -> None:
+        """Write streamed rows to quarantine, bronze and silver as load ``load`` of each.
+
+        One landing batch may be spread over several micro-batches, so the load id
+        decides what is new, not the batch stamp; a repeated micro-batch replaces itself.
+        """
+        part = PARTITION_COLUMNS if source in PARTITIONED else None
+        bronze = layers.to_bronze(rows, source)
+        written = [(bronze_table(source), bronze, part), (silver_table(source), layers.SILVER[source](bronze), part)]
+        if source in layers.QUARANTINE:
+            written.insert(0, (f"quarantine_{LAYER_NAME[source]}", layers.QUARANTINE[source](rows), None))
+        for table, df, by in written:
+            self.store.write_load(table, df, load, by)
+            self._committed(table)
+
     def load_silver(self, source: str, strict: bool = False) -> None:
         bronze = self.read(bronze_table(source))
         mark = self._mark(silver_table(source))

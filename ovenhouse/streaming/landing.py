@@ -115,21 +115,21 @@ def stream_fact_orders(spark: SparkSession, landing_dir: str, store: TableStore,
                        once: bool = True) -> StreamingQuery:
     """Feed the warehouse, and so the sales fact, from streamed order lines.
 
-    Each micro-batch loads the landing batches it carries, together with the
-    headers, products and recipes landed up to the newest of them, through the
-    regular loader; the fact's own high-water mark and insert-only merge keep
-    every line exactly once across restarts.
+    Each micro-batch is stored under its epoch id, so a landing batch may arrive in
+    several files and a repeated epoch adds nothing.  The headers, products and
+    recipes landed by then are listed anew and go through the regular loader, as do
+    the gold tables; the fact takes every line once, also when its header comes later.
     """
     loader = WarehouseLoader(spark, store)
-    static = {t: spark.read.schema(LANDED[t]).parquet(f"{landing_dir.rstrip('/')}/{t}.parquet") for t in LANDED}
 
     def load(batch: DataFrame, epoch: int) -> None:
-        newest = batch.agg(F.max("landed_at")).first()[0]
-        if newest is None:
-            return
-        raw = {t: df.where(F.col("landed_at") <= F.lit(newest)) for t, df in static.items() if t != "order_details"}
-        raw["order_details"] = batch
-        loader.load_warehouse(raw, gate=False)
+        raw = {t: spark.read.parquet(f"{landing_dir.rstrip('/')}/{t}.parquet") for t in LANDED if t != "order_details"}
+        loader.validate({**raw, "order_details": batch})
+        for table, rows in raw.items():
+            loader.load_bronze(table, rows)
+            loader.load_silver(table)
+        loader.load_micro_batch("order_details", batch, epoch + 1)
+        loader.load_gold()
 
     path = f"{landing_dir.rstrip('/')}/order_details.parque[t]"
     writer = landing_stream(spark, path, "order_details").writeStream.foreachBatch(load).option(
@@ -170,13 +170,12 @@ def stream_daily_sales_by_order_date(spark: SparkSession, landing_dir: str, stor
             f"l_order = h_order AND h_at >= l_at - INTERVAL {late_days} DAYS AND h_at <= l_at + INTERVAL {late_days} DAYS"
         ),
     )
-    prices = latest_per_key(
-        layers.silver_pizzas(layers.to_bronze(spark.read.schema(LANDED["pizzas"]).parquet(f"{base}/pizzas.parquet"), "pizzas"))
-        .select("CD_PIZZA", "FT_PRICE", "TT_INGESTION"),
-        ["CD_PIZZA"], "TT_INGESTION",
-    ).select(F.col("CD_PIZZA").alias("pizza_id"), "FT_PRICE")
-
     def add(batch: DataFrame, epoch: int) -> None:
+        prices = latest_per_key(
+            layers.silver_pizzas(layers.to_bronze(spark.read.schema(LANDED["pizzas"]).parquet(f"{base}/pizzas.parquet"), "pizzas"))
+            .select("CD_PIZZA", "FT_PRICE", "TT_INGESTION"),
+            ["CD_PIZZA"], "TT_INGESTION",
+        ).select(F.col("CD_PIZZA").alias("pizza_id"), "FT_PRICE")
         priced = batch.join(prices, "pizza_id", "left")
         day = priced.groupBy("order_date").agg(
             F.count(F.lit(1)).alias("lines"),

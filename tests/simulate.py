@@ -31,7 +31,6 @@ def simulate_dim_product(pizzas, recipes):
     for r in recipes:
         rrow[r["CD_PIZZA_TYPE"]][_utc(r["TT_INGESTION"])] = r
     first = {p: min(rows) for p, rows in prow.items()}
-    ptype = {p: rows[max(rows)]["CD_PIZZA_TYPE"] for p, rows in prow.items()}
 
     def in_force(rows, t):
         stamps = [s for s in rows if s <= t]
@@ -41,20 +40,21 @@ def simulate_dim_product(pizzas, recipes):
     for x in loads:
         opened = []
         for p in prow:
-            rec_rows = rrow.get(ptype[p], {})
-            if first[p] == x:
-                r_at, rec = in_force(rec_rows, x)
-            elif first[p] < x and x in rec_rows:
-                r_at, rec = x, rec_rows[x]
-                cat = rec["CT_PIZZA_CATEGORY"]
-                if cat == open_v[p]["CT_PIZZA_CATEGORY"]:
-                    continue
-            else:
+            if x < first[p]:
                 continue
             _, prod = in_force(prow[p], x)
+            _, before = in_force(prow[p], x - dt.timedelta(microseconds=1))
+            ptype = prod["CD_PIZZA_TYPE"]
+            r_at, rec = in_force(rrow.get(ptype, {}), x)
+            if before is not None:
+                if r_at != x and before["CD_PIZZA_TYPE"] == ptype:
+                    continue
+                r_at = x
+                if (rec["CT_PIZZA_CATEGORY"] if rec else None) == open_v[p]["CT_PIZZA_CATEGORY"]:
+                    continue
             opened.append({
                 "CD_SOURCE_PIZZA_CODE": p,
-                "CD_PIZZA_TYPE": ptype[p],
+                "CD_PIZZA_TYPE": ptype,
                 "CT_SIZE": prod["CT_SIZE"],
                 "NM_PIZZA_NAME": rec["NM_PIZZA_NAME"] if rec else None,
                 "CT_PIZZA_CATEGORY": rec["CT_PIZZA_CATEGORY"] if rec else None,
