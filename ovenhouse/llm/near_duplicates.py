@@ -156,6 +156,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     in_band = distinct.select("id", F.explode("bands").alias("band"))
     shared = in_band.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("size")).where("size > 1")
     in_band = reliable_checkpoint(in_band.join(shared, "band"))
+    # Only these texts are ever compared; taken out once, the others need not move again.
+    texts = reliable_checkpoint(texts.join(in_band.select("id").distinct(), "id", "left_semi"))
     parts = F.expr("1 + max(size) div 512").alias("parts")
     to_first = in_band.where("id != first").groupBy(F.col("id").alias("b")).agg(F.min("first").alias("a"), parts)
     similar = f"100 * common >= {percent} * total"
