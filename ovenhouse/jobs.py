@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ovenhouse.operators.checkpoints import checkpoint_root
 from ovenhouse.operators.relational import latest_per_key
-from ovenhouse.plans import approx, audits, dimensions, facts, forecast, layers, quality, reports
+from ovenhouse.plans import approx, audits, costing, dimensions, facts, forecast, layers, quality, reports
 from ovenhouse.plans.model import warehouse_for
 from ovenhouse.plans.quality import QualityGateError
 from ovenhouse.plans.warehouse import GOLD_TABLES, WarehouseLoader, bronze_table, silver_table
@@ -210,6 +210,11 @@ def resume_after_interrupted_load(spark, landing_dir, stop_after_writes: int = 9
     return restarted.gold_counts()
 
 
+def recover_missed_lines(spark, landing_dir):
+    """Lines whose header or product landed too late for the lookback, inserted into the stored fact."""
+    return _loaded(spark, landing_dir, gold=True).recover_missed_lines()
+
+
 def inventory_snapshot_for_day(spark, landing_dir, day: dt.date = SNAPSHOT_DAY):
     """The scheduled snapshot of one day: ingredient use inserted once per (day, ingredient)."""
     w = warehouse_for(spark, landing_dir)
@@ -448,6 +453,27 @@ def ingredient_usage_year_over_year(spark, landing_dir):
     return reports.ingredient_usage_year_over_year(w.fact_inventory)
 
 
+def _ingredient_costs(spark, landing_dir):
+    return spark.read.parquet(landed_path(landing_dir, "ingredient_costs"))
+
+
+def ingredient_cost_by_month(spark, landing_dir):
+    """Monthly ingredient use priced at each ingredient's unit cost."""
+    return costing.ingredient_cost_by_month(fact_inventory_by_quantity(spark, landing_dir), _ingredient_costs(spark, landing_dir))
+
+
+def product_margin_by_month(spark, landing_dir):
+    """Monthly sales value, ingredient cost and margin per product."""
+    w = warehouse_for(spark, landing_dir)
+    return costing.product_margin_by_month(w.fact_orders, w.versions, w.bridge, _ingredient_costs(spark, landing_dir))
+
+
+def products_bought_together(spark, landing_dir):
+    """Pairs of products ordered together at least 20 times, with their lift."""
+    w = warehouse_for(spark, landing_dir)
+    return costing.products_bought_together(w.fact_orders, w.versions)
+
+
 def landing_delay_report(spark, landing_dir):
     """How many days after the order day headers first land."""
     return reports.landing_delay_report(read_landed(spark, landing_dir, "pizza_orders"))

@@ -16,6 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ovenhouse.operators.checkpoints import reliable_checkpoint
 from ovenhouse.operators.incremental import high_water_mark, scan_incremental
 from ovenhouse.operators.relational import merge_insert
 from ovenhouse.plans import audits, dimensions, facts, layers, quality
@@ -225,6 +226,24 @@ class WarehouseLoader:
         self._append("ft_inventory", use)
         return use
 
+    def recover_missed_lines(self) -> DataFrame:
+        """Insert the lines that every lookback window missed into the stored fact; returns them.
+
+        They get the values of a full reload.  Lines already in the fact stay as they
+        are, so a run after a stop between the two writes only clears the orphans.
+        """
+        s, fact, orphans = self.silver(), self.read("ft_orders"), self.read("ft_orphan_lines")
+        missed = orphans.where(F.col("reason") == "missed_lookback").select(facts.LINE)
+        lines = s["order_details"].join(missed, facts.LINE, "left_semi")
+        found = facts.full_reload_fact_rows(lines, s["pizza_orders"], s["pizzas"], self.read("dm_pizza"))
+        found = reliable_checkpoint(merge_insert(fact, found, [facts.LINE]).select(*facts.FACT_COLUMNS))
+        if not found.isEmpty():
+            self._append("ft_orders", found)
+        if not missed.isEmpty():
+            self.store.replace("ft_orphan_lines", orphans.where(F.col("reason") != "missed_lookback"))
+            self._committed("ft_orphan_lines")
+        return found
+
     # -- checks ---------------------------------------------------------------------
     def quality_report(self) -> DataFrame:
         s = self.silver()
