@@ -148,18 +148,22 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     sketched = reliable_checkpoint(texts.mapInArrow(_sketch_batches, schema))
     texts = texts.where("id is not null and text is not null")
     equal = ["digest_a", "digest_b", "n_shingles"]
-    classes = sketched.where("id is not null and n_shingles > 0").groupBy(*equal).agg(F.min("id").alias("same"))
-    distinct = reliable_checkpoint(
-        sketched.join(classes, equal).where("id = same").select("id", "n_shingles", "bands", "short").dropDuplicates(["id"])
-    )
+    least = F.min(F.struct("id", "bands", "short")).alias("least")
+    distinct = reliable_checkpoint(sketched.where("id is not null and n_shingles > 0").groupBy(*equal).agg(least).select(*equal, "least.*"))
+    classes = distinct.select(*equal, F.col("id").alias("same"))
+    if not distinct.groupBy("id").count().where("count > 1").isEmpty():
+        distinct = reliable_checkpoint(distinct.dropDuplicates(["id"]))
 
     in_band = distinct.select("id", F.explode("bands").alias("band"))
     shared = in_band.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("size")).where("size > 1")
     in_band = reliable_checkpoint(in_band.join(shared, "band"))
     # Only these texts are ever compared; taken out once, the others need not move again.
-    texts = reliable_checkpoint(texts.join(in_band.select("id").distinct(), "id", "left_semi"))
+    # Ids and pairs are written before they meet texts: Spark then knows how small they are.
+    candidates = reliable_checkpoint(in_band.select("id").distinct())
+    texts = reliable_checkpoint(texts.join(candidates, "id", "left_semi"))
     parts = F.expr("1 + max(size) div 512").alias("parts")
     to_first = in_band.where("id != first").groupBy(F.col("id").alias("b")).agg(F.min("first").alias("a"), parts)
+    to_first = reliable_checkpoint(to_first)
     similar = f"100 * common >= {percent} * total"
     links = reliable_checkpoint(compare_pairs(to_first, texts).where(similar).select("a", "b"))
 

@@ -1,6 +1,6 @@
 """Array-at-a-time scanning of UTF-8 text columns inside Arrow tasks.
 
-A column of texts is cut into blocks of whole texts (about two megabytes, or one
+A column of texts is cut into blocks of whole texts (about one megabyte, or one
 longer text), so memory stays bounded by the longest text.  Inside a block the
 words of all texts are found and hashed together with array operations.  Classes
 of bytes decide what a word is: every byte of a non-ASCII character is 0x80 or
@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _BASE = np.uint64(0xD6E8FEB86659FD93)  # odd, so it has an inverse modulo 2**64
 _STEP = np.uint64(0xA24BAED4963EE407)
