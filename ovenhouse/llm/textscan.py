@@ -1,7 +1,7 @@
 """Array-at-a-time scanning of UTF-8 text columns inside Arrow tasks.
 
 A column of texts is cut into blocks of whole texts (about one megabyte, or one
-longer text), so memory stays bounded by the longest text.  Inside a block the
+longer text) and copied block by block, so memory stays bounded by the longest text.  Inside a block the
 words of all texts are found and hashed together with array operations.  Classes
 of bytes decide what a word is: every byte of a non-ASCII character is 0x80 or
 higher, so a byte class states any rule that names ASCII characters and treats
@@ -62,7 +62,7 @@ class _Powers:
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
-            size = max(n, 2 * BLOCK_BYTES)
+            size = max(n, BLOCK_BYTES + 1)
             inverse = np.uint64(pow(int(_BASE), -1, 1 << 64))
             ones = np.ones(1, dtype=np.uint64)
             self.up = np.cumprod(np.concatenate([ones, np.full(size - 1, _BASE)]))
@@ -109,18 +109,17 @@ class Block:
 
 def blocks(column: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
     """The texts of an Arrow column in blocks; a null counts as an empty text."""
-    texts = pc.fill_null(column.cast(pa.large_string()), "")
     gap, nothing = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
-    padded = pc.binary_join_element_wise(texts, nothing, gap)
-    if not len(padded):
-        return
-    offsets = np.frombuffer(padded.buffers()[1], dtype=np.int64)[padded.offset : padded.offset + len(padded) + 1]
-    data = np.frombuffer(padded.buffers()[2], dtype=np.uint8)
+    sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
+    until = np.append(0, np.cumsum(sizes.astype(np.int64) + 1))
     low = 0
-    while low < len(padded):
-        high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + max_bytes, side="right")) - 1)
-        base = offsets[low]
-        yield Block(low, data[base : offsets[high]], offsets[low:high] - base, offsets[low + 1 : high + 1] - base - 1)
+    while low < len(column):
+        high = max(low + 1, int(np.searchsorted(until, until[low] + max_bytes, side="right")) - 1)
+        texts = pc.fill_null(column.slice(low, high - low).cast(pa.large_string()), "")
+        padded = pc.binary_join_element_wise(texts, nothing, gap)
+        offsets = np.frombuffer(padded.buffers()[1], dtype=np.int64)[padded.offset : padded.offset + len(padded) + 1]
+        data = np.frombuffer(padded.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]]
+        yield Block(low, data, offsets[:-1] - offsets[0], offsets[1:] - offsets[0] - 1)
         low = high
 
 

@@ -49,8 +49,8 @@ class WordTable:
 
     def _clear(self) -> None:
         self.key = np.zeros(1 << _SLOT_BITS, dtype=np.uint64)
-        self.at = np.zeros(1 << _SLOT_BITS, dtype=np.int64)
-        self.count = np.zeros(1 << _SLOT_BITS, dtype=np.int64)
+        self.at = np.zeros(1 << _SLOT_BITS, dtype=np.int32)
+        self.count = np.zeros(1 << _SLOT_BITS, dtype=np.int32)
         self.ids = np.zeros(1 << 16, dtype=np.uint32)
         self.used = 0
 
