@@ -51,48 +51,64 @@ def _loaded(spark: SparkSession, landing_dir: str, gold: bool = False) -> Wareho
 
 
 # ---------------------------------------------------------------- raw to silver
-def _stored_layer(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
-    return _loaded(spark, landing_dir).read(table)
+def _stored_bronze(spark: SparkSession, landing_dir: str, source: str) -> DataFrame:
+    """The bronze table of one source; no other source is read."""
+    return _load_source(spark, landing_dir, source).read(bronze_table(source))
+
+
+def _stored_silver(spark: SparkSession, landing_dir: str, source: str) -> DataFrame:
+    """The silver table of one source; no other source is read."""
+    loader = _load_source(spark, landing_dir, source)
+    loader.load_silver(source)
+    return loader.read(silver_table(source))
+
+
+def _load_source(spark: SparkSession, landing_dir: str, source: str) -> WarehouseLoader:
+    loader = WarehouseLoader(spark, new_store(spark))
+    raw = spark.read.parquet(landed_path(landing_dir, source))
+    loader.validate({source: raw}, [source])
+    loader.load_bronze(source, raw)
+    return loader
 
 
 def bronze_orders(spark, landing_dir):
     """Order headers copied to bronze, batch by batch, partitioned by ingestion month."""
-    return _stored_layer(spark, landing_dir, bronze_table("pizza_orders"))
+    return _stored_bronze(spark, landing_dir, "pizza_orders")
 
 
 def bronze_order_details(spark, landing_dir):
     """Order lines copied to bronze, batch by batch, partitioned by ingestion month."""
-    return _stored_layer(spark, landing_dir, bronze_table("order_details"))
+    return _stored_bronze(spark, landing_dir, "order_details")
 
 
 def bronze_pizzas(spark, landing_dir):
     """Products copied to bronze, batch by batch."""
-    return _stored_layer(spark, landing_dir, bronze_table("pizzas"))
+    return _stored_bronze(spark, landing_dir, "pizzas")
 
 
 def bronze_pizza_types(spark, landing_dir):
     """Recipes copied to bronze, batch by batch."""
-    return _stored_layer(spark, landing_dir, bronze_table("pizza_types"))
+    return _stored_bronze(spark, landing_dir, "pizza_types")
 
 
 def silver_orders(spark, landing_dir):
     """Order headers in silver with the fused UTC order timestamp."""
-    return _stored_layer(spark, landing_dir, silver_table("pizza_orders"))
+    return _stored_silver(spark, landing_dir, "pizza_orders")
 
 
 def silver_order_details(spark, landing_dir):
     """Order lines in silver with integer quantities (NULL when unparsable)."""
-    return _stored_layer(spark, landing_dir, silver_table("order_details"))
+    return _stored_silver(spark, landing_dir, "order_details")
 
 
 def silver_pizzas(spark, landing_dir):
     """Products in silver with normalized size and exact money price."""
-    return _stored_layer(spark, landing_dir, silver_table("pizzas"))
+    return _stored_silver(spark, landing_dir, "pizzas")
 
 
 def silver_pizza_types(spark, landing_dir):
     """Recipes in silver with normalized name, category and ingredient list."""
-    return _stored_layer(spark, landing_dir, silver_table("pizza_types"))
+    return _stored_silver(spark, landing_dir, "pizza_types")
 
 
 def raw_to_silver(spark, landing_dir):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +13,11 @@ from ovenhouse.operators.relational import changes_only, latest_per_key, with_ne
 from ovenhouse.schemas import LANDED, NATURAL_KEY
 
 
-def validate_raw_schema(spark: SparkSession, found: dict[str, T.StructType]) -> DataFrame:
-    """One row per expected and per unexpected column of each landed source, with both types."""
+def validate_raw_schema(spark: SparkSession, found: dict[str, T.StructType], sources: Iterable[str] = tuple(LANDED)) -> DataFrame:
+    """One row per expected and per unexpected column of each of ``sources``, with both types."""
     rows = []
-    for table, expected in LANDED.items():
+    for table in sources:
+        expected = LANDED[table]
         have = {f.name: f.dataType.simpleString() for f in found[table].fields}
         want = {f.name: f.dataType.simpleString() for f in expected.fields}
         for name in [*want, *[n for n in have if n not in want]]:

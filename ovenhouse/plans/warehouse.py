@@ -10,7 +10,7 @@ pending landing batch in one pass per table.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,9 +97,9 @@ class WarehouseLoader:
         return high_water_mark(self.read(table))
 
     # -- raw to silver ------------------------------------------------------------
-    def validate(self, raw: dict[str, DataFrame]) -> DataFrame:
-        """Check the landed schemas; raise before any write when a column drifted."""
-        report = audits.validate_raw_schema(self.spark, {t: df.schema for t, df in raw.items()})
+    def validate(self, raw: dict[str, DataFrame], sources: Iterable[str] = tuple(LANDED)) -> DataFrame:
+        """Check the landed schemas of ``sources``; raise before any write when a column drifted."""
+        report = audits.validate_raw_schema(self.spark, {t: df.schema for t, df in raw.items()}, sources)
         drift = audits.schema_drift(report)
         if drift:
             raise ValueError("landed schema drift: " + "; ".join(drift))
