@@ -1,11 +1,11 @@
 """Finding credentials in texts, under layers of encoding too.
 
-A worklist holds the layers of a text still to be searched, at first the text
-itself.  Each layer is searched for secrets; then its encoded parts (percent and
-Unicode escapes, character references, base64, and compressed data inside base64)
-are decoded and join the worklist.  A layer seen before is skipped, so cycles end.
-Every layer remembers which span of the original text each of its characters
-comes from.
+Each layer of a text, at first the text itself, is searched for secrets; then its
+encoded parts (percent and Unicode escapes, character references, base64, and
+compressed data inside base64) are decoded and searched as further layers, one
+chain of layers at a time.  Every layer remembers which span of the original text
+each of its characters comes from.  A layer seen before at the same place is
+skipped, so cycles end; equal layers from different places are all searched.
 """
 
 from __future__ import annotations
@@ -116,7 +116,7 @@ def _decoded(layer: Layer) -> Iterator[Layer]:
     for m in _BASE64.finditer(text):
         if plain := _unpack(m[0]):
             a, b = layer.origin(m.start(), m.end())
-            yield Layer(plain, np.full(len(plain), a), np.full(len(plain), b))
+            yield Layer(plain, np.broadcast_to(a, len(plain)), np.broadcast_to(b, len(plain)))
 
 
 def find_secrets(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
@@ -125,16 +125,19 @@ def find_secrets(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int,
     Both are sorted lists of start, kind and end in code points of the text.
     """
     plain = sorted(plain_secrets(text))
-    spans, seen, work = set(plain), {text}, [Layer(text)]
+    spans, work = set(plain), [_decoded(Layer(text))]
+    seen: dict[str, set[tuple[int, int]]] = {}
     while work:
-        for layer in _decoded(work.pop()):
-            if layer.text not in seen:
-                seen.add(layer.text)
-                work.append(layer)
-                for start, kind, end in plain_secrets(layer.text):
-                    a, b = layer.origin(start, end)
-                    if not any(k == kind and x <= a and b <= y for x, k, y in spans):
-                        spans.add((a, kind, b))
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+        elif layer.text and (place := layer.origin(0, len(layer.text))) not in seen.setdefault(layer.text, set()):
+            seen[layer.text].add(place)
+            work.append(_decoded(layer))
+            for start, kind, end in plain_secrets(layer.text):
+                a, b = layer.origin(start, end)
+                if not any(k == kind and x <= a and b <= y for x, k, y in spans):
+                    spans.add((a, kind, b))
     return plain, sorted(spans)
 
 

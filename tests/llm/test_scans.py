@@ -60,6 +60,13 @@ def test_secrets_under_layers_map_to_their_place():
     assert find_secrets("%2525252541 &amp;amp;amp; no secret") == ([], [])
 
 
+def test_equal_encoded_secrets_are_all_found():
+    code = base64.b64encode(SECRET.encode()).decode()
+    text = f"{code} and {quote(code[:-1])}%3D and {code}"
+    places = [(m.start(), 0, m.end()) for m in re.finditer(re.escape(code[:-1]) + "(?:=|%3D)", text)]
+    assert len(places) == 3 and find_secrets(text) == ([], places)
+
+
 def test_plain_secrets_follow_their_patterns(spark):
     texts = [f"x {SECRET} y", "token: abc secret = abcdef", "AKIA" + "B2" * 8, "AKIA12", "f" * 24 + "g", "f" * 23, None, ""]
     rows = {r.doc_id: [tuple(s) for s in r.plain] for r in scan_secrets(documents(spark, texts)).collect()}
