@@ -82,15 +82,19 @@ def _inflate(data: bytes) -> bytes:
 
 
 def _unpack(code: str) -> str | None:
-    """The text inside base64 (also the URL-safe alphabet), unpacked if compressed, or None if there is none."""
+    """The text inside base64 (also the URL-safe alphabet), unpacked if compressed, or None if there is none.
+
+    Secrets are ASCII, so bytes of any other encoding may stand around them.  Zero
+    bytes are left out, which turns UTF-16 into plain text.
+    """
     if "=" not in code and (code.isalpha() and (code.islower() or code[1:].islower())):
         return None  # a long word
     body = code.rstrip("=").translate({45: 43, 95: 47})
     try:
-        text = _inflate(base64.b64decode(body[: len(body) - (len(body) % 4 == 1)] + "=" * (-len(body) % 4 % 3))).decode()
-    except (binascii.Error, UnicodeDecodeError):
+        data = _inflate(base64.b64decode(body[: len(body) - (len(body) % 4 == 1)] + "=" * (-len(body) % 4 % 3)))
+    except binascii.Error:
         return None
-    return text if all(c.isprintable() or c in "\t\r\n" for c in text) else None
+    return data.replace(b"\0", b"").decode(errors="replace")
 
 
 def _decoded(layer: Layer) -> Iterator[Layer]:

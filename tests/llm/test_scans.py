@@ -67,6 +67,15 @@ def test_equal_encoded_secrets_are_all_found():
     assert len(places) == 3 and find_secrets(text) == ([], places)
 
 
+def test_encoded_secrets_beside_unusual_characters(spark):
+    texts = [f"clé\u00a0: x {SECRET}", f"\u200b{SECRET}", f"\x01\x1b[0m {SECRET}"]
+    layers = [*(t.encode() for t in texts), texts[0].encode("latin-1"), SECRET.encode("utf-16"), zlib.compress(texts[0].encode())]
+    codes = [base64.b64encode(layer).decode() for layer in layers]
+    assert [find_secrets(f"see {c} end")[1] for c in codes] == [[(4, 0, 4 + len(c))] for c in codes]
+    clean = redact_secrets(documents(spark, [f"see {c} end" for c in codes]))
+    assert {r.text for r in clean.collect()} == {"see [assign] end"}
+
+
 def test_plain_secrets_follow_their_patterns(spark):
     texts = [f"x {SECRET} y", "token: abc secret = abcdef", "AKIA" + "B2" * 8, "AKIA12", "f" * 24 + "g", "f" * 23, None, ""]
     rows = {r.doc_id: [tuple(s) for s in r.plain] for r in scan_secrets(documents(spark, texts)).collect()}
