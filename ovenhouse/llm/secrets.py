@@ -11,7 +11,6 @@ skipped, so cycles end; equal layers from different places are all searched.
 from __future__ import annotations
 
 import base64
-import binascii
 import html
 import re
 import zlib
@@ -31,7 +30,11 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
 _ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+|&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|amp|lt|gt|quot|apos);")
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+_CODE = "[A-Za-z0-9+/_-]"
+#: A line break inside base64.  A plain word with more text behind it begins a line of prose instead.
+_BREAK = r"[ \t]*+(?:\r\n?|\n)[ \t]*+(?![A-Z]?[a-z]*+(?:[,.;:!?]|[ \t]++\S))"
+_BASE64 = re.compile(f"(?<!{_CODE})(?:{_CODE}{{16,}}+|{_CODE}++{_BREAK}{_CODE}++)(?:{_BREAK}{_CODE}++)*+={{0,2}}")
+_LINE = re.compile(r"\S+")
 #: Decoded sizes stop here: a small text can hold compressed data of any size.
 MOST_INFLATED = 64 << 20
 
@@ -71,30 +74,44 @@ def _escape(code: str) -> str | None:
         return None
 
 
-def _inflate(data: bytes) -> bytes:
-    """Unpacked zlib or gzip data, or the data as they are."""
+def _inflate(data: memoryview) -> tuple[bytes, int] | None:
+    """What zlib or gzip data unpack to and how many bytes they take, or None for other data."""
     if data[:2] != b"\x1f\x8b" and not (len(data) > 2 and data[0] & 15 == 8 and (data[0] << 8 | data[1]) % 31 == 0):
-        return data
+        return None
+    unpacker = zlib.decompressobj(wbits=47)
     try:
-        return zlib.decompressobj(wbits=47).decompress(data, MOST_INFLATED)
+        return unpacker.decompress(data, MOST_INFLATED), len(data) - len(unpacker.unused_data)
     except zlib.error:
-        return data
+        return None
 
 
-def _unpack(code: str) -> str | None:
-    """The text inside base64 (also the URL-safe alphabet), unpacked if compressed, or None if there is none.
+def _unpack(layer: Layer, start: int, code: str) -> Iterator[Layer]:
+    """The layers inside base64 (also the URL-safe alphabet) that begins at ``start``: unpacked data, then the data as they are.
 
-    Secrets are ASCII, so bytes of any other encoding may stand around them.  Zero
-    bytes are left out, which turns UTF-16 into plain text.
+    The lines around base64 can hold words of the same letters, so it is decoded from
+    every line on; lines that begin at the same place in a group of four letters share
+    one decoding.  A character comes from the whole lines that hold it.  Secrets are
+    ASCII, so each byte becomes one character, whatever the encoding; zero bytes are
+    left out, which turns UTF-16 into plain text.
     """
-    if "=" not in code and (code.isalpha() and (code.islower() or code[1:].islower())):
-        return None  # a long word
-    body = code.rstrip("=").translate({45: 43, 95: 47})
-    try:
-        data = _inflate(base64.b64decode(body[: len(body) - (len(body) % 4 == 1)] + "=" * (-len(body) % 4 % 3)))
-    except binascii.Error:
-        return None
-    return data.replace(b"\0", b"").decode(errors="replace")
+    lines = list(_LINE.finditer(code))
+    chars = "".join(m[0] for m in lines).rstrip("=").translate({45: 43, 95: 47})
+    if len(chars) < 16 or "=" not in code and chars.isalpha() and chars[1:].islower():
+        return  # short, or a long word
+    first = np.cumsum([0, *(len(m[0]) for m in lines[:-1])])
+    starts, ends = np.array([layer.origin(start + m.start(), start + m.end()) for m in lines]).T
+    for shift in dict.fromkeys((first % 4).tolist()):
+        begins = first[first % 4 == shift]
+        body = chars[begins[0] :]
+        data = base64.b64decode(body[: len(body) - (len(body) % 4 == 1)] + "=" * (-len(body) % 4 % 3))
+        letter = begins[0] + np.arange(len(data)) * 4 // 3
+        a, b = (places[np.searchsorted(first, at, "right") - 1] for places, at in ((starts, letter), (ends, letter + 1)))
+        for at in ((begins - begins[0]) // 4 * 3).tolist():
+            if at < len(data) and (found := _inflate(memoryview(data)[at:])):
+                plain = found[0].replace(b"\0", b"").decode("latin-1")
+                yield Layer(plain, np.broadcast_to(a[at], len(plain)), np.broadcast_to(b[at + found[1] - 1], len(plain)))
+        filled = np.frombuffer(data, dtype=np.uint8) != 0
+        yield Layer(data.replace(b"\0", b"").decode("latin-1"), a[filled], b[filled])
 
 
 def _decoded(layer: Layer) -> Iterator[Layer]:
@@ -118,9 +135,7 @@ def _decoded(layer: Layer) -> Iterator[Layer]:
             ends.append(same + 1 if layer.ends is None else layer.ends[same])
             yield Layer("".join(parts) + text[at:], np.concatenate(starts), np.concatenate(ends))
     for m in _BASE64.finditer(text):
-        if plain := _unpack(m[0]):
-            a, b = layer.origin(m.start(), m.end())
-            yield Layer(plain, np.broadcast_to(a, len(plain)), np.broadcast_to(b, len(plain)))
+        yield from _unpack(layer, m.start(), m[0])
 
 
 def find_secrets(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:

@@ -76,6 +76,23 @@ def test_encoded_secrets_beside_unusual_characters(spark):
     assert {r.text for r in clean.collect()} == {"see [assign] end"}
 
 
+def test_secrets_in_line_wrapped_base64():
+    words = " ".join(f"w{i * i}" for i in range(60))
+    text = f"{words} {SECRET} {words}"
+    packed = base64.encodebytes(zlib.compress(text.encode())).decode()
+    for before, code, after in [("Dear all\n", packed, "Regards\nme"), ("-----BEGIN DATA-----\n", packed.replace("\n", "\r\n"), "-----END DATA-----")]:
+        assert find_secrets(before + code + after)[1] == [(len(before), 0, len(before + code.rstrip()))]
+    for width in (10, 23, 64, 76):
+        for shift in range(60):
+            code = base64.b64encode((words[:shift] + f" {SECRET} " + words).encode()).decode()
+            lines = [code[i : i + width] for i in range(0, len(code), width)]
+            first, last = (shift + 1) * 4 // 3 // width, ((shift + len(SECRET)) * 4 // 3 + 1) // width
+            start = len("see\n") + first * (width + 3)
+            assert find_secrets("see\n" + "\n  ".join(lines))[1] == [(start, 0, start + (last - first) * (width + 3) + len(lines[last]))]
+    code = base64.b64encode(f"{SECRET}!?"[:24].encode()).decode()
+    assert find_secrets(f"{code}\nNext line.")[1] == [(0, 0, len(code))]
+
+
 def test_plain_secrets_follow_their_patterns(spark):
     texts = [f"x {SECRET} y", "token: abc secret = abcdef", "AKIA" + "B2" * 8, "AKIA12", "f" * 24 + "g", "f" * 23, None, ""]
     rows = {r.doc_id: [tuple(s) for s in r.plain] for r in scan_secrets(documents(spark, texts)).collect()}
