@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +21,8 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 _WORD = re.compile(r"[A-Za-z][a-z]*")
 #: Elements whose content is never shown as text of the page.
 _HIDDEN = {"script", "style", "noscript", "template", "title", "textarea", "select", "option", "iframe", "object", "svg", "canvas", "button"}
+#: Hidden elements in which tags are text, so that only their own closing tag ends them.
+_VERBATIM = {"script", "style", "noscript", "title", "textarea", "iframe"}
 #: Elements inside a line of text; all others begin and end a block.
 _INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "input", "ins", "kbd", "label",
@@ -42,14 +45,15 @@ class PageBlock:
 def page_blocks(page: str) -> list[PageBlock]:
     """The text blocks of a page in order, character references decoded and white space joined.
 
-    Markup may be broken: tags left open end with their parents, and a page that
-    stops early ends its last block.
+    Markup may be broken: tags left open end with their parents, hidden elements
+    too, and a page that stops early ends its last block.
     """
     found: list[PageBlock] = []
     stack: list[tuple[str, str]] = []
     parts: list[str] = []
     linked = links = at = 0
     skip_to = ""
+    inside: Counter[str] = Counter()
 
     def close() -> None:
         nonlocal parts, linked
@@ -58,21 +62,33 @@ def page_blocks(page: str) -> list[PageBlock]:
                 found.append(PageBlock(text, tuple(name for _, name in stack), linked))
             parts, linked = [], 0
 
+    def ends_hidden(tag: str, closing: bool) -> bool:
+        """Whether a tag ends the hidden element it stands in, other than by closing it."""
+        if not tag or skip_to in _VERBATIM:
+            return False
+        if not closing:
+            inside[tag] += 1
+            return skip_to == "option" and tag in ("option", "optgroup")
+        inside[tag] -= 1
+        return inside[tag] < 0 and any(name == tag for name, _ in stack)
+
     for m in _TAG.finditer(page):
-        if skip_to and not (m[1] and m[2].lower() == skip_to):
-            continue
-        if not skip_to and m.start() > at:
+        tag = (m[2] or "").lower()
+        closed = bool(skip_to and m[1] and tag == skip_to)
+        if skip_to:
+            if not closed and not ends_hidden(tag, bool(m[1])):
+                continue
+            skip_to = ""
+        elif m.start() > at:
             parts.append(page[at : m.start()])
             linked += (m.start() - at) * (links > 0)
         at = m.end()
-        if m[2] is None:
+        if closed or not tag:
             continue
-        tag = m[2].lower()
-        if skip_to:
-            skip_to = ""
-        elif tag in _HIDDEN:
-            if not m[1]:
+        if tag in _HIDDEN:
+            if not m[1] and not (tag == "svg" and m[3].endswith("/")):
                 skip_to = tag
+                inside.clear()
         elif tag == "br":
             parts.append(" ")
         elif tag in _INLINE:

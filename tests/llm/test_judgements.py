@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from ovenhouse.llm.fingerprints import containment, distinct_shingles, merge_sketches, resemblance, shingle_sketch, with_next_text
 from ovenhouse.llm.languages import letter_models, page_languages
 from ovenhouse.llm.main_text import load_weights, main_texts
+from ovenhouse.llm.page_blocks import page_blocks
 from ovenhouse.llm.toxicity import fit_toxicity, score_toxicity
 from ovenhouse.llm.url_reputation import judge_urls
 from tests.llm.texts import documents, odd_texts, sentence
@@ -81,3 +82,16 @@ def test_main_text_without_surroundings():
         "<footer>&copy; 2020</footer>"
     )
     assert main_texts([page, "", "<p>"], load_weights()) == ["A title\nFirst & bold text.\nSecond one.\nThird one, which is longer.", "", ""]
+
+
+def test_hidden_elements_left_open_end_with_their_parents():
+    article = "<article><h1>A title</h1><p>The first paragraph of the article.</p></article>"
+    hidden = [
+        "<svg class='icon' />", "<datalist id=x><option value=a>One<option value=b>Two</datalist>", "<div><button>Menu</div>",
+        "<div><select><option>One<optgroup><option>Two</div>", "<div><template><div>No</div>No</template></div>", "<div><canvas><p>No</p>No</div>",
+        "<script>x = '</div>'</script>",
+    ]
+    for code in hidden:
+        found = page_blocks(f"<body><div>{code}{article}</div></body>")
+        assert [b.text for b in found] == ["A title", "The first paragraph of the article."], code
+        assert found[0].path == ("body", "div", "article", "h1"), code
