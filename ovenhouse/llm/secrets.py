@@ -35,8 +35,12 @@ _CODE = "[A-Za-z0-9+/_-]"
 _BREAK = r"[ \t]*+(?:\r\n?|\n)[ \t]*+(?![A-Z]?[a-z]*+(?:[,.;:!?]|[ \t]++\S))"
 _BASE64 = re.compile(f"(?<!{_CODE})(?:{_CODE}{{16,}}+|{_CODE}++{_BREAK}{_CODE}++)(?:{_BREAK}{_CODE}++)*+={{0,2}}")
 _LINE = re.compile(r"\S+")
-#: Decoded sizes stop here: a small text can hold compressed data of any size.
-MOST_INFLATED = 64 << 20
+_LETTERS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
+#: Unpacked data are searched in parts, as a small text can hold compressed data of any
+#: size: parts usually have PART bytes, and up to LARGEST_PART if base64 fills them.
+PART, LARGEST_PART = 8 << 20, 64 << 20
+#: Bytes at the end of a part that the next one repeats, at least.
+OVERLAP = 1 << 16
 
 
 @dataclass
@@ -74,15 +78,41 @@ def _escape(code: str) -> str | None:
         return None
 
 
-def _inflate(data: memoryview) -> tuple[bytes, int] | None:
-    """What zlib or gzip data unpack to and how many bytes they take, or None for other data."""
-    if data[:2] != b"\x1f\x8b" and not (len(data) > 2 and data[0] & 15 == 8 and (data[0] << 8 | data[1]) % 31 == 0):
-        return None
-    unpacker = zlib.decompressobj(wbits=47)
-    try:
-        return unpacker.decompress(data, MOST_INFLATED), len(data) - len(unpacker.unused_data)
-    except zlib.error:
-        return None
+def _inflate(data: memoryview) -> Iterator[tuple[bytes, int]]:
+    """Pieces of what zlib data or all members of gzip data unpack to, each with the number of bytes read so far."""
+    at = 0
+    while data[at : at + 2] == b"\x1f\x8b" or at == 0 and len(data) > 2 and data[0] & 15 == 8 and (data[0] << 8 | data[1]) % 31 == 0:
+        unpacker = zlib.decompressobj(wbits=47)
+        while at < len(data) and not unpacker.eof:
+            given = data[at : at + (1 << 16)]
+            try:
+                plain = unpacker.decompress(given, 1 << 20)
+            except zlib.error:
+                return
+            at += len(given) - len(unpacker.unconsumed_tail) - len(unpacker.unused_data)
+            yield plain, at
+        if not unpacker.eof:
+            yield unpacker.flush(), at
+
+
+def _parts(pieces: Iterator[bytes]) -> Iterator[str]:
+    """The joined pieces in overlapping parts; base64 at the end of a part is repeated from its beginning in the next."""
+    part, enough = bytearray(), PART
+    for piece in pieces:
+        part += piece.replace(b"\0", b"")
+        if len(part) < enough:
+            continue
+        start = len(part.rstrip(_LETTERS + b" \t\r\n"))
+        if start < len(part) // 2:
+            if enough < LARGEST_PART:
+                enough *= 2
+                continue
+            start = len(part.rstrip(_LETTERS))
+            start += max(len(part) - OVERLAP - start, 0) // 4 * 4
+        yield part.decode("latin-1")
+        del part[: min(start, len(part) - OVERLAP)]
+        enough = PART
+    yield part.decode("latin-1")
 
 
 def _unpack(layer: Layer, start: int, code: str) -> Iterator[Layer]:
@@ -107,9 +137,10 @@ def _unpack(layer: Layer, start: int, code: str) -> Iterator[Layer]:
         letter = begins[0] + np.arange(len(data)) * 4 // 3
         a, b = (places[np.searchsorted(first, at, "right") - 1] for places, at in ((starts, letter), (ends, letter + 1)))
         for at in ((begins - begins[0]) // 4 * 3).tolist():
-            if at < len(data) and (found := _inflate(memoryview(data)[at:])):
-                plain = found[0].replace(b"\0", b"").decode("latin-1")
-                yield Layer(plain, np.broadcast_to(a[at], len(plain)), np.broadcast_to(b[at + found[1] - 1], len(plain)))
+            packed = memoryview(data)[at:]
+            if size := max((read for _, read in _inflate(packed)), default=0):
+                for plain in _parts(piece for piece, _ in _inflate(packed)):
+                    yield Layer(plain, np.broadcast_to(a[at], len(plain)), np.broadcast_to(b[at + size - 1], len(plain)))
         filled = np.frombuffer(data, dtype=np.uint8) != 0
         yield Layer(data.replace(b"\0", b"").decode("latin-1"), a[filled], b[filled])
 

@@ -1,8 +1,10 @@
 import base64
+import gzip
 import re
 import zlib
 from urllib.parse import quote
 
+from ovenhouse.llm import secrets
 from ovenhouse.llm.decontamination import benchmark_overlap, remove_benchmark_passages
 from ovenhouse.llm.secrets import find_secrets, redact_secrets, scan_secrets
 from tests.llm.texts import SCHEMA, documents, odd_texts
@@ -93,6 +95,23 @@ def test_secrets_in_line_wrapped_base64():
     assert find_secrets(f"{code}\nNext line.")[1] == [(0, 0, len(code))]
 
 
+def test_unpacked_data_are_searched_to_their_end(monkeypatch):
+    def places(data):
+        code = base64.b64encode(data).decode()
+        return find_secrets(code)[1] == [(0, 0, len(code))]
+
+    assert places(gzip.compress(b"first ") + gzip.compress(b"second pass") + gzip.compress(SECRET[4:].encode()))
+    assert places(zlib.compress(b"a, " * (23 << 20) + SECRET.encode()))
+    assert places(zlib.compress("é".encode() * (33 << 20) + SECRET.encode()))
+    monkeypatch.setattr(secrets, "PART", 1000)
+    monkeypatch.setattr(secrets, "LARGEST_PART", 4000)
+    monkeypatch.setattr(secrets, "OVERLAP", 200)
+    for before in range(0, 9000, 97):
+        assert places(zlib.compress(b"a, " * before + SECRET.encode() + b" b." * 3000))
+        inner = base64.b64encode(b"x, " * before + SECRET.encode() + b" b." * 3000)
+        assert places(zlib.compress(b"a, " * 300 + inner))
+
+
 def test_plain_secrets_follow_their_patterns(spark):
     texts = [f"x {SECRET} y", "token: abc secret = abcdef", "AKIA" + "B2" * 8, "AKIA12", "f" * 24 + "g", "f" * 23, None, ""]
     rows = {r.doc_id: [tuple(s) for s in r.plain] for r in scan_secrets(documents(spark, texts)).collect()}
