@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenhouse.llm.decontamination import remove_benchmark_passages
+from ovenhouse.llm.decontamination import WINDOW_WORDS, remove_benchmark_passages
 from ovenhouse.llm.near_duplicates import drop_near_duplicates
 from ovenhouse.llm.packing import pack_documents
 from ovenhouse.llm.queries import table
@@ -31,8 +31,12 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that share no passage with the benchmark."""
-    return remove_benchmark_passages(docs, table(spark, sf_dir, "benchmark"))
+    """Documents that share no passage of ten words with the benchmark.
+
+    A shorter item, such as an answer of one word, also stands in texts that have
+    nothing to do with the benchmark, so it does not remove a document.
+    """
+    return remove_benchmark_passages(docs, table(spark, sf_dir, "benchmark"), least_words=WINDOW_WORDS)
 
 
 def with_secrets_masked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

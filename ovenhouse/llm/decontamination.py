@@ -83,10 +83,11 @@ class _Windows:
                     inside[a : a + length] = True
 
 
-def _passes(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[_Windows]:
-    """The benchmark's windows in parts of bounded size."""
+def _passes(benchmark: DataFrame, item_col: str, text_col: str, least_words: int = 1) -> Iterator[_Windows]:
+    """The benchmark's windows of at least so many words, in parts of bounded size."""
     items = benchmark.select(F.col(item_col).cast("string"), text_col).where(F.col(item_col).isNotNull())
-    windows = reliable_checkpoint(items.mapInArrow(_item_windows, "length long, hash long, item string, wording binary").distinct())
+    windows = items.mapInArrow(_item_windows, "length long, hash long, item string, wording binary")
+    windows = reliable_checkpoint(windows.where(F.col("length") >= least_words).distinct())
     parts = -(-windows.count() // BROADCAST_WINDOWS)
     for part in range(parts):
         yield _Windows(windows.where(F.pmod("hash", F.lit(parts)) == part).collect())
@@ -142,10 +143,12 @@ def benchmark_overlap(
 
 
 def remove_benchmark_passages(
-    docs: DataFrame, benchmark: DataFrame, whole_documents: bool = True, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text"
+    docs: DataFrame, benchmark: DataFrame, whole_documents: bool = True, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
+    least_words: int = 1,
 ) -> DataFrame:
     """``docs`` without the documents that hold a benchmark window, or without the shared passages alone.
 
+    Windows of fewer than ``least_words`` words, which are whole short items, do not count.
     Cutting is repeated until no window is left, as a cut joins the words around it.
     All columns and all other rows stay as they are.
     """
@@ -180,6 +183,6 @@ def remove_benchmark_passages(
 
         return task
 
-    for windows in _passes(benchmark, item_col, item_text_col):
+    for windows in _passes(benchmark, item_col, item_text_col, least_words):
         docs = docs.mapInArrow(scan(windows), schema)
     return docs

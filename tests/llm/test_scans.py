@@ -4,6 +4,7 @@ import re
 import zlib
 from urllib.parse import quote
 
+from corpus_pipeline import without_benchmark_passages
 from ovenhouse.llm import secrets
 from ovenhouse.llm.decontamination import benchmark_overlap, remove_benchmark_passages
 from ovenhouse.llm.secrets import find_secrets, redact_secrets, scan_secrets
@@ -49,6 +50,13 @@ def test_contaminated_documents_or_passages_go(spark):
     assert benchmark_overlap(docs, none).where("n_hit > 0").count() == 0
 
 
+def test_short_benchmark_items_remove_no_documents(spark, scratch):
+    passage = " ".join(f"q{i}" for i in range(10))
+    spark.createDataFrame([(1, "Paris"), (2, passage)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = documents(spark, ["a walk through Paris", f"before {passage} after", None])
+    assert sorted(r.doc_id for r in without_benchmark_passages(spark, docs, scratch).collect()) == [0, 2]
+
+
 def test_secrets_under_layers_map_to_their_place():
     packed = base64.b64encode(zlib.compress(SECRET.encode())).decode()
     layers = [
