@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,14 +85,28 @@ class _Windows:
                     inside[a : a + length] = True
 
 
-def _passes(benchmark: DataFrame, item_col: str, text_col: str, least_words: int = 1) -> Iterator[_Windows]:
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def _parts(benchmark: DataFrame, item_col: str, text_col: str, least_words: int = 1) -> list[DataFrame]:
     """The benchmark's windows of at least so many words, in parts of bounded size."""
     items = benchmark.select(F.col(item_col).cast("string"), text_col).where(F.col(item_col).isNotNull())
     windows = items.mapInArrow(_item_windows, "length long, hash long, item string, wording binary")
     windows = reliable_checkpoint(windows.where(F.col("length") >= least_words).distinct())
     parts = -(-windows.count() // BROADCAST_WINDOWS)
-    for part in range(parts):
-        yield _Windows(windows.where(F.pmod("hash", F.lit(parts)) == part).collect())
+    return [windows.where(F.pmod("hash", F.lit(parts)) == part) for part in range(parts)]
+
+
+def _scan_parts(docs: DataFrame, parts: list[DataFrame], scan: Callable[[Broadcast[_Windows]], Task], write_last: bool = False) -> DataFrame:
+    """``docs`` after a scan for each part; each result is written before the next part is loaded, so memory holds one part."""
+    schema = docs.schema
+    for i, part in enumerate(parts):
+        shared = docs.sparkSession.sparkContext.broadcast(_Windows(part.collect()))
+        docs = docs.mapInArrow(scan(shared), schema)
+        if write_last or i < len(parts) - 1:
+            docs = reliable_checkpoint(docs)
+            shared.destroy()
+    return docs
 
 
 def _runs(inside: np.ndarray) -> list[tuple[int, int]]:
@@ -115,9 +131,7 @@ def benchmark_overlap(
     })
     schema = result.schema
 
-    def scan(windows: _Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-        shared = docs.sparkSession.sparkContext.broadcast(windows)
-
+    def scan(shared: Broadcast[_Windows]) -> Task:
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for block in blocks(batch.column(1)):
@@ -136,8 +150,8 @@ def benchmark_overlap(
 
         return task
 
-    for windows in [*_passes(benchmark, item_col, item_text_col)] or [_Windows([])]:
-        result = result.mapInArrow(scan(windows), schema)
+    parts = _parts(benchmark, item_col, item_text_col)
+    result = _scan_parts(result, parts or [benchmark.limit(0)], scan)
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s[1] - s[0])
     return result.select(F.col("id").alias(id_col), "n_words", n_hit.alias("n_hit"), "items", "spans")
 
@@ -152,11 +166,9 @@ def remove_benchmark_passages(
     Cutting is repeated until no window is left, as a cut joins the words around it.
     All columns and all other rows stay as they are.
     """
-    schema, at = docs.schema, docs.columns.index(text_col)
-
-    def scan(windows: _Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-        shared = docs.sparkSession.sparkContext.broadcast(windows)
+    at, mark = docs.columns.index(text_col), f"cut_{uuid.uuid4().hex}"
 
+    def scan(shared: Broadcast[_Windows]) -> Task:
         def cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
             kept: list[str | None] = texts.to_pylist()
             hit = np.zeros(len(texts), dtype=bool)
@@ -177,12 +189,21 @@ def remove_benchmark_passages(
                 if whole_documents:
                     yield batch.filter(pa.array(~hit))
                     continue
+                changed = hit
                 while hit.any():
                     texts, hit = cut(texts)
-                yield batch.set_column(at, batch.schema.field(at), texts)
+                batch = batch.set_column(at, batch.schema.field(at), texts)
+                if batch.schema.names[-1] == mark:
+                    flags = pa.array(changed | batch.column(mark).to_numpy(zero_copy_only=False))
+                    batch = batch.set_column(batch.num_columns - 1, batch.schema.field(mark), flags)
+                yield batch
 
         return task
 
-    for windows in _passes(benchmark, item_col, item_text_col, least_words):
-        docs = docs.mapInArrow(scan(windows), schema)
-    return docs
+    parts = _parts(benchmark, item_col, item_text_col, least_words)
+    if whole_documents or len(parts) < 2:
+        return _scan_parts(docs, parts, scan)
+    while True:
+        docs = _scan_parts(docs.withColumn(mark, F.lit(False)), parts, scan, write_last=True)
+        if docs.where(mark).isEmpty():
+            return docs.drop(mark)

@@ -5,9 +5,10 @@ import zlib
 from urllib.parse import quote
 
 from corpus_pipeline import without_benchmark_passages
-from ovenhouse.llm import secrets
+from ovenhouse.llm import decontamination, secrets
 from ovenhouse.llm.decontamination import benchmark_overlap, remove_benchmark_passages
 from ovenhouse.llm.secrets import find_secrets, redact_secrets, scan_secrets
+from ovenhouse.operators.checkpoints import reliable_checkpoint
 from tests.llm.texts import SCHEMA, documents, odd_texts
 
 # Invented for these tests; it opens nothing.
@@ -50,6 +51,25 @@ def test_contaminated_documents_or_passages_go(spark):
     assert benchmark_overlap(docs, none).where("n_hit > 0").count() == 0
 
 
+def test_large_benchmarks_go_part_by_part(spark, monkeypatch):
+    passages = [" ".join(f"{c}{i}" for i in range(10)) for c in "abcdefgh"]
+    nested = "start end"
+    for passage in passages + passages[::-1]:
+        words = passage.split()
+        nested = f"{' '.join(words[:5])} {nested.removeprefix('start ').removesuffix(' end')} {' '.join(words[5:])}"
+    docs = documents(spark, ["clean text stays", f"start {' '.join(passages)} end", nested, None])
+    benchmark = spark.createDataFrame([*enumerate(passages), (8, "start end")], "item_id long, text string")
+    whole = [sorted(benchmark_overlap(docs, benchmark).collect()), sorted(remove_benchmark_passages(docs, benchmark, False).collect())]
+    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", 3)
+    loaded = []
+    monkeypatch.setattr(decontamination, "reliable_checkpoint", lambda df: loaded.append(df) or reliable_checkpoint(df))
+    assert sorted(benchmark_overlap(docs, benchmark).collect()) == whole[0] and len(loaded) == 3
+    cut = remove_benchmark_passages(docs, benchmark, whole_documents=False)
+    assert cut.columns == docs.columns and cut.count() == 4
+    assert {r.doc_id: (r.text or "").split() for r in cut.collect()} == {r.doc_id: (r.text or "").split() for r in whole[1]}
+    assert benchmark_overlap(cut, benchmark).where("n_hit > 0").isEmpty()
+
+
 def test_short_benchmark_items_remove_no_documents(spark, scratch):
     passage = " ".join(f"q{i}" for i in range(10))
     spark.createDataFrame([(1, "Paris"), (2, passage)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
