@@ -29,8 +29,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("e")
         )
         ends = reliable_checkpoint(small.select("e.*").where("a != b").distinct())
-        after = ends.agg(F.count("*"), F.sum("b"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
+        after = ends.agg(F.count("*"), F.sum(F.col("b").cast("decimal(20,0)")), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
         if after == before:
             break
         before = after
     return ends.select(F.col("a").alias("node"), F.col("b").alias("component")).union(ends.select("b", "b").distinct())
+
+
+def component_of(rows: DataFrame, found: DataFrame, node_col: str) -> DataFrame:
+    """``rows`` with the ``component`` of the node in ``node_col``; a node without edges is its own."""
+    components = found.select(F.col("node").alias(node_col), "component")
+    return rows.join(components, node_col, "left").withColumn("component", F.coalesce("component", node_col))

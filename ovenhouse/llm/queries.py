@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ovenhouse.llm.centroids import cluster_vectors
 from ovenhouse.llm.decontamination import benchmark_overlap
 from ovenhouse.llm.fingerprints import fingerprint_text, resemblance, shingle_sketch, with_next_text
 from ovenhouse.llm.languages import letter_models, page_languages
@@ -14,6 +15,7 @@ from ovenhouse.llm.main_text import extract_main_text
 from ovenhouse.llm.near_duplicates import near_duplicates
 from ovenhouse.llm.packing import pack_documents
 from ovenhouse.llm.secrets import KINDS, scan_secrets
+from ovenhouse.llm.simhash import simhash_classes
 from ovenhouse.llm.token_files import read_token_files, write_token_files
 from ovenhouse.llm.token_ids import tokenizer_file
 from ovenhouse.llm.toxicity import fit_toxicity, score_toxicity
@@ -114,3 +116,17 @@ def main_page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def page_language_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every page, with letter models counted over all documents."""
     return page_languages(table(spark, folder, "pages"), letter_models(table(spark, folder, "documents")))
+
+
+def simhash_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint, with the smallest document id among its near copies."""
+    found = simhash_classes(table(spark, folder, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster and distance, with its centroid's checksum."""
+    found = cluster_vectors(table(spark, folder, "embeddings"))
+    return found.select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
+    )

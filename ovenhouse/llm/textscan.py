@@ -48,6 +48,11 @@ SPACED_WORD = ~byte_class((0x20, 0x20), (0x09, 0x0D))
 #: Runs of ASCII letters and digits and of all non-ASCII characters.
 PLAIN_WORD = byte_class((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 
+#: Each byte as itself, or with A-Z lower-cased.
+AS_IS = np.arange(256, dtype=np.uint8)
+LOWER = AS_IS.copy()
+LOWER[0x41:0x5B] = AS_IS[0x61:0x7B]
+
 #: A random number for each byte; in the folded table A-Z share those of a-z.
 EXACT = seeds(256, salt=1)
 FOLDED = EXACT.copy()
@@ -94,6 +99,16 @@ class Block:
         starts, ends = edges[0::2], edges[1::2]
         return starts, ends, np.append(np.searchsorted(starts, self.starts), len(starts))
 
+    def single_spaced(self, letters: np.ndarray = AS_IS) -> Block:
+        """The same texts with one space after each word, no other white space, and bytes replaced by ``letters``."""
+        word = SPACED_WORD[self.data]
+        keep = word.copy()
+        keep[1:] |= word[:-1]
+        data = np.where(word[keep], letters[self.data[keep]], np.uint8(0x20))
+        before = np.append(0, np.cumsum(keep))
+        starts = before[self.starts]
+        return Block(self.first, data, starts, np.maximum(before[self.ends + 1] - 1, starts))
+
     def prefix_hash(self, table: np.ndarray = FOLDED) -> np.ndarray:
         up, _ = _POWERS.upto(len(self.data) + 1)
         sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
