@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ovenhouse.llm.textscan import PLAIN_WORD, Block, blocks, sequence_hash, window_starts
+from ovenhouse.llm.worker_memory import Task, lean
 from ovenhouse.operators.checkpoints import reliable_checkpoint
 
 WINDOW_WORDS = 10
@@ -84,10 +85,6 @@ class _Windows:
                     items[t] |= found
                     inside[a : a + length] = True
 
-
-Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
-
-
 def _parts(benchmark: DataFrame, item_col: str, text_col: str, least_words: int = 1) -> list[DataFrame]:
     """The benchmark's windows of at least so many words, in parts of bounded size."""
     items = benchmark.select(F.col(item_col).cast("string"), text_col).where(F.col(item_col).isNotNull())
@@ -102,7 +99,7 @@ def _scan_parts(docs: DataFrame, parts: list[DataFrame], scan: Callable[[Broadca
     schema = docs.schema
     for i, part in enumerate(parts):
         shared = docs.sparkSession.sparkContext.broadcast(_Windows(part.collect()))
-        docs = docs.mapInArrow(scan(shared), schema)
+        docs = docs.mapInArrow(lean(scan(shared)), schema)
         if write_last or i < len(parts) - 1:
             docs = reliable_checkpoint(docs)
             shared.destroy()

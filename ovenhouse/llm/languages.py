@@ -78,9 +78,13 @@ def page_languages(pages: DataFrame, models: dict[str, np.ndarray], id_col: str
     Returns one row per row of ``pages``: its id, ``language``, ``probability``,
     ``text_language`` (by the text alone) and ``declared``.  A page without text is
     judged by its declaration and host; one without any evidence gets the most
-    common language.  Repeated rows count each; other columns are not read.
+    common language.  Repeated rows count each; other columns are not read.  Without
+    models (no document has a language) all four are null; an empty table gives no rows.
     """
     names = list(models)
+    if not names:
+        unknown = (F.lit(None).cast(kind).alias(name) for name, kind in (("language", "string"), ("probability", "double"), ("text_language", "string"), ("declared", "string")))
+        return pages.select(id_col, *unknown)
     table = np.array([models[n] for n in names]).T.copy()
     shared = pages.sparkSession.sparkContext.broadcast(table)
     source = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))

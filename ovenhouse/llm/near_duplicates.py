@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ovenhouse.llm.components import connected_components
 from ovenhouse.llm.textscan import blocks, mix, seeds, shingle_sets
+from ovenhouse.llm.worker_memory import lean
 from ovenhouse.operators.checkpoints import reliable_checkpoint
 
 SHINGLE_WORDS = 5
@@ -104,7 +105,7 @@ def compare_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     members = dealt.select(F.col("b").alias("id"), "a", "salt", "b")
     leaders = dealt.select(F.col("a").alias("id"), "a", "salt", F.lit(None).cast("long").alias("b")).distinct()
     sent = members.union(leaders).join(texts, "id").select("a", "salt", "b", "text")
-    return sent.repartition("a", "salt").sortWithinPartitions("a", "salt", "b").mapInArrow(_compare_batches, "a long, b long, common long, total long")
+    return sent.repartition("a", "salt").sortWithinPartitions("a", "salt", "b").mapInArrow(lean(_compare_batches), "a long, b long, common long, total long")
 
 
 def _may_be_similar(similarity: float) -> Column:
@@ -145,7 +146,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     schema = "id long, n_shingles long, digest_a long, digest_b long, bands array<long>, short array<long>"
-    sketched = reliable_checkpoint(texts.mapInArrow(_sketch_batches, schema))
+    sketched = reliable_checkpoint(texts.mapInArrow(lean(_sketch_batches), schema))
     texts = texts.where("id is not null and text is not null")
     equal = ["digest_a", "digest_b", "n_shingles"]
     least = F.min(F.struct("id", "bands", "short")).alias("least")

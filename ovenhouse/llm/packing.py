@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from ovenhouse.llm.token_ids import encode_column
+from ovenhouse.llm.worker_memory import lean
 
 GROUP_TOKENS = 1 << 20
 
@@ -134,7 +135,8 @@ def pack_stream(documents: Iterable[tuple[Any, np.ndarray]], capacity: int) -> I
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096, id_col: str = "doc_id", text_col: str = "text",
+    special_tokens: bool = False,
 ) -> DataFrame:
     """All documents' token ids as pieces of packed sequences.
 
@@ -144,7 +146,8 @@ def pack_documents(
     little-endian 32-bit numbers).  Every id lies in exactly one piece.  A null or
     empty text has the end id alone.  Rows are packed one by one, so repeated
     rows and null ids keep their own pieces; other columns are not read.  An empty
-    table gives no rows.  Sequence ids are unique, not consecutive.
+    table gives no rows.  Sequence ids are unique, not consecutive.  A special token's
+    string inside a text is ordinary text unless ``special_tokens`` is set.
     """
     fields = docs.select(id_col).schema.fields
     schema = T.StructType([
@@ -160,7 +163,7 @@ def pack_documents(
             for batch in batches:
                 id_types.append(batch.column(0).type)
                 keys = batch.column(0)
-                for row, ids in encode_column(batch.column(1), tokenizer, end_id):
+                for row, ids in encode_column(batch.column(1), tokenizer, end_id, special_tokens):
                     yield keys[row], ids
 
         base = TaskContext.get().partitionId() << 33
@@ -184,4 +187,4 @@ def pack_documents(
         if rows:
             yield batch_of(rows)
 
-    return docs.select(id_col, text_col).mapInArrow(tasks, schema)
+    return docs.select(id_col, text_col).mapInArrow(lean(tasks, (tokenizer, special_tokens)), schema)

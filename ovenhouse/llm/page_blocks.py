@@ -7,6 +7,7 @@ import re
 import zlib
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,14 +34,48 @@ _EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "m
 _SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th"}
 
 
+@lru_cache(10_000)
+def _element_vector(name: str) -> np.ndarray:
+    """Signed hashed counts of a tag and of the words in its class, id and role."""
+    tag, *rest = name.split(" ", 1)
+    vector = np.zeros(PATH_SIZE, dtype=np.float32)
+    for token in {f"<{tag}>", *(w.lower() for w in _WORD.findall(rest[0] if rest else ""))}:
+        for salt in b"ab":
+            h = zlib.crc32(token.encode(), salt)
+            vector[h % PATH_SIZE] += 1 if h >> 31 else -1
+    return vector
+
+
+class Element:
+    """An open element: its tag with class, id and role, and the sum of all element vectors down to it."""
+
+    def __init__(self, name: str = "", parent: Element | None = None) -> None:
+        self.name, self.parent = name, parent
+        self.depth = parent.depth + 1 if parent else 0
+        self.vector = parent.vector + _element_vector(name) if parent else np.zeros(PATH_SIZE, dtype=np.float32)
+
+    @property
+    def tag(self) -> str:
+        return self.name.split(" ", 1)[0]
+
+
 @dataclass
 class PageBlock:
-    """One run of text between block-level tags, with the names of the elements around it."""
+    """One run of text between block-level tags, with the innermost element around it."""
 
     text: str
-    path: tuple[str, ...]
+    element: Element
     linked: int
 
+    @property
+    def path(self) -> tuple[str, ...]:
+        """The names of all elements around the block, outermost first."""
+        names, element = [], self.element
+        while element.parent:
+            names.append(element.name)
+            element = element.parent
+        return tuple(reversed(names))
+
 
 def page_blocks(page: str) -> list[PageBlock]:
     """The text blocks of a page in order, character references decoded and white space joined.
@@ -49,7 +84,8 @@ def page_blocks(page: str) -> list[PageBlock]:
     too, and a page that stops early ends its last block.
     """
     found: list[PageBlock] = []
-    stack: list[tuple[str, str]] = []
+    element = Element()
+    still_open: Counter[str] = Counter()
     parts: list[str] = []
     linked = links = at = 0
     skip_to = ""
@@ -59,9 +95,15 @@ def page_blocks(page: str) -> list[PageBlock]:
         nonlocal parts, linked
         if parts:
             if text := " ".join(html.unescape("".join(parts)).split()):
-                found.append(PageBlock(text, tuple(name for _, name in stack), linked))
+                found.append(PageBlock(text, element, linked))
             parts, linked = [], 0
 
+    def leave() -> str:
+        nonlocal element
+        tag, element = element.tag, element.parent or element
+        still_open[tag] -= 1
+        return tag
+
     def ends_hidden(tag: str, closing: bool) -> bool:
         """Whether a tag ends the hidden element it stands in, other than by closing it."""
         if not tag or skip_to in _VERBATIM:
@@ -70,7 +112,7 @@ def page_blocks(page: str) -> list[PageBlock]:
             inside[tag] += 1
             return skip_to == "option" and tag in ("option", "optgroup")
         inside[tag] -= 1
-        return inside[tag] < 0 and any(name == tag for name, _ in stack)
+        return inside[tag] < 0 and still_open[tag] > 0
 
     for m in _TAG.finditer(page):
         tag = (m[2] or "").lower()
@@ -96,48 +138,28 @@ def page_blocks(page: str) -> list[PageBlock]:
                 links = 0 if m[1] else 1
         elif m[1]:
             close()
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if depth is not None:
-                del stack[depth:]
+            while still_open[tag] and leave() != tag:
+                pass
         else:
             close()
-            if stack and stack[-1][0] == "p" or tag in _SELF_CLOSING and stack and stack[-1][0] == tag:
-                stack.pop()
+            if element.tag == "p" or tag in _SELF_CLOSING and element.tag == tag:
+                leave()
             if tag not in _EMPTY:
                 names = "".join(f" {a or b or c}" for a, b, c in _NAMES.findall(m[3])) if "=" in m[3] else ""
-                stack.append((tag, tag + names))
+                element = Element(tag + names, element)
+                still_open[tag] += 1
     if not skip_to:
         parts.append(page[at:])
     close()
     return found
 
 
-_PATHS: dict[tuple[str, ...], np.ndarray] = {}
-
-
-def _path_vector(path: tuple[str, ...]) -> np.ndarray:
-    """Signed hashed counts of the tags and of the words in classes, ids and roles around a block."""
-    known = _PATHS.get(path)
-    if known is None:
-        known = np.zeros(PATH_SIZE, dtype=np.float32)
-        for name in path:
-            tag, *rest = name.split(" ", 1)
-            for token in {f"<{tag}>", *(w.lower() for w in _WORD.findall(rest[0] if rest else ""))}:
-                for salt in b"ab":
-                    h = zlib.crc32(token.encode(), salt)
-                    known[h % PATH_SIZE] += 1 if h >> 31 else -1
-        if len(_PATHS) > 100_000:
-            _PATHS.clear()
-        _PATHS[path] = known
-    return known
-
-
 def block_features(found: list[PageBlock]) -> np.ndarray:
     """One input vector per block: its tag path, its hashed words and its shape."""
     x = np.zeros((len(found), INPUTS), dtype=np.float32)
     if not found:
         return x
-    x[:, :PATH_SIZE] = [_path_vector(b.path) for b in found]
+    x[:, :PATH_SIZE] = [b.element.vector for b in found]
     for block in blocks(pa.array([b.text for b in found])):
         starts, ends, first = block.spans(PLAIN_WORD)
         h = block.span_hash(block.prefix_hash(), starts, ends) >> np.uint64(40)
@@ -149,7 +171,7 @@ def block_features(found: list[PageBlock]) -> np.ndarray:
     place = np.linspace(0, 1, len(found))
     x[:, PATH_SIZE + WORD_SIZE :] = np.column_stack([
         np.log1p(size) / 4, size < 25, [min(b.linked / len(b.text), 1) for b in found], [b.text[-1] in ".!?:;\"'" for b in found],
-        place, place == 0, [len(b.path) / 8 for b in found],
+        place, place == 0, [b.element.depth / 8 for b in found],
     ])
     return x
 
@@ -158,12 +180,12 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
 
-def run_lstm(x: np.ndarray, mask: np.ndarray, w: np.ndarray, u: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, list]:
-    """An LSTM over padded sequences (steps x pages x inputs); returns its outputs and what training needs."""
+def run_lstm(x: np.ndarray, mask: np.ndarray, w: np.ndarray, u: np.ndarray, b: np.ndarray, tape: list | None = None) -> np.ndarray:
+    """The outputs of an LSTM over padded sequences (steps x pages x inputs); ``tape`` takes up what training needs."""
     steps, pages, _ = x.shape
     size = u.shape[0]
     h, c = np.zeros((pages, size), dtype=np.float32), np.zeros((pages, size), dtype=np.float32)
-    out, tape = np.zeros((steps, pages, size), dtype=np.float32), []
+    out = np.zeros((steps, pages, size), dtype=np.float32)
     inputs = x.reshape(steps * pages, -1) @ w + b
     inputs = inputs.reshape(steps, pages, -1)
     for t in range(steps):
@@ -173,10 +195,11 @@ def run_lstm(x: np.ndarray, mask: np.ndarray, w: np.ndarray, u: np.ndarray, b: n
         m = mask[t][:, None]
         new_c = f * c + i * g
         squashed = np.tanh(new_c)
-        tape.append((h, c, i, f, o, g, squashed))
+        if tape is not None:
+            tape.append((h, c, i, f, o, g, squashed))
         h, c = m * (o * squashed) + (1 - m) * h, m * new_c + (1 - m) * c
         out[t] = h
-    return out, tape
+    return out
 
 
 def pad_pages(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -197,8 +220,8 @@ def label_blocks(weights: dict[str, np.ndarray], pages: list[np.ndarray]) -> lis
         group = order[-max(1, min(256, 20_000 // steps)) :]
         del order[-len(group) :]
         x, mask = pad_pages([pages[i] for i in group])
-        forth, _ = run_lstm(x, mask, weights["w1"], weights["u1"], weights["b1"])
-        back, _ = run_lstm(x[::-1], mask[::-1], weights["w2"], weights["u2"], weights["b2"])
+        forth = run_lstm(x, mask, weights["w1"], weights["u1"], weights["b1"])
+        back = run_lstm(x[::-1], mask[::-1], weights["w2"], weights["u2"], weights["b2"])
         score = np.concatenate([forth, back[::-1], x], axis=2) @ weights["v"] + weights["a"]
         for j, i in enumerate(group):
             labels[i] = score[: len(pages[i]), j] > 0

@@ -29,14 +29,14 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 4,096 tokens; one row per piece of a document."""
-    pieces = pack_documents(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=2)
+    pieces = pack_documents(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=2, special_tokens=True)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """All documents written to token files and read back; one row per document with its place and checksum."""
     target = f"{checkpoint_root(spark).rstrip('/')}/token-files-{uuid.uuid4().hex}"
-    write_token_files(table(spark, folder, "documents"), target, tokenizer_file("byte_bpe_50k.json"), end_id=0)
+    write_token_files(table(spark, folder, "documents"), target, tokenizer_file("byte_bpe_50k.json"), end_id=0, special_tokens=True)
     return read_token_files(spark, target).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

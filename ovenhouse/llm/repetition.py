@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from ovenhouse.llm.textscan import EXACT, SPACED_WORD, Block, blocks, mix, window_starts
+from ovenhouse.llm.worker_memory import lean
 
 RUN = T.StructType([T.StructField(name, T.LongType()) for name in ("start", "length", "period")])
 
@@ -189,5 +190,5 @@ def find_runs(docs: DataFrame, least_words: int = 24, exponent: int = 3, id_col:
                     [batch.column(0).slice(block.first, len(block)), pa.array(runs, run_type), pa.array(collapsed, pa.string())], names=["id", "runs", "collapsed"]
                 )
 
-    found = docs.select(id_col, text_col).mapInArrow(scan, schema)
+    found = docs.select(id_col, text_col).mapInArrow(lean(scan), schema)
     return found.withColumnRenamed("id", id_col)

@@ -14,8 +14,10 @@ import base64
 import html
 import re
 import zlib
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from hashlib import blake2b
 from urllib.parse import unquote_to_bytes
 
 import numpy as np
@@ -23,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from ovenhouse.llm.worker_memory import lean
+
 #: Kinds of secrets in the order in which they are reported.
 KINDS = ("assign", "access", "hex")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
@@ -30,6 +34,10 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
 _ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+|&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|amp|lt|gt|quot|apos);")
+#: What follows a character that begins escapes when the two stand for another such character.
+_NESTED = {
+    "%": re.compile("25|26|5[cC]"), "\\": re.compile("(?:u00|x)(?:25|26|5[cC])"), "&": re.compile("(?:amp|#0{0,5}(?:37|38|92)|#[xX]0{0,4}(?:25|26|5[cC]));"),
+}
 _CODE = "[A-Za-z0-9+/_-]"
 #: A line break inside base64.  A plain word with more text behind it begins a line of prose instead.
 _BREAK = r"[ \t]*+(?:\r\n?|\n)[ \t]*+(?![A-Z]?[a-z]*+(?:[,.;:!?]|[ \t]++\S))"
@@ -55,6 +63,22 @@ class Layer:
         return (start, end) if self.starts is None else (int(self.starts[start]), int(self.ends[end - 1]))
 
 
+@dataclass
+class _Cover:
+    """Spans of one kind of which none holds another, in order."""
+
+    starts: list[int] = field(default_factory=list)
+    ends: list[int] = field(default_factory=list)
+
+    def add(self, start: int, end: int) -> bool:
+        """Takes up a span unless one that is known holds it, and says whether it did."""
+        if (before := bisect_right(self.starts, start)) and self.ends[before - 1] >= end:
+            return False
+        held = slice(bisect_left(self.starts, start), bisect_right(self.ends, end))
+        self.starts[held], self.ends[held] = [start], [end]
+        return True
+
+
 def plain_secrets(text: str) -> list[tuple[int, int, int]]:
     """Secrets written out in a text: start, kind (a position in ``KINDS``) and end."""
     found = []
@@ -146,20 +170,28 @@ def _unpack(layer: Layer, start: int, code: str) -> Iterator[Layer]:
 
 
 def _decoded(layer: Layer) -> Iterator[Layer]:
-    """The next layers: the text with all escapes decoded, and the text of each base64 part."""
+    """The next layers: the text with all escapes decoded, and the text of each base64 part.
+
+    An escape that stands for the beginning of another one (``%2541``) is followed
+    inward at once: such layers differ in nothing else, and there can be as many as letters.
+    """
     text = layer.text
     if "%" in text or "\\" in text or "&" in text:
         parts, starts, ends, at = [], [], [], 0
         for m in _ESCAPES.finditer(text):
-            plain = _escape(m[0])
-            if plain is None or plain == m[0]:
+            plain, end = _escape(m[0]), m.end()
+            if plain is None or plain == m[0] or m.start() < at:
                 continue
+            last = plain[-1]
+            while last in _NESTED and (inner := _NESTED[last].match(text, end)):
+                last, end = _escape(last + inner[0]), inner.end()
+            plain = plain[:-1] + last
             parts += [text[at : m.start()], plain]
-            a, b = layer.origin(m.start(), m.end())
+            a, b = layer.origin(m.start(), end)
             same = np.arange(at, m.start())
             starts += [same if layer.starts is None else layer.starts[same], np.full(len(plain), a)]
             ends += [same + 1 if layer.ends is None else layer.ends[same], np.full(len(plain), b)]
-            at = m.end()
+            at = end
         if parts:
             same = np.arange(at, len(text))
             starts.append(same if layer.starts is None else layer.starts[same])
@@ -176,17 +208,20 @@ def find_secrets(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int,
     """
     plain = sorted(plain_secrets(text))
     spans, work = set(plain), [_decoded(Layer(text))]
-    seen: dict[str, set[tuple[int, int]]] = {}
+    known = [_Cover() for _ in KINDS]
+    for start, kind, end in plain:
+        known[kind].add(start, end)
+    seen: set[tuple[bytes, int, int]] = set()
     while work:
         layer = next(work[-1], None)
         if layer is None:
             work.pop()
-        elif layer.text and (place := layer.origin(0, len(layer.text))) not in seen.setdefault(layer.text, set()):
-            seen[layer.text].add(place)
+        elif layer.text and (place := (blake2b(layer.text.encode("utf-8", "surrogatepass")).digest(), *layer.origin(0, len(layer.text)))) not in seen:
+            seen.add(place)
             work.append(_decoded(layer))
             for start, kind, end in plain_secrets(layer.text):
                 a, b = layer.origin(start, end)
-                if not any(k == kind and x <= a and b <= y for x, k, y in spans):
+                if known[kind].add(a, b):
                     spans.add((a, kind, b))
     return plain, sorted(spans)
 
@@ -215,7 +250,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             plain, every = zip(*(find_secrets(t.as_py() or "") for t in batch.column(1)), strict=True) if len(batch) else ((), ())
             yield pa.RecordBatch.from_arrays([batch.column(0), _spans(plain), _spans(every)], names=schema.names)
 
-    return docs.select(id_col, text_col).mapInArrow(task, schema)
+    return docs.select(id_col, text_col).mapInArrow(lean(task), schema)
 
 
 def redact_secrets(docs: DataFrame, text_col: str = "text", mark: Callable[[str], str] = "[{}]".format) -> DataFrame:
@@ -241,4 +276,4 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", mark: Callable[[str]
             texts = pa.array([clean(t.as_py()) for t in batch.column(at)], batch.schema.field(at).type)
             yield batch.set_column(at, batch.schema.field(at), texts)
 
-    return docs.mapInArrow(task, schema)
+    return docs.mapInArrow(lean(task), schema)

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from ovenhouse.llm.components import component_of, connected_components
 from ovenhouse.llm.textscan import LOWER, SPACED_WORD, Block, blocks
+from ovenhouse.llm.worker_memory import lean
 from ovenhouse.operators.checkpoints import reliable_checkpoint
 
 SHINGLE_WORDS = 3
@@ -130,7 +131,7 @@ def simhash_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     judged by their own texts.  Other columns are not read; an empty table gives no rows.
     """
     schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("fingerprint", T.LongType())])
-    found = reliable_checkpoint(docs.select(id_col, text_col).mapInArrow(_fingerprint_batches, schema))
+    found = reliable_checkpoint(docs.select(id_col, text_col).mapInArrow(lean(_fingerprint_batches), schema))
     distinct = reliable_checkpoint(found.groupBy("fingerprint").agg(F.min("id").alias("first"), F.count("*").alias("rows")))
     placed = reliable_checkpoint(component_of(distinct, link_fingerprints(distinct.select("fingerprint")), "fingerprint"))
     least = placed.groupBy("component").agg(F.min("first").alias("component_id"))

@@ -17,6 +17,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from ovenhouse.llm.worker_memory import KEPT
+
 BLOCK_BYTES = 1 << 20
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _BASE = np.uint64(0xD6E8FEB86659FD93)  # odd, so it has an inverse modulo 2**64
@@ -59,23 +61,17 @@ FOLDED = EXACT.copy()
 FOLDED[0x41:0x5B] = EXACT[0x61:0x7B]
 
 
-class _Powers:
-    """Powers of the hash base and of its inverse, grown on demand."""
-
-    def __init__(self) -> None:
-        self.up = self.down = np.ones(1, dtype=np.uint64)
-
-    def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < n:
-            size = max(n, BLOCK_BYTES + 1)
-            inverse = np.uint64(pow(int(_BASE), -1, 1 << 64))
-            ones = np.ones(1, dtype=np.uint64)
-            self.up = np.cumprod(np.concatenate([ones, np.full(size - 1, _BASE)]))
-            self.down = np.cumprod(np.concatenate([ones, np.full(size - 1, inverse)]))
-        return self.up, self.down
-
-
-_POWERS = _Powers()
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``n`` powers of the hash base and of its inverse, kept for the rest of a task."""
+    up, down = KEPT.get("powers", ((), ()))
+    if len(up) < n:
+        size = max(n, BLOCK_BYTES + 1)
+        up, down = (np.full(size, base) for base in (_BASE, np.uint64(pow(int(_BASE), -1, 1 << 64))))
+        for powers in (up, down):
+            powers[0] = 1
+            np.cumprod(powers, out=powers)
+        KEPT["powers"] = up, down
+    return up, down
 
 
 @dataclass
@@ -110,7 +106,7 @@ class Block:
         return Block(self.first, data, starts, np.maximum(before[self.ends + 1] - 1, starts))
 
     def prefix_hash(self, table: np.ndarray = FOLDED) -> np.ndarray:
-        up, _ = _POWERS.upto(len(self.data) + 1)
+        up, _ = _powers(len(self.data) + 1)
         sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
         np.cumsum(table[self.data] * up[: len(self.data)], out=sums[1:])
         return sums
@@ -118,7 +114,7 @@ class Block:
     @staticmethod
     def span_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each span's bytes, whatever its position."""
-        _, down = _POWERS.upto(len(sums))
+        _, down = _powers(len(sums))
         return mix((sums[ends] - sums[starts]) * down[starts])
 
 

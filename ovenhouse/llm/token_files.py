@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ovenhouse.llm.token_ids import encode_column
+from ovenhouse.llm.worker_memory import lean
 
 BLOCK = 1024
 FILE_IDS = 1 << 22
@@ -123,7 +124,8 @@ def _store(uri: str) -> tuple[pa.fs.FileSystem, str]:
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text",
+    special_tokens: bool = False,
 ) -> None:
     """Encodes all documents in ascending order of their ids and writes them to token files.
 
@@ -132,7 +134,8 @@ def write_token_files(
     under its name only when complete, and a repeated task writes the same names.
     The table ``<folder>/files`` lists them.  A null or empty text has the end id
     alone.  Rows with a null id come first; repeated ids keep a row each.  Document
-    ids are integers.  Other columns are not read.
+    ids are integers.  Other columns are not read.  A special token's string inside a
+    text is ordinary text unless ``special_tokens`` is set.
     """
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +157,7 @@ def write_token_files(
 
         for batch in batches:
             keys = batch.column(0)
-            for row, tokens in encode_column(batch.column(1), tokenizer, end_id):
+            for row, tokens in encode_column(batch.column(1), tokenizer, end_id, special_tokens):
                 ids.append(keys[row].as_py())
                 texts.append(tokens)
                 held += len(tokens)
@@ -167,7 +170,7 @@ def write_token_files(
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*files, strict=True)], names=["file", "documents", "ids"])
 
     ordered = docs.select(F.col(id_col).cast("long"), text_col).repartitionByRange(F.col(id_col)).sortWithinPartitions(id_col)
-    ordered.mapInArrow(tasks, "file string, documents long, ids long").write.parquet(f"{folder}/files")
+    ordered.mapInArrow(lean(tasks, (tokenizer, special_tokens)), "file string, documents long, ids long").write.parquet(f"{folder}/files")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

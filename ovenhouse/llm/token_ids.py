@@ -18,6 +18,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from ovenhouse.llm.textscan import EXACT, Block, blocks, byte_class
+from ovenhouse.llm.worker_memory import KEPT
 
 _SLOT_BITS = 21
 _MOST_IDS = 1 << 23
@@ -38,13 +39,16 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class WordTable:
     """Encodes texts with a tokenizer file, remembering up to two million words.
 
-    Special tokens' strings inside a text are ordinary text.
+    Strings of special tokens inside a text are ordinary text, so that no text can
+    write a control id; with ``special_tokens`` they give that id, as in the
+    tokenizer's plain call.
     """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, special_tokens: bool = False) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not special_tokens
+        self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()] if special_tokens else []
         self._clear()
 
     def _clear(self) -> None:
@@ -64,6 +68,13 @@ class WordTable:
         self.used += total
         return at, counts
 
+    def encode_special(self, block: Block) -> Iterator[tuple[int, list[int]]]:
+        """The texts of a block that hold a special token's string, and their ids."""
+        if self.added and any(token in (raw := block.data.tobytes()) for token in self.added):
+            for i, (start, end) in enumerate(zip(block.starts.tolist(), block.ends.tolist(), strict=True)):
+                if any(raw.find(token, start, end) >= 0 for token in self.added):
+                    yield i, self.tokenizer.encode(raw[start:end].decode(), add_special_tokens=False).ids
+
     def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of a block, one after the other, and the number of ids of each."""
         if self.used > _MOST_IDS:
@@ -97,16 +108,19 @@ class WordTable:
         return ids, np.add.reduceat(counts, first) if len(first) else counts
 
 
-_TABLES: dict[str, WordTable] = {}
-
+def encode_column(column: pa.Array, path: str, end_id: int, special_tokens: bool = False) -> Iterator[tuple[int, np.ndarray]]:
+    """For each text of the column: its row number and its ids, with ``end_id`` appended.
 
-def encode_column(column: pa.Array, path: str, end_id: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each text of the column: its row number and its ids, with ``end_id`` appended."""
-    table = _TABLES.get(path) or _TABLES.setdefault(path, WordTable(path))
+    The word table stays in ``KEPT`` under the path and ``special_tokens``.
+    """
+    name = path, special_tokens
+    table = KEPT.get(name) or KEPT.setdefault(name, WordTable(path, special_tokens))
     for block in blocks(column):
         ids, counts = table.encode(block)
+        # A special token can reach over the cuts, so texts that hold one are encoded whole.
+        whole = {i: np.array([*new, end_id], dtype=np.uint32) for i, new in table.encode_special(block)}
         ends = np.cumsum(counts)
         closed = np.insert(ids, ends, np.uint32(end_id))
         ends = ends + np.arange(1, len(ends) + 1)
         for i, (low, high) in enumerate(zip(np.append(0, ends[:-1]).tolist(), ends.tolist(), strict=True)):
-            yield block.first + i, closed[low:high]
+            yield block.first + i, whole.get(i, closed[low:high])

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ovenhouse.llm.textscan import PLAIN_WORD, Block, blocks, seeds
+from ovenhouse.llm.worker_memory import lean
 
 #: Most labelled rows that training takes: those whose ids have the least hashes.
 TRAINING_ROWS = 12_000
@@ -178,7 +179,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("_id")).agg(F.max(label_col).cast("long").alias("_label"))
     chosen = F.broadcast(known.orderBy(F.xxhash64("_id"), "_id").limit(TRAINING_ROWS))  # two numbers a row
     sample = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).where("_text is not null").join(chosen, "_id")
-    rows = sample.select("_text", "_label").mapInArrow(_training_batches, "label long, words array<int>, votes array<boolean>").toArrow()
+    rows = sample.select("_text", "_label").mapInArrow(lean(_training_batches), "label long, words array<int>, votes array<boolean>").toArrow()
     if not len(rows):
         return ToxicityModel(np.zeros(1 << FEATURE_BITS), 0.0)
     words = rows["words"].combine_chunks()
@@ -202,4 +203,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
             scores = [shared.value.score(block) for block in blocks(batch.column(at))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate([*scores, np.zeros(0)]))], names=schema.names)
 
-    return docs.mapInArrow(task, schema)
+    return docs.mapInArrow(lean(task), schema)

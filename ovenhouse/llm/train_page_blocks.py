@@ -138,8 +138,9 @@ def train(steps: int = 450, pages: int = 32, seed: int = 7) -> dict[str, np.ndar
         y = np.zeros(mask.shape, dtype=np.float32)
         for j, (_, labels) in enumerate(batch):
             y[: len(labels), j] = labels
-        forth, tape1 = run_lstm(x, mask, weights["w1"], weights["u1"], weights["b1"])
-        back, tape2 = run_lstm(x[::-1], mask[::-1], weights["w2"], weights["u2"], weights["b2"])
+        tape1, tape2 = [], []
+        forth = run_lstm(x, mask, weights["w1"], weights["u1"], weights["b1"], tape1)
+        back = run_lstm(x[::-1], mask[::-1], weights["w2"], weights["u2"], weights["b2"], tape2)
         joined = np.concatenate([forth, back[::-1], x], axis=2)
         p = 1 / (1 + np.exp(-(joined @ weights["v"] + weights["a"])))
         error = (p - y) * mask / mask.sum()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from ovenhouse.llm.fingerprints import containment, distinct_shingles, merge_sketches, resemblance, shingle_sketch, with_next_text
 from ovenhouse.llm.languages import letter_models, page_languages
 from ovenhouse.llm.main_text import load_weights, main_texts
-from ovenhouse.llm.page_blocks import page_blocks
+from ovenhouse.llm.page_blocks import block_features, page_blocks
 from ovenhouse.llm.toxicity import fit_toxicity, score_toxicity
 from ovenhouse.llm.url_reputation import judge_urls
 from tests.llm.texts import documents, odd_texts, sentence
@@ -95,3 +95,10 @@ def test_hidden_elements_left_open_end_with_their_parents():
         found = page_blocks(f"<body><div>{code}{article}</div></body>")
         assert [b.text for b in found] == ["A title", "The first paragraph of the article."], code
         assert found[0].path == ("body", "div", "article", "h1"), code
+
+
+def test_many_elements_left_open_or_closed_without_need():
+    for code in ("<div>word ", "<div>word </section>"):
+        found = page_blocks(code * 50_000)
+        assert len(found) == 50_000 and found[-1].element.depth == 50_000
+        assert block_features(found[:3]).shape[0] == 3

@@ -148,3 +148,14 @@ def test_plain_secrets_follow_their_patterns(spark):
     assert {r.doc_id: r.text for r in clean.collect()}[0] == "x [assign] y"
     assert scan_secrets(clean).where("size(spans) > 0").count() == 0
     assert scan_secrets(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_deeply_nested_escapes_and_long_lists_of_hashes():
+    """Texts made up to have as many layers, or as many secrets, as letters allow."""
+    secret = "%70assword=hunter22"  # made up for the test
+    for nested in ("%" + "25" * 200_000 + "70", "&" + "amp;" * 100_000 + "#112;", "\\" + "u005c" * 80_000 + "u0070", "%" + "5cu0025" * 60_000 + "70"):
+        text = f"{nested}{secret[3:]}"
+        assert (0, 0, len(text)) in find_secrets(text)[1]
+    hashes = "\n".join(f"{i:064x}" for i in range(50_000))
+    plain, spans = find_secrets(f"{hashes} %20")
+    assert len(plain) == 50_000 and spans == plain

@@ -14,9 +14,9 @@ from tests.llm.texts import SCHEMA, documents, odd_texts
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 
 
-def plain_ids(name, texts, end):
+def plain_ids(name, texts, end, special_tokens=False):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = not special_tokens
     return [[*e.ids, end] for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
@@ -25,7 +25,9 @@ def test_ids_equal_the_tokenizer_on_odd_characters(name):
     r = random.Random(1)
     parts = [" ", "  ", "\n", "\r\n", "\t", " ", "　", "\u0085", "\x1c", "a", "B", "é", "×", "'s", "'", "12", "!", "..", "́", "日本", "<|endoftext|>", "İ"]
     texts = ["".join(r.choice(parts) for _ in range(r.randint(0, 20))) for _ in range(4000)]
-    assert [ids.tolist() for _, ids in encode_column(pa.array(texts), tokenizer_file(name), 0)] == plain_ids(name, texts, 0)
+    for special in (False, True):
+        found = [ids.tolist() for _, ids in encode_column(pa.array(texts), tokenizer_file(name), 0, special)]
+        assert found == plain_ids(name, texts, 0, special)
 
 
 def test_every_id_lies_in_one_full_sequence(spark):
