@@ -226,6 +226,30 @@ def resume_after_interrupted_load(spark, landing_dir, stop_after_writes: int = 9
     return restarted.gold_counts()
 
 
+def gold_load_log(spark, landing_dir):
+    """What each landing batch inserted and updated in the gold tables."""
+    return _loaded(spark, landing_dir, gold=True).read("gold_load_log")
+
+
+def fact_inventory_daily_runs(spark, landing_dir):
+    """The ingredient snapshot that one run after each load leaves, each counting the day before."""
+    loader = _loaded(spark, landing_dir, gold=True)
+    names = loader.read("dm_ingredient").select("CD_INGREDIENT", "NM_INGREDIENT")
+    return loader.snapshot_daily_runs().join(names, "CD_INGREDIENT").select("DK_INVENTORY_SNAPSHOT", "CD_INGREDIENT", "NM_INGREDIENT", "NR_QUANTITY")
+
+
+def compact_warehouse(spark, landing_dir, first_load_until: dt.datetime = AS_OF):
+    """Rows and data files of every stored table after two loads and a compaction."""
+    loader = WarehouseLoader(spark, new_store(spark))
+    raw = landed_tables(spark, landing_dir)
+    for part in ({t: df.where(F.col("landed_at") <= F.lit(first_load_until)) for t, df in raw.items()}, raw):
+        try:
+            loader.load_warehouse(part)
+        except QualityGateError:
+            pass
+    return loader.compact()
+
+
 def recover_missed_lines(spark, landing_dir):
     """Lines whose header or product landed too late for the lookback, inserted into the stored fact."""
     return _loaded(spark, landing_dir, gold=True).recover_missed_lines()
@@ -269,7 +293,7 @@ def dim_date(spark, landing_dir):
 
 def bridge_ingredients(spark, landing_dir):
     """Ingredient to durable product pairs, following recipes by id."""
-    return warehouse_for(spark, landing_dir).bridge
+    return warehouse_for(spark, landing_dir).bridge.drop("LINKED_AT")
 
 
 def current_menu(spark, landing_dir):

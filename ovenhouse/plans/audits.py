@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -269,3 +270,30 @@ WITH rows AS (
 SELECT CD_PIZZA_TYPE, TT_INGESTION AS changed_at, prev_cat AS from_category, cat AS to_category
 FROM ordered WHERE prev_at IS NOT NULL AND prev_cat IS DISTINCT FROM cat
 """
+
+
+def gold_load_log(batches: DataFrame, history: DataFrame, listed: DataFrame, ingredient_dim: DataFrame, pairs: DataFrame, fact: DataFrame) -> DataFrame:
+    """What each landing batch inserted and updated in the gold tables, zeros included.
+
+    ``history`` holds the versions of the products that the ``batches`` touched,
+    ``listed`` the ingredients that their recipes list, ``pairs`` the bridge pairs of
+    those products; each row knows the batch that brought it in.
+    """
+
+    def changes(rows: DataFrame, table: str, at: str, updated: bool = False) -> DataFrame:
+        return rows.select(F.col(at).alias("TT_INGESTION"), F.lit(table).alias("table_name"), F.lit(int(not updated)).alias("i"), F.lit(int(updated)).alias("u"))
+
+    names = listed.select("NM_INGREDIENT", "TT_INGESTION").distinct().join(ingredient_dim.select("NM_INGREDIENT", "FIRST_LISTED"), "NM_INGREDIENT")
+    is_new = F.col("TT_INGESTION") == F.col("FIRST_LISTED")
+    bridge = "bd_bridge_ingredients_pizzas"
+    every = [
+        changes(history, "dm_pizza", "OPENED_AT"), changes(history.where("EXPIRED_AT is not null"), "dm_pizza", "EXPIRED_AT", updated=True),
+        changes(names.where(is_new), "dm_ingredient", "TT_INGESTION"), changes(names.where(~is_new), "dm_ingredient", "TT_INGESTION", updated=True),
+        changes(pairs, bridge, "LINKED_AT"), changes(fact, "ft_orders", "LOAD_AT"),
+    ]
+    counts = reduce(DataFrame.union, every).groupBy("TT_INGESTION", "table_name").agg(F.sum("i").alias("i"), F.sum("u").alias("u"))
+    tables = F.array(*map(F.lit, ("dm_pizza", "dm_ingredient", bridge, "ft_orders")))
+    lines = batches.select(F.col("LOAD_AT").alias("TT_INGESTION"), F.explode(tables).alias("table_name"))
+    return lines.join(counts, ["TT_INGESTION", "table_name"], "left").select(
+        "TT_INGESTION", "table_name", F.coalesce("i", F.lit(0)).cast("long").alias("rows_inserted"), F.coalesce("u", F.lit(0)).cast("long").alias("rows_updated")
+    )

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ovenhouse.functions import date_key
+from ovenhouse.operators.checkpoints import reliable_checkpoint
 from ovenhouse.operators.keys import assign_consecutive_keys
-from ovenhouse.operators.relational import changes_only, with_next
+from ovenhouse.operators.relational import changes_only, merge_insert, with_next
 from ovenhouse.schemas import OPEN_END
 
 DIM_PRODUCT_COLUMNS = [
@@ -101,12 +102,10 @@ def _stamped(df: DataFrame, key: str) -> DataFrame:
     return df.dropDuplicates([key, "TT_INGESTION"])
 
 
-def product_versions(pizzas: DataFrame, recipes: DataFrame, by_batch: bool = True) -> DataFrame:
-    """Every version of every product, keyed.
+def version_history(pizzas: DataFrame, recipes: DataFrame) -> DataFrame:
+    """Every version of every product, without keys.
 
-    Returns the dimension columns plus ``OPENED_AT`` (the load that opened the
-    version) and ``CD_PIZZA_TYPE`` for lookups.  ``by_batch=False`` numbers
-    versions as one single load would (a full rebuild).
+    ``OPENED_AT`` and ``EXPIRED_AT`` are the loads that opened and expired a version.
     """
     periods = recipe_periods(pizzas)
     product_rows = _stamped(pizzas, "CD_PIZZA").select("CD_PIZZA", "CT_SIZE", "TT_INGESTION")
@@ -149,20 +148,59 @@ def product_versions(pizzas: DataFrame, recipes: DataFrame, by_batch: bool = Tru
     # A product's first version is as old as the recipe it found; later ones start when they open.
     is_first = F.lag("OPENED_AT").over(by_code).isNull()
     versions = versions.withColumn("DT_EFFECTIVE_DATE", F.when(is_first, F.coalesce("R_AT", "OPENED_AT")).otherwise(F.col("OPENED_AT")))
-    versions = versions.withColumns({
+    return versions.withColumns({
+        "EXPIRED_AT": F.lead("OPENED_AT").over(by_code),
         "EXPIRATION_DATE": F.coalesce(F.lead("DT_EFFECTIVE_DATE").over(by_code), open_end()),
         "CURRENT_INDICATOR": F.when(F.lead("OPENED_AT").over(by_code).isNull(), 1).otherwise(0).cast("smallint"),
     })
-    order = ["CD_PIZZA_TYPE", "CD_SOURCE_PIZZA_CODE", "DT_EFFECTIVE_DATE"]
-    if by_batch:
-        order = ["OPENED_AT", *order]
-    keyed = assign_consecutive_keys(versions, order, "CD_PIZZA")
+
+
+VERSION_ORDER = ["CD_PIZZA_TYPE", "CD_SOURCE_PIZZA_CODE", "DT_EFFECTIVE_DATE"]
+
+
+def product_versions(pizzas: DataFrame, recipes: DataFrame, by_batch: bool = True) -> DataFrame:
+    """Every version of every product, keyed.
+
+    Returns the dimension columns plus ``OPENED_AT`` (the load that opened the
+    version) and ``CD_PIZZA_TYPE`` for lookups.  ``by_batch=False`` numbers
+    versions as one single load would (a full rebuild).
+    """
+    order = ["OPENED_AT", *VERSION_ORDER] if by_batch else VERSION_ORDER
+    keyed = assign_consecutive_keys(version_history(pizzas, recipes), order, "CD_PIZZA")
     durable = keyed.groupBy("CD_SOURCE_PIZZA_CODE").agg(
         F.min(F.struct("OPENED_AT", "CD_PIZZA"))["CD_PIZZA"].alias("CD_DURABLE_PIZZA")
     )
     return keyed.join(durable, "CD_SOURCE_PIZZA_CODE").select(*DIM_PRODUCT_COLUMNS, "OPENED_AT", "CD_PIZZA_TYPE")
 
 
+def touched_products(pizzas: DataFrame, landed_pizzas: DataFrame, landed_recipes: DataFrame) -> DataFrame:
+    """Codes of the products among ``landed_pizzas``, and of those that ever followed one of ``landed_recipes``."""
+    by_recipe = pizzas.join(landed_recipes, "CD_PIZZA_TYPE", "left_semi")
+    return landed_pizzas.select("CD_PIZZA").union(by_recipe.select("CD_PIZZA")).distinct()
+
+
+def changed_versions(stored: DataFrame | None, history: DataFrame) -> DataFrame:
+    """The dimension rows to write so that ``stored`` follows the ``history`` of some products.
+
+    These are new versions, with the next free keys, and known ones that have expired
+    since, under their own.  Versions without a change are not among them.
+    """
+    columns = [*DIM_PRODUCT_COLUMNS, "OPENED_AT"]
+    if stored is None:
+        stored = history.sparkSession.createDataFrame([], history.select(
+            F.lit(0).cast("long").alias("CD_PIZZA"), F.lit(0).cast("long").alias("CD_DURABLE_PIZZA"), "CD_SOURCE_PIZZA_CODE", "OPENED_AT", "EXPIRATION_DATE",
+        ).schema)
+    known = stored.select("CD_SOURCE_PIZZA_CODE", "OPENED_AT", "CD_PIZZA", "CD_DURABLE_PIZZA", F.col("EXPIRATION_DATE").alias("_expiry"))
+    matched = reliable_checkpoint(history.join(known, ["CD_SOURCE_PIZZA_CODE", "OPENED_AT"], "left"))
+    expired = matched.where(F.col("CD_PIZZA").isNotNull() & (F.col("_expiry") != F.col("EXPIRATION_DATE"))).select(*columns)
+    largest = stored.agg(F.max("CD_PIZZA")).first()[0] or 0
+    new = matched.where(F.col("CD_PIZZA").isNull()).drop("CD_PIZZA", "CD_DURABLE_PIZZA")
+    new = assign_consecutive_keys(new, ["OPENED_AT", *VERSION_ORDER], "CD_PIZZA", offset=largest)
+    first = matched.select("CD_SOURCE_PIZZA_CODE", "CD_DURABLE_PIZZA", "CD_PIZZA").union(new.select("CD_SOURCE_PIZZA_CODE", F.lit(None).cast("long"), "CD_PIZZA"))
+    durable = first.groupBy("CD_SOURCE_PIZZA_CODE").agg(F.coalesce(F.min("CD_DURABLE_PIZZA"), F.min("CD_PIZZA")).alias("CD_DURABLE_PIZZA"))
+    return new.join(durable, "CD_SOURCE_PIZZA_CODE").select(*columns).union(expired)
+
+
 def dim_product(versions: DataFrame) -> DataFrame:
     """The stored shape of the type-2 product dimension."""
     return versions.select(*DIM_PRODUCT_COLUMNS)
@@ -190,8 +228,21 @@ def dim_ingredient(ingredients: DataFrame) -> DataFrame:
     return keyed.select("CD_INGREDIENT", "NM_INGREDIENT", "TT_INGESTION")
 
 
+def changed_ingredients(stored: DataFrame | None, listed: DataFrame) -> DataFrame:
+    """The dimension rows to write for newly ``listed`` ingredients: new names with the next free keys, known ones with their newest stamp."""
+    names = listed.groupBy("NM_INGREDIENT").agg(F.min("TT_INGESTION").alias("FIRST_LISTED"), F.max("TT_INGESTION").alias("TT_INGESTION"))
+    columns, largest = ["CD_INGREDIENT", "NM_INGREDIENT", "TT_INGESTION", "FIRST_LISTED"], 0
+    if stored is not None:
+        largest = stored.agg(F.max("CD_INGREDIENT")).first()[0] or 0
+        again = names.drop("FIRST_LISTED").withColumnRenamed("TT_INGESTION", "_last").join(stored, "NM_INGREDIENT").where(F.col("_last") > F.col("TT_INGESTION"))
+        again = again.select("CD_INGREDIENT", "NM_INGREDIENT", F.col("_last").alias("TT_INGESTION"), "FIRST_LISTED")
+        names = merge_insert(stored, names, ["NM_INGREDIENT"])
+    new = assign_consecutive_keys(names, ["FIRST_LISTED", "NM_INGREDIENT"], "CD_INGREDIENT", offset=largest).select(*columns)
+    return new if stored is None else new.union(again)
+
+
 def bridge_pairs(pizzas: DataFrame, recipes: DataFrame, ingredients: DataFrame) -> DataFrame:
-    """(ingredient name, product code) pairs, following each product's recipe by id.
+    """(ingredient name, product code) pairs, following each product's recipe by id, with the load that linked them.
 
     A product takes the ingredients of the recipe landing in force when it came to
     that recipe (every landing of the type when none was) and of every later
@@ -203,12 +254,12 @@ def bridge_pairs(pizzas: DataFrame, recipes: DataFrame, ingredients: DataFrame)
     used = (
         candidates.withColumn("ANCHOR", anchor)
         .where(F.col("ANCHOR").isNull() | (F.col("R_AT") >= F.col("ANCHOR")))
-        .select("CD_PIZZA", "CD_PIZZA_TYPE", F.col("R_AT").alias("TT_INGESTION"))
+        .select("CD_PIZZA", "CD_PIZZA_TYPE", F.col("R_AT").alias("TT_INGESTION"), F.greatest("FROM_AT", "R_AT").alias("LINKED_AT"))
     )
     return (
         used.join(ingredients.select("CD_PIZZA_TYPE", "TT_INGESTION", "NM_INGREDIENT"), ["CD_PIZZA_TYPE", "TT_INGESTION"])
-        .select("NM_INGREDIENT", F.col("CD_PIZZA").alias("CD_SOURCE_PIZZA_CODE"))
-        .distinct()
+        .groupBy("NM_INGREDIENT", F.col("CD_PIZZA").alias("CD_SOURCE_PIZZA_CODE"))
+        .agg(F.min("LINKED_AT").alias("LINKED_AT"))
     )
 
 
@@ -218,5 +269,5 @@ def bridge_ingredients(pairs: DataFrame, ingredient_dim: DataFrame, versions: Da
     return (
         pairs.join(ingredient_dim.select("NM_INGREDIENT", "CD_INGREDIENT"), "NM_INGREDIENT")
         .join(durable, "CD_SOURCE_PIZZA_CODE")
-        .select("CD_INGREDIENT", "CD_DURABLE_PIZZA", "NM_INGREDIENT", "CD_SOURCE_PIZZA_CODE")
+        .select("CD_INGREDIENT", "CD_DURABLE_PIZZA", "NM_INGREDIENT", "CD_SOURCE_PIZZA_CODE", "LINKED_AT")
     )

@@ -39,6 +39,8 @@ FACT_COLUMNS = [
     "FT_PRICE",
     "TT_VALUE",
 ]
+#: Kept beside the fact's columns in storage: the load that inserted the row.
+LOAD = "LOAD_AT"
 LOOKBACK_DAYS = 1
 
 
@@ -112,7 +114,7 @@ def incremental_fact_rows(
     mark: int | None = None,
     max_rounds: int = 10_000,
 ) -> DataFrame:
-    """Fact rows that the pending loads insert, as if each batch were loaded in turn.
+    """Fact rows that the pending loads insert, as if each batch were loaded in turn, with ``LOAD_AT``.
 
     ``existing`` is the stored fact (or None) and ``mark`` its largest
     TT_INGESTION in UTC epoch microseconds.  ``loads`` holds one ``LOAD_AT`` per landing batch.
@@ -194,6 +196,7 @@ def _attach(chosen: DataFrame, orders: DataFrame, pizzas: DataFrame, versions: D
         "NR_QUANTITY",
         "FT_PRICE",
         line_value("NR_QUANTITY", "FT_PRICE").alias("TT_VALUE"),
+        LOAD,
     )
 
 
@@ -265,6 +268,25 @@ def ingredient_use(fact: DataFrame, versions: DataFrame, bridge: DataFrame, ingr
     )
 
 
+def daily_run_use(fact: DataFrame, versions: DataFrame, pairs: DataFrame, loads: DataFrame) -> DataFrame:
+    """The snapshot rows that one run after each load stores, all runs in one pass.
+
+    The run after a load counts the day before the load's UTC date, over the fact rows
+    (``LOAD_AT``) and bridge pairs (``LINKED_AT``) that were there by then, and stores
+    the ingredients that the day does not have yet.  Later runs of the same day,
+    after another load on one date, therefore only add ingredients.  Returns
+    ``DK_INVENTORY_SNAPSHOT``, ``CD_INGREDIENT``, ``NR_QUANTITY`` and ``LOAD_AT`` of the run.
+    """
+    runs = loads.select(F.col(LOAD).alias("RUN_AT"), date_key(F.date_sub(utc_date(LOAD), 1)).alias("DAY"))  # one row per batch
+    lines = fact.groupBy("DK_CREATE_ORDER", "CD_PIZZA", LOAD).agg(F.count(F.lit(1)).alias("N"))
+    there = lines.join(F.broadcast(runs), (F.col("DK_CREATE_ORDER") == F.col("DAY")) & (F.col(LOAD) <= F.col("RUN_AT")))
+    counted = there.join(versions.select("CD_PIZZA", "CD_DURABLE_PIZZA"), "CD_PIZZA").groupBy("DAY", "RUN_AT", "CD_DURABLE_PIZZA").agg(F.sum("N").alias("N"))
+    used = counted.join(pairs, "CD_DURABLE_PIZZA").where(F.col("LINKED_AT") <= F.col("RUN_AT"))
+    per_run = used.groupBy("DAY", "CD_INGREDIENT", "RUN_AT").agg(F.sum("N").alias("N"))
+    first = per_run.groupBy("DAY", "CD_INGREDIENT").agg(F.min(F.struct("RUN_AT", "N")).alias("r"))
+    return first.select(F.col("DAY").alias("DK_INVENTORY_SNAPSHOT"), "CD_INGREDIENT", F.col("r.N").cast("long").alias("NR_QUANTITY"), F.col("r.RUN_AT").alias(LOAD))
+
+
 def ingredient_lines(fact: DataFrame, versions: DataFrame, bridge: DataFrame) -> DataFrame:
     """Every fact line expanded to the ingredients of its durable product."""
     durable = versions.select("CD_PIZZA", "CD_DURABLE_PIZZA")

@@ -17,14 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenhouse.operators.checkpoints import reliable_checkpoint
-from ovenhouse.operators.incremental import high_water_mark, scan_incremental
+from ovenhouse.operators.incremental import high_water_mark, mark_literal, scan_incremental
 from ovenhouse.operators.relational import merge_insert
 from ovenhouse.plans import audits, dimensions, facts, layers, quality
 from ovenhouse.schemas import LANDED, LAYER_NAME, PARTITION_COLUMNS, PARTITIONED
 from ovenhouse.sources.store import TableStore
 
 GOLD_TABLES = ["dm_date", "dm_pizza", "dm_ingredient", "bd_bridge_ingredients_pizzas", "ft_orders", "ft_inventory"]
-REPLACED = {"dm_date", "dm_pizza", "dm_ingredient", "ft_orphan_lines"}
+REPLACED = {"dm_date", "ft_orphan_lines"}
+#: Tables in which a later row of a key takes the place of the earlier one.
+KEYED = {"dm_pizza": ["CD_PIZZA"], "dm_ingredient": ["CD_INGREDIENT"], "gold_load_log": ["TT_INGESTION", "table_name"]}
+#: Columns that only the loader needs: the landing batch that brought a row in.
+LOADED_AT = {"dm_pizza": "OPENED_AT", "dm_ingredient": "FIRST_LISTED", "bd_bridge_ingredients_pizzas": "LINKED_AT", "ft_orders": facts.LOAD}
 CHECK_BOUNDS = {"price_range": (0, 100), "quantity_range": (0, 10)}
 
 
@@ -70,7 +74,12 @@ class WarehouseLoader:
 
     # -- storage helpers --------------------------------------------------------
     def read(self, table: str) -> DataFrame | None:
-        return self.store.read(table, latest_only=table in REPLACED)
+        df = self._with_loads(table)
+        return df if df is None or table not in LOADED_AT else df.drop(LOADED_AT[table])
+
+    def _with_loads(self, table: str) -> DataFrame | None:
+        """A table with the column that names the landing batch of each row."""
+        return self.store.read(table, latest_only=table in REPLACED, keys=KEYED.get(table, ()))
 
     def exists(self, table: str) -> bool:
         return self.store.exists(table)
@@ -120,10 +129,10 @@ class WarehouseLoader:
         part = PARTITION_COLUMNS if source in PARTITIONED else None
         self._append(bronze_table(source), layers.to_bronze(new, source), part)
 
-    def load_micro_batch(self, source: str, rows: DataFrame, load: int) -> None:
-        """Write streamed rows to quarantine, bronze and silver as load ``load`` of each.
+    def load_micro_batch(self, source: str, rows: DataFrame, epoch: int) -> None:
+        """Write a stream's micro-batch to quarantine, bronze and silver.
 
-        One landing batch may be spread over several micro-batches, so the load id
+        One landing batch may be spread over several micro-batches, so the epoch
         decides what is new, not the batch stamp; a repeated micro-batch replaces itself.
         """
         part = PARTITION_COLUMNS if source in PARTITIONED else None
@@ -132,7 +141,7 @@ class WarehouseLoader:
         if source in layers.QUARANTINE:
             written.insert(0, (f"quarantine_{LAYER_NAME[source]}", layers.QUARANTINE[source](rows), None))
         for table, df, by in written:
-            self.store.write_load(table, df, load, by)
+            self.store.write_micro_batch(table, df, epoch, by)
             self._committed(table)
 
     def load_silver(self, source: str, strict: bool = False) -> None:
@@ -164,25 +173,45 @@ class WarehouseLoader:
 
     # -- gold ---------------------------------------------------------------------
     def load_gold(self) -> None:
-        """Dimensions, bridge and facts from silver; independent writes run as concurrent jobs."""
+        """Dimensions, bridge and facts from the silver loads that gold has not taken up yet.
+
+        Without such loads nothing is read.  Otherwise their landing batches name the
+        products and recipes to look at; all others keep their stored rows.
+        """
+        done = self.store.read_state("gold")
+        inputs = {silver_table(t): max(self.store.committed_loads(silver_table(t)), default=0) for t in LANDED}
+        if done == inputs:
+            return
         s = self.silver()
-        # Keyed tables are materialized when built, so the writers below share them.
-        versions = dimensions.product_versions(s["pizzas"], s["pizza_types"])
-        ingredients = dimensions.recipe_ingredients(s["pizza_types"])
-        ingredient_dim = dimensions.dim_ingredient(ingredients)
+        fresh = [self.store.read(t, after=done.get(t, 0)) for t in inputs]
+        batches = reliable_checkpoint(facts.load_stamps(*(df for df in fresh if df is not None)))
+
+        def landed(df: DataFrame, at: str = "TT_INGESTION") -> DataFrame:
+            """The rows of these batches; there is one batch a day, so their list is broadcast."""
+            return df.join(F.broadcast(batches.select(F.col(facts.LOAD).alias(at))), at, "left_semi")
+
+        touched = reliable_checkpoint(dimensions.touched_products(s["pizzas"], landed(s["pizzas"]), landed(s["pizza_types"])))
+        pizzas = s["pizzas"].join(touched, "CD_PIZZA", "left_semi")
+        recipes = s["pizza_types"].join(pizzas.select("CD_PIZZA_TYPE"), "CD_PIZZA_TYPE", "left_semi")
+        history = reliable_checkpoint(dimensions.version_history(pizzas, recipes))
+        listed = reliable_checkpoint(dimensions.recipe_ingredients(landed(s["pizza_types"])))
 
         def calendar() -> None:
             if self.read("dm_date") is None:
                 self.store.replace("dm_date", dimensions.dim_date(self.spark, *self.calendar))
                 self._committed("dm_date")
 
-        def bridge() -> None:
-            pairs = dimensions.bridge_pairs(s["pizzas"], s["pizza_types"], ingredients)
-            new = dimensions.bridge_ingredients(pairs, ingredient_dim, versions).select("CD_INGREDIENT", "CD_DURABLE_PIZZA")
-            stored = self.read("bd_bridge_ingredients_pizzas")
-            if stored is not None:
-                new = merge_insert(stored, new, ["CD_INGREDIENT", "CD_DURABLE_PIZZA"])
-            self._append("bd_bridge_ingredients_pizzas", new)
+        _parallel(
+            calendar,
+            lambda: self._append_changes("dm_pizza", dimensions.changed_versions(self._with_loads("dm_pizza"), history)),
+            lambda: self._append_changes("dm_ingredient", dimensions.changed_ingredients(self._with_loads("dm_ingredient"), listed)),
+        )
+        versions, ingredient_dim = self._with_loads("dm_pizza"), self._with_loads("dm_ingredient")
+        key = ["CD_INGREDIENT", "CD_DURABLE_PIZZA"]
+        used = dimensions.bridge_pairs(pizzas, recipes, dimensions.recipe_ingredients(recipes))
+        pairs = reliable_checkpoint(dimensions.bridge_ingredients(used, ingredient_dim, versions).select(*key, "LINKED_AT"))
+        bridge = self.read("bd_bridge_ingredients_pizzas")
+        new_pairs = reliable_checkpoint(pairs if bridge is None else merge_insert(bridge, pairs, key).select(*pairs.columns))
 
         def fact() -> None:
             mark = self._mark("ft_orders")
@@ -192,23 +221,56 @@ class WarehouseLoader:
             new_rows = facts.incremental_fact_rows(
                 lines, s["pizza_orders"], s["pizzas"], versions, facts.load_stamps(*s.values()),
                 existing=self.read("ft_orders"), mark=mark,
-            ).select(*facts.FACT_COLUMNS)
+            ).select(*facts.FACT_COLUMNS, facts.LOAD)
             self._append("ft_orders", new_rows)
 
-        _parallel(
-            calendar,
-            lambda: self._replace_if_changed("dm_pizza", dimensions.dim_product(versions)),
-            lambda: self._replace_if_changed("dm_ingredient", ingredient_dim),
-            bridge,
-            fact,
-        )
-        stored_fact = self.read("ft_orders")
+        _parallel(lambda: self._append_changes("bd_bridge_ingredients_pizzas", new_pairs), fact)
+        first = high_water_mark(batches.select(F.min(facts.LOAD).alias(facts.LOAD)), facts.LOAD)
+        loaded = self._with_loads("ft_orders").where(F.col(facts.LOAD) >= mark_literal(first or 0))
+        self._append_changes("gold_load_log", audits.gold_load_log(batches, history, listed, ingredient_dim, pairs, loaded))
+        # A day can only gain ingredients through new lines or new bridge pairs.
+        days = [r[0] for r in loaded.select("DK_CREATE_ORDER").distinct().collect()] if new_pairs.isEmpty() else None
         _parallel(
             lambda: self._replace_if_changed(
-                "ft_orphan_lines", facts.orphan_lines(s["order_details"], stored_fact, s["pizza_orders"], s["pizzas"])
+                "ft_orphan_lines", facts.orphan_lines(s["order_details"], self.read("ft_orders"), s["pizza_orders"], s["pizzas"])
             ),
-            lambda: self.snapshot_inventory(days=None),
+            lambda: self.snapshot_inventory(days),
         )
+        self.store.write_state("gold", inputs)
+
+    def _append_changes(self, table: str, rows: DataFrame) -> None:
+        """Append new and changed rows, if there are any; a table that does not exist yet is made in any case."""
+        rows = reliable_checkpoint(rows)
+        if not self.exists(table) or not rows.isEmpty():
+            self._append(table, rows)
+
+    def snapshot_daily_runs(self) -> DataFrame:
+        """Store what one snapshot run after each load would have stored; returns the stored rows.
+
+        Every run counts the day before its landing batch.  Pairs of day and ingredient
+        that are stored already stay as they are.
+        """
+        table = "ft_inventory_daily_runs"
+        runs = facts.daily_run_use(
+            self._with_loads("ft_orders"), self.read("dm_pizza"), self._with_loads("bd_bridge_ingredients_pizzas"),
+            self.read("gold_load_log").select(F.col("TT_INGESTION").alias(facts.LOAD)).distinct(),
+        ).drop(facts.LOAD)
+        stored = self.read(table)
+        self._append_changes(table, runs if stored is None else merge_insert(stored, runs, ["DK_INVENTORY_SNAPSHOT", "CD_INGREDIENT"]))
+        return self.read(table)
+
+    def compact(self) -> DataFrame:
+        """Merge the small files of every stored table; rows and data files of each, before and after."""
+        rows = []
+        tables = [(layer, LAYER_NAME[t], f"{layer}_{LAYER_NAME[t]}", PARTITION_COLUMNS if t in PARTITIONED else ()) for layer in ("bronze", "silver") for t in LANDED]
+        for layer, name, table, by in [*tables, *(("gold", t, t, ()) for t in GOLD_TABLES)]:
+            latest = table in REPLACED
+            before = self.store.data_files(table, latest)
+            if self.store.compact(table, by, latest, KEYED.get(table, ())):
+                self._committed(table)
+            stored = self.read(table)
+            rows.append((layer, name, 0 if stored is None else stored.count(), before, self.store.data_files(table, latest)))
+        return self.spark.createDataFrame(rows, "layer string, table_name string, rows long, files_before long, files_after long")
 
     def snapshot_inventory(self, days: list[int] | None) -> DataFrame:
         """Insert the (day, ingredient) counts not yet stored; ``days`` as yyyymmdd keys, None for all."""
@@ -237,8 +299,8 @@ class WarehouseLoader:
         lines = s["order_details"].join(missed, facts.LINE, "left_semi")
         found = facts.full_reload_fact_rows(lines, s["pizza_orders"], s["pizzas"], self.read("dm_pizza"))
         found = reliable_checkpoint(merge_insert(fact, found, [facts.LINE]).select(*facts.FACT_COLUMNS))
-        if not found.isEmpty():
-            self._append("ft_orders", found)
+        if not found.isEmpty():  # no landing batch brought them in
+            self._append("ft_orders", found.withColumn(facts.LOAD, F.lit(None).cast("timestamp")))
         if not missed.isEmpty():
             self.store.replace("ft_orphan_lines", orphans.where(F.col("reason") != "missed_lookback"))
             self._committed("ft_orphan_lines")

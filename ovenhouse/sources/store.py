@@ -3,20 +3,31 @@
 Each write goes to a fresh ``load_id=N`` folder under the table's folder and
 becomes visible only once Spark's commit protocol has written its
 ``_SUCCESS`` marker.  Readers of an append table take every committed load;
-readers of a replaced table take the newest committed load.  A write that dies
-half-way therefore leaves nothing that a reader or a restarted load counts.
+readers of a replaced table take the newest committed load; readers of a keyed
+table take the newest row of each key, so an update appends changed rows alone.
+A write that dies half-way therefore leaves nothing that a reader or a restarted
+load counts.  Compaction writes one load that stands for earlier ones: the list of
+those is stored first and counts only once the new load is committed.  Folders that
+no reader needs any more stay for the store's retention rules to delete.
 This assumes a single writer per table, which is how the loader is scheduled.
 """
 
 from __future__ import annotations
 
 import json
+import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ovenhouse.operators.relational import latest_per_key
+
 LOAD_COLUMN = "load_id"
+SUPERSEDED = "_supersedes"
+#: Data files of compacted tables have about this size at most.
+FILE_BYTES = 128 << 20
 
 
 class TableStore:
@@ -58,8 +69,12 @@ class TableStore:
     def table_path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def _names(self, folder: str) -> list[str]:
+        p, fs = self._fs(folder)
+        return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
     def committed_loads(self, table: str) -> list[int]:
-        """Load ids whose write finished, in increasing order."""
+        """Load ids whose write finished and that no later load stands for, in increasing order."""
         base = self.table_path(table)
         p, fs = self._fs(base)
         if not fs.exists(p):
@@ -70,19 +85,22 @@ class TableStore:
             if status.isDirectory() and name.startswith(f"{LOAD_COLUMN}="):
                 if fs.exists(self._Path(f"{base}/{name}/_SUCCESS")):
                     loads.append(int(name.split("=", 1)[1]))
-        return sorted(loads)
+        gone: set[int] = set()
+        for name in self._names(f"{base}/{SUPERSEDED}"):
+            if int(name) in loads:
+                gone.update(json.loads(self._read_text(f"{base}/{SUPERSEDED}/{name}")))
+        return sorted(set(loads) - gone)
 
     def _next_load(self, table: str) -> int:
+        """An id above all that were ever taken, be it by an unfinished write."""
         base = self.table_path(table)
-        p, fs = self._fs(base)
-        if not fs.exists(p):
-            return 1
-        ids = [
-            int(s.getPath().getName().split("=", 1)[1])
-            for s in fs.listStatus(p)
-            if s.getPath().getName().startswith(f"{LOAD_COLUMN}=")
-        ]
-        return max(ids, default=0) + 1
+        written = [name.split("=", 1)[1] for name in self._names(base) if name.startswith(f"{LOAD_COLUMN}=")]
+        return max(map(int, [*written, *self._names(f"{base}/{SUPERSEDED}"), *self._stream_loads(table).values()]), default=0) + 1
+
+    def _stream_loads(self, table: str) -> dict[str, int]:
+        """The load id of each micro-batch that streams have written, by ``stream-epoch``."""
+        names = self._names(f"{self.table_path(table)}/_streams")
+        return {name.rsplit("=", 1)[0]: int(name.rsplit("=", 1)[1]) for name in names}
 
     def schema(self, table: str) -> T.StructType | None:
         path = f"{self.table_path(table)}/_schema.json"
@@ -94,16 +112,20 @@ class TableStore:
         return bool(self.committed_loads(table))
 
     # -- reads -----------------------------------------------------------------
-    def read(self, table: str, latest_only: bool = False) -> DataFrame | None:
-        """The committed rows of a table, or None when it is missing."""
-        loads = self.committed_loads(table)
+    def read(self, table: str, latest_only: bool = False, keys: Sequence[str] = (), after: int = 0) -> DataFrame | None:
+        """The committed rows of a table, or None when it is missing.
+
+        With ``keys``, the newest row of each key; with ``after``, only the loads after that one.
+        """
+        loads = [load for load in self.committed_loads(table) if load > after]
         schema = self.schema(table)
         if not loads or schema is None:
             return None
         full = T.StructType([*schema.fields, T.StructField(LOAD_COLUMN, T.IntegerType())])
-        df = self.spark.read.schema(full).parquet(self.table_path(table))
+        base = self.table_path(table)
         wanted = [loads[-1]] if latest_only else loads
-        return df.where(F.col(LOAD_COLUMN).isin(wanted)).drop(LOAD_COLUMN)
+        df = self.spark.read.schema(full).option("basePath", base).parquet(*(f"{base}/{LOAD_COLUMN}={load}" for load in wanted))
+        return (latest_per_key(df, keys, LOAD_COLUMN) if keys and len(wanted) > 1 else df).drop(LOAD_COLUMN)
 
     # -- writes ----------------------------------------------------------------
     def _write(self, table: str, df: DataFrame, partition_by: list[str] | None) -> int:
@@ -123,13 +145,18 @@ class TableStore:
             df = df.select(*stored.fieldNames())
         return self._write(table, df, partition_by)
 
-    def write_load(self, table: str, df: DataFrame, load: int, partition_by: list[str] | None = None) -> None:
-        """Write ``df`` as load ``load``, replacing an unfinished or earlier attempt of the same load.
+    def write_micro_batch(self, table: str, df: DataFrame, epoch: int, partition_by: list[str] | None = None) -> None:
+        """Write ``df`` as the load of a stream's micro-batch, replacing an earlier attempt of the same one.
 
-        Streaming micro-batches use their epoch id as the load id, so a
-        micro-batch that is run again after a failure rewrites its own folder
-        instead of adding rows twice.
+        Called inside ``foreachBatch``.  The stream's id, which its checkpoint keeps,
+        and the epoch decide which load that is, so a micro-batch that runs again
+        rewrites its own folder, and loads of other streams and of batch jobs stay.
         """
+        stream = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+        load = self._stream_loads(table).get(f"{stream}-{epoch}")
+        if load is None:
+            load = self._next_load(table)
+            self._write_text(f"{self.table_path(table)}/_streams/{stream}-{epoch}={load}", "")
         if self.schema(table) is None:
             self._write_text(f"{self.table_path(table)}/_schema.json", df.schema.json())
         stored = self.schema(table)
@@ -141,3 +168,49 @@ class TableStore:
     def replace(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Replace the table: readers switch to the new load only once it is complete."""
         return self._write(table, df, partition_by)
+
+    # -- state -------------------------------------------------------------------
+    def read_state(self, name: str) -> dict:
+        """Facts about finished work that a job keeps beside the tables."""
+        path = f"{self.root}/_state/{name}.json"
+        return json.loads(self._read_text(path)) if self._exists(path) else {}
+
+    def write_state(self, name: str, state: dict) -> None:
+        self._write_text(f"{self.root}/_state/{name}.json", json.dumps(state))
+
+    # -- maintenance -----------------------------------------------------------
+    def data_files(self, table: str, latest_only: bool = False) -> int:
+        """How many data files a reader of the table opens."""
+        df = self.read(table, latest_only)
+        return 0 if df is None else len(df.inputFiles())
+
+    def compact(self, table: str, partition_by: Sequence[str] = (), latest_only: bool = False, keys: Sequence[str] = (), file_bytes: int = FILE_BYTES) -> bool:
+        """Merge a table's small files; returns whether anything was rewritten.
+
+        Every partition, or the whole table without ``partition_by``, ends in as few
+        files of ``file_bytes`` as hold it.  Rows stay as readers see them, repeated
+        ones included.  Readers switch to the new files once all are complete.
+        """
+        rows = self.read(table, latest_only, keys)
+        if rows is None:
+            return False
+        loads = self.committed_loads(table)[-1 if latest_only else 0 :]
+        files = self.read(table, latest_only).select(*partition_by, F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("bytes")).distinct()
+        # One row per partition: a number bounded by the calendar.
+        sizes = files.groupBy(*partition_by).agg(F.sum("bytes").alias("bytes")).collect()
+        parts = [(*(r[c] for c in partition_by), max(1, math.ceil((r.bytes or 0) / file_bytes))) for r in sizes]
+        if len(loads) == 1 and self.data_files(table, latest_only) <= sum(p[-1] for p in parts):
+            return False
+        if partition_by:
+            schema = T.StructType([*(rows.schema[c] for c in partition_by), T.StructField("_files", T.IntegerType())])
+            match = [rows[c].eqNullSafe(F.col(f"p.{c}")) for c in partition_by]
+            files_of = F.broadcast(self.spark.createDataFrame(parts, schema)).alias("p")
+            dealt = rows.join(files_of, match).select(*(rows[c] for c in rows.columns), F.pmod(F.xxhash64(*(rows[c] for c in rows.columns)), "_files").alias("_file"))
+            merged = dealt.repartition(*partition_by, "_file").drop("_file")
+        else:
+            merged = rows.repartition(parts[0][-1]) if parts[0][-1] > 1 else rows.coalesce(1)
+        load = self._next_load(table)
+        self._write_text(f"{self.table_path(table)}/{SUPERSEDED}/{load}", json.dumps(loads))
+        writer = merged.write.mode("errorifexists").option("compression", "zstd")
+        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(f"{self.table_path(table)}/{LOAD_COLUMN}={load}")
+        return True

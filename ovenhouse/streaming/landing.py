@@ -1,8 +1,8 @@
 """Streams over landing files: bronze and silver copies, batch tallies, fact feed, daily totals.
 
 Sinks are exactly-once: the Parquet file sink commits through its own
-metadata log, and ``foreachBatch`` sinks write each micro-batch into a folder
-named after its epoch id, so a replayed epoch overwrites its own output.
+metadata log, and ``foreachBatch`` sinks write each micro-batch as one load of its
+stream, so a replayed epoch overwrites its own output and nothing else.
 """
 
 from __future__ import annotations
@@ -71,8 +71,8 @@ def stream_orders_to_silver(spark: SparkSession, landing_path: str, store: Table
 
     def write(batch: DataFrame, epoch: int) -> None:
         bronze = layers.to_bronze(batch, "pizza_orders")
-        store.write_load("bronze_orders", bronze, epoch + 1, PARTITION_COLUMNS)
-        store.write_load("silver_orders", layers.silver_orders(bronze), epoch + 1, PARTITION_COLUMNS)
+        store.write_micro_batch("bronze_orders", bronze, epoch, PARTITION_COLUMNS)
+        store.write_micro_batch("silver_orders", layers.silver_orders(bronze), epoch, PARTITION_COLUMNS)
 
     writer = landing_stream(spark, landing_path, "pizza_orders").writeStream.foreachBatch(write).option(
         "checkpointLocation", checkpoint
@@ -100,7 +100,7 @@ def stream_landing_batch_totals(spark: SparkSession, landing_path: str, store: T
     """A live, checkpointed tally per landing batch; the table holds the latest complete result."""
 
     def write(batch: DataFrame, epoch: int) -> None:
-        store.write_load("landing_batch_totals", batch, epoch + 1)
+        store.write_micro_batch("landing_batch_totals", batch, epoch)
 
     tally = batch_tally(landing_stream(spark, landing_path, "order_details"))
     writer = tally.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -128,7 +128,7 @@ def stream_fact_orders(spark: SparkSession, landing_dir: str, store: TableStore,
         for table, rows in raw.items():
             loader.load_bronze(table, rows)
             loader.load_silver(table)
-        loader.load_micro_batch("order_details", batch, epoch + 1)
+        loader.load_micro_batch("order_details", batch, epoch)
         loader.load_gold()
 
     path = f"{landing_dir.rstrip('/')}/order_details.parque[t]"
@@ -182,7 +182,7 @@ def stream_daily_sales_by_order_date(spark: SparkSession, landing_dir: str, stor
             F.sum("qty").cast("long").alias("pizzas"),
             F.sum(F.col("qty").cast("decimal(10,0)") * F.col("FT_PRICE")).cast("decimal(38,2)").alias("value"),
         )
-        store.write_load("daily_sales_increments", day, epoch + 1)
+        store.write_micro_batch("daily_sales_increments", day, epoch)
 
     writer = joined.writeStream.outputMode("append").foreachBatch(add).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="5 minutes")
