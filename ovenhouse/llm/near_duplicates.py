@@ -94,6 +94,10 @@ def _compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], names=["a", "b", "common", "total"])
 
 
+#: Up to so many pairs go to all executors, in about 60 MB, and find their texts there.
+BROADCAST_PAIRS = 1 << 20
+
+
 def compare_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Exact shingle counts of pairs of texts: ``a``, ``b``, ``common`` and ``total`` (of the union).
 
@@ -104,7 +108,9 @@ def compare_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     dealt = pairs.select("a", "b", F.pmod(F.xxhash64("b"), "parts").alias("salt"))
     members = dealt.select(F.col("b").alias("id"), "a", "salt", "b")
     leaders = dealt.select(F.col("a").alias("id"), "a", "salt", F.lit(None).cast("long").alias("b")).distinct()
-    sent = members.union(leaders).join(texts, "id").select("a", "salt", "b", "text")
+    groups = members.union(leaders)
+    # More pairs than that are shuffled to their texts, which then move twice.
+    sent = (F.broadcast(groups) if pairs.count() <= BROADCAST_PAIRS else groups).join(texts, "id").select("a", "salt", "b", "text")
     return sent.repartition("a", "salt").sortWithinPartitions("a", "salt", "b").mapInArrow(lean(_compare_batches), "a long, b long, common long, total long")
 
 
