@@ -63,8 +63,8 @@ def _stored_silver(spark: SparkSession, landing_dir: str, source: str) -> DataFr
     return loader.read(silver_table(source))
 
 
-def _load_source(spark: SparkSession, landing_dir: str, source: str) -> WarehouseLoader:
-    loader = WarehouseLoader(spark, new_store(spark))
+def _load_source(spark: SparkSession, landing_dir: str, source: str, store: TableStore | None = None) -> WarehouseLoader:
+    loader = WarehouseLoader(spark, store or new_store(spark))
     raw = spark.read.parquet(landed_path(landing_dir, source))
     loader.validate({source: raw}, [source])
     loader.load_bronze(source, raw)
@@ -131,17 +131,17 @@ def validate_raw_schema(spark, landing_dir):
 
 def quarantine_order_details(spark, landing_dir):
     """Order lines set aside with the reason they cannot load cleanly."""
-    return layers.quarantine_order_details(read_landed(spark, landing_dir, "order_details"))
+    return _load_source(spark, landing_dir, "order_details").read("quarantine_order_details")
 
 
 def quarantine_pizza_orders(spark, landing_dir):
     """Order headers set aside because their order time cannot be built."""
-    return layers.quarantine_pizza_orders(read_landed(spark, landing_dir, "pizza_orders"))
+    return _load_source(spark, landing_dir, "pizza_orders").read("quarantine_orders")
 
 
 def quarantine_pizzas(spark, landing_dir):
     """Product rows set aside for an unknown size or an impossible price."""
-    return layers.quarantine_pizzas(read_landed(spark, landing_dir, "pizzas"))
+    return _load_source(spark, landing_dir, "pizzas").read("quarantine_pizzas")
 
 
 def batch_duplicate_keys(spark, landing_dir):
@@ -203,14 +203,14 @@ class _Stop(Exception):
     pass
 
 
-def resume_after_interrupted_load(spark, landing_dir, stop_after_writes: int = 9):
+def resume_after_interrupted_load(spark, landing_dir, stop_after_writes: int = 13):
     """Gold row counts after a load stopped after some committed write and was restarted."""
     store = new_store(spark)
     writes = {"n": 0}
 
     def stop(_table: str) -> None:
         writes["n"] += 1
-        if writes["n"] == stop_after_writes:
+        if writes["n"] >= stop_after_writes:  # what runs beside it stops too
             raise _Stop()
 
     raw = landed_tables(spark, landing_dir)
@@ -257,9 +257,12 @@ def recover_missed_lines(spark, landing_dir):
 
 def inventory_snapshot_for_day(spark, landing_dir, day: dt.date = SNAPSHOT_DAY):
     """The scheduled snapshot of one day: ingredient use inserted once per (day, ingredient)."""
-    w = warehouse_for(spark, landing_dir)
+    loader = _loaded(spark, landing_dir, gold=True)
     key = day.year * 10000 + day.month * 100 + day.day
-    return w.fact_inventory.where(F.col("DK_INVENTORY_SNAPSHOT") == key)
+    loader.snapshot_inventory([key])
+    names = loader.read("dm_ingredient").select("CD_INGREDIENT", "NM_INGREDIENT")
+    stored = loader.read("ft_inventory").where(F.col("DK_INVENTORY_SNAPSHOT") == key)
+    return stored.join(names, "CD_INGREDIENT").select("DK_INVENTORY_SNAPSHOT", "CD_INGREDIENT", "NM_INGREDIENT", "NR_QUANTITY")
 
 
 # ---------------------------------------------------------------- dimensions
@@ -275,10 +278,11 @@ def dim_product_scd2(spark, landing_dir):
 
 def dim_product_full_rebuild(spark, landing_dir):
     """The type-2 product dimension rebuilt in one load, keys 1..n."""
-    w = warehouse_for(spark, landing_dir)
-    return dimensions.dim_product(
-        dimensions.product_versions(w.silver["pizzas"], w.silver["pizza_types"], by_batch=False)
-    )
+    store = new_store(spark)
+    for source in ("pizzas", "pizza_types"):
+        loader = _load_source(spark, landing_dir, source, store)
+        loader.load_silver(source)
+    return loader.rebuild_products()
 
 
 def dim_ingredient(spark, landing_dir):
@@ -336,7 +340,7 @@ def fact_orders(spark, landing_dir):
 
 def fact_orders_full_reload(spark, landing_dir):
     """The sales fact rebuilt from all silver history in one load."""
-    return warehouse_for(spark, landing_dir).fact_orders_full_reload
+    return _loaded(spark, landing_dir, gold=True).reload_fact()
 
 
 def fact_orphan_lines(spark, landing_dir):

@@ -30,13 +30,12 @@ def assign_consecutive_keys(
 
     ``order`` must be a total order over the rows (ties would make keys depend
     on the run).  ``offset`` may be a literal or a column, for example the
-    largest key already stored, joined onto every row.
+    largest key already stored, joined onto every row.  Without ``num_partitions``
+    adaptive execution sizes the partitions by the rows there are.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = (
-        df.repartitionByRange(max(n, 1), *order_cols)
+        df.repartitionByRange(*([num_partitions] if num_partitions else []), *order_cols)
         .sortWithinPartitions(*order_cols)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id() - F.col("_part").cast("long") * _PARTITION_SHIFT)

@@ -244,6 +244,25 @@ class WarehouseLoader:
         if not self.exists(table) or not rows.isEmpty():
             self._append(table, rows)
 
+    def rebuild_products(self) -> DataFrame:
+        """Replace the product dimension by one built from all silver history, with fresh keys.
+
+        Tables that hold the old keys must be reloaded afterwards (``reload_fact``).
+        """
+        s = self.silver()
+        versions = dimensions.product_versions(s["pizzas"], s["pizza_types"], by_batch=False)
+        self.store.replace("dm_pizza", versions.select(*dimensions.DIM_PRODUCT_COLUMNS, "OPENED_AT"))
+        self._committed("dm_pizza")
+        return self.read("dm_pizza")
+
+    def reload_fact(self) -> DataFrame:
+        """Replace the sales fact by one load of all silver history; corrections re-sent later win."""
+        s = self.silver()
+        rows = facts.full_reload_fact_rows(s["order_details"], s["pizza_orders"], s["pizzas"], self.read("dm_pizza"))
+        self.store.replace("ft_orders", rows.withColumn(facts.LOAD, F.col("TT_INGESTION")))
+        self._committed("ft_orders")
+        return self.read("ft_orders")
+
     def snapshot_daily_runs(self) -> DataFrame:
         """Store what one snapshot run after each load would have stored; returns the stored rows.
 

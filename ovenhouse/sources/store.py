@@ -128,10 +128,12 @@ class TableStore:
         return (latest_per_key(df, keys, LOAD_COLUMN) if keys and len(wanted) > 1 else df).drop(LOAD_COLUMN)
 
     # -- writes ----------------------------------------------------------------
-    def _write(self, table: str, df: DataFrame, partition_by: list[str] | None) -> int:
+    def _write(self, table: str, df: DataFrame, partition_by: Sequence[str] | None, instead_of: Sequence[int] = ()) -> int:
         if self.schema(table) is None:
             self._write_text(f"{self.table_path(table)}/_schema.json", df.schema.json())
         load = self._next_load(table)
+        if instead_of:
+            self._write_text(f"{self.table_path(table)}/{SUPERSEDED}/{load}", json.dumps(list(instead_of)))
         writer = df.write.mode("errorifexists").option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -167,7 +169,7 @@ class TableStore:
 
     def replace(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Replace the table: readers switch to the new load only once it is complete."""
-        return self._write(table, df, partition_by)
+        return self._write(table, df, partition_by, self.committed_loads(table))
 
     # -- state -------------------------------------------------------------------
     def read_state(self, name: str) -> dict:
@@ -209,8 +211,5 @@ class TableStore:
             merged = dealt.repartition(*partition_by, "_file").drop("_file")
         else:
             merged = rows.repartition(parts[0][-1]) if parts[0][-1] > 1 else rows.coalesce(1)
-        load = self._next_load(table)
-        self._write_text(f"{self.table_path(table)}/{SUPERSEDED}/{load}", json.dumps(loads))
-        writer = merged.write.mode("errorifexists").option("compression", "zstd")
-        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(f"{self.table_path(table)}/{LOAD_COLUMN}={load}")
+        self._write(table, merged, partition_by, loads)
         return True

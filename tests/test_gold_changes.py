@@ -130,3 +130,25 @@ def test_streams_leave_earlier_loads_alone(spark, scratch):
     for n, checkpoint in enumerate(("first", "first", "second")):
         stream_orders_to_silver(spark, f"{landing}/pizza_orders.parque[t]", store, f"{scratch}/{checkpoint}")
         assert loader.read("bronze_orders").count() == 1 + 3 * (1 if n < 2 else 2)
+
+
+def test_a_failed_replacement_leaves_the_old_table(spark, scratch):
+    store = TableStore(spark, f"{scratch}/store")
+    store.append("t", spark.createDataFrame([(1,), (2,)], "n int"))
+    with pytest.raises(Exception, match="broken on purpose"):
+        store.replace("t", spark.range(3).select(F.when(F.col("id") == 2, F.raise_error(F.lit("broken on purpose"))).otherwise(1).cast("int").alias("n")))
+    assert sorted(r.n for r in store.read("t").collect()) == [1, 2]
+    store.replace("t", spark.createDataFrame([(7,)], "n int"))
+    assert [r.n for r in store.read("t").collect()] == [7]
+
+
+def test_rebuilt_products_and_reloaded_fact_replace_the_stored_ones(spark, raw, scratch):
+    loader = load(WarehouseLoader(spark, TableStore(spark, f"{scratch}/store")), raw)
+    before = {tuple(r)[2:] for r in loader.read("dm_pizza").collect()}
+    products = loader.rebuild_products().collect()
+    assert {tuple(r)[2:] for r in products} == before and sorted(r.CD_PIZZA for r in products) == list(range(1, len(products) + 1))
+    current = {r.CD_SOURCE_PIZZA_CODE: r.CD_PIZZA for r in products if r.CURRENT_INDICATOR}
+    fact = {r.CD_ORDER_DETAILS: (r.CD_PIZZA, r.NR_QUANTITY) for r in loader.reload_fact().collect()}
+    assert fact == {
+        1: (current["r1_m"], 2), 2: (current["r2_m"], 1), 3: (current["r1_l"], None), 4: (current["r1_m"], 3), 6: (current["r1_l"], 2), 7: (current["r2_m"], 11),
+    }
