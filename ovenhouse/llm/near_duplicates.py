@@ -94,8 +94,13 @@ def _compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], names=["a", "b", "common", "total"])
 
 
-#: Up to so many pairs go to all executors, in about 60 MB, and find their texts there.
-BROADCAST_PAIRS = 1 << 20
+#: Tables of up to so many rows of a few numbers go to all executors, in about 60 MB, to meet texts there.
+BROADCAST_ROWS = 1 << 20
+
+
+def _to_texts(numbers: DataFrame, rows: int) -> DataFrame:
+    """``numbers`` for a join with texts: broadcast if they are few, else both sides are shuffled."""
+    return F.broadcast(numbers) if rows <= BROADCAST_ROWS else numbers
 
 
 def compare_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -108,9 +113,7 @@ def compare_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     dealt = pairs.select("a", "b", F.pmod(F.xxhash64("b"), "parts").alias("salt"))
     members = dealt.select(F.col("b").alias("id"), "a", "salt", "b")
     leaders = dealt.select(F.col("a").alias("id"), "a", "salt", F.lit(None).cast("long").alias("b")).distinct()
-    groups = members.union(leaders)
-    # More pairs than that are shuffled to their texts, which then move twice.
-    sent = (F.broadcast(groups) if pairs.count() <= BROADCAST_PAIRS else groups).join(texts, "id").select("a", "salt", "b", "text")
+    sent = _to_texts(members.union(leaders), pairs.count()).join(texts, "id").select("a", "salt", "b", "text")
     return sent.repartition("a", "salt").sortWithinPartitions("a", "salt", "b").mapInArrow(lean(_compare_batches), "a long, b long, common long, total long")
 
 
@@ -204,7 +207,8 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_
     """
     classes = reliable_checkpoint(near_duplicates(docs, percent, id_col, text_col).select(id_col, "kept"))
     repeated = classes.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(F.count("*").alias("_rows"), F.first("kept").alias("_kept")).where("_rows > 1")
-    single = docs.join(classes.where("not kept").select(id_col), id_col, "left_anti")
+    dropped = classes.where("not kept").select(id_col)
+    single = docs.join(_to_texts(dropped, dropped.count()), id_col, "left_anti")
     if not repeated.isEmpty():
         once = docs.join(repeated.where("_kept").select(id_col), id_col, "left_semi").dropDuplicates([id_col])
         single = single.join(repeated.select(id_col), id_col, "left_anti").unionByName(once)
