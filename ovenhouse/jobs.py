@@ -577,7 +577,7 @@ def stream_fact_orders(spark, landing_dir):
     root = _stream_scratch(spark, "stream-fact")
     store = TableStore(spark, f"{root}/store")
     landing.stream_fact_orders(spark, landing_dir, store, f"{root}/checkpoint")
-    return store.read("ft_orders")
+    return store.read("ft_orders").select(*facts.FACT_COLUMNS)
 
 
 def stream_daily_sales_by_order_date(spark, landing_dir):
