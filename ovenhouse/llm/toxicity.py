@@ -2,9 +2,10 @@
 
 Many simple voters look at a labelled sample: lexicons found in it, a short list of
 insults and a few patterns.  A generative model of their votes estimates how far
-each can be trusted and which of them depend on each other, and turns votes and
-given labels into posterior labels.  A linear classifier over words and word
-beginnings learns these and scores every text.
+each voter and the given labels can be trusted and which voters depend on each
+other, and turns votes and labels into posterior labels.  A linear classifier over
+words and word beginnings learns these and scores every text.  Right labels stay as
+they are; where many are wrong, the votes outweigh them.
 """
 
 from __future__ import annotations
@@ -27,8 +28,6 @@ TRAINING_ROWS = 12_000
 FEATURE_BITS = 20
 PREFIXES = (4, 5, 7)
 LEXICONS = 24
-#: How often a given label is taken to be right.
-LABEL_TRUST = 0.995
 _SALTS = seeds(len(PREFIXES), salt=3)
 
 #: Everyday insults in English, German, French and Spanish.
@@ -46,6 +45,10 @@ PATTERNS = (
 )
 
 
+def _probability(odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+
+
 def word_features(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Hashed words and word beginnings of all texts of a block, and the text of each."""
     starts, ends, first = block.spans(PLAIN_WORD)
@@ -59,44 +62,61 @@ def word_features(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(features) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64), np.concatenate(owners)
 
 
-def posterior_labels(votes: np.ndarray, labels: np.ndarray, rounds: int = 15) -> np.ndarray:
-    """The probability that each row is toxic, from its votes (rows x voters, 0 or 1) and its label.
+def _most_informative_parents(votes: np.ndarray, belief: np.ndarray) -> np.ndarray:
+    """For each voter the one it depends on most, given the class; -1 for the first.
 
-    The label counts as one more voter, of fixed accuracy.  Given the class, each voter may depend on
-    one other: the dependencies form the tree of greatest mutual information, built
-    from the estimated correlations.  Accuracies then follow by expectation
-    maximization, from the labels as a first guess.
+    The dependencies form the tree of greatest mutual information.
     """
-    v = np.column_stack([labels, votes]).astype(np.int64)
-    rows, voters = v.shape
-    belief = np.where(labels == 1, 0.95, 0.05)
+    v, voters = votes.astype(float), votes.shape[1]
     information = np.zeros((voters, voters))
     for weight in (belief, 1 - belief):
-        on = v * weight[:, None]
-        joint = {(1, 1): on.T @ v, (1, 0): on.T @ (1 - v), (0, 1): (weight[:, None] - on).T @ v, (0, 0): (weight[:, None] - on).T @ (1 - v)}
-        for (a, b), mass in joint.items():
-            p = (mass + 0.25) / (weight.sum() + 1)
-            pa_, pb = [(x * weight[:, None]).sum(axis=0) for x in (v if a else 1 - v, v if b else 1 - v)]
-            information += weight.mean() * p * np.log(p / np.outer((pa_ + 0.5) / (weight.sum() + 1), (pb + 0.5) / (weight.sum() + 1)))
+        total, both = weight.sum(), v.T @ (v * weight[:, None])
+        on = np.diag(both)
+        masses = {(1, 1): both, (1, 0): on[:, None] - both, (0, 1): on - both, (0, 0): total - on[:, None] - on + both}
+        for (a, b), mass in masses.items():
+            share = (mass + 0.25) / (total + 1)
+            alone = [((on if x else total - on) + 0.5) / (total + 1) for x in (a, b)]
+            information += total / len(v) * share * np.log(share / np.outer(*alone))
     parent, best, linked = np.zeros(voters, dtype=int), information[0].copy(), np.zeros(voters, dtype=bool)
-    linked[0] = True
+    parent[0], linked[0] = -1, True
     for _ in range(voters - 1):
         j = int(np.argmax(np.where(linked, -np.inf, best)))
         linked[j] = True
         closer = ~linked & (information[j] > best)
         parent[closer], best[closer] = j, information[j][closer]
-    given = v[:, parent]
-    given[:, 0] = 0
+    return parent
+
+
+def posterior_labels(votes: np.ndarray, labels: np.ndarray, rounds: int = 10) -> np.ndarray:
+    """The probability that each row is toxic, from its votes (rows x voters, 0 or 1) and its given label.
+
+    Expectation maximization estimates how often each voter speaks up in either class,
+    given the voter that it depends on.  What remains of the dependencies makes the
+    votes together look surer than they are, so their sum is scaled to fit the labels.
+    The label is one more voter, and how often it is right in either class is
+    estimated too: where sure votes and labels often disagree, labels count for less.
+    """
+    rows = len(votes)
+    belief = np.where(labels == 1, 0.95, 0.05)
+    parent = _most_informative_parents(votes, belief)
+    given = np.where(parent < 0, False, votes[:, parent]).astype(bool)
+    line, right = np.array([1.0, 0.0]), [0.75, 0.75]
     for _ in range(rounds):
-        score = np.zeros(rows)
+        evidence = np.column_stack([np.zeros(rows), np.ones(rows)])
         for sign, weight in ((1, belief), (-1, 1 - belief)):
-            score += sign * np.log((weight.sum() + 1) / (rows + 2))
-            for g in (0, 1):
+            for g in (False, True):
                 mass = (given == g) * weight[:, None]
-                yes = ((mass * v).sum(axis=0) + 0.5) / (mass.sum(axis=0) + 1)
-                yes[0] = LABEL_TRUST if sign == 1 else 1 - LABEL_TRUST
-                score += sign * ((given == g) * np.where(v == 1, np.log(yes), np.log(1 - yes))).sum(axis=1)
-        belief = 1 / (1 + np.exp(-np.clip(score, -30, 30)))
+                yes = ((mass * votes).sum(axis=0) + 0.5) / (mass.sum(axis=0) + 1)
+                evidence[:, 0] += sign * ((given == g) * np.where(votes, np.log(yes), np.log(1 - yes))).sum(axis=1)
+        for _ in range(60):
+            by_votes = _probability(evidence @ line)
+            label_odds = np.where(labels == 1, np.log(right[0] / (1 - right[1])), np.log((1 - right[0]) / right[1]))
+            belief = _probability(evidence @ line + label_odds)
+            curve = (evidence * (by_votes * (1 - by_votes))[:, None]).T @ evidence + 1e-3 * np.eye(2)
+            line = line + np.clip(np.linalg.solve(curve, evidence.T @ (belief - by_votes)), -1, 1)
+            line[0] = np.clip(line[0], 0, 1)
+            # Twenty imagined labels a class, nearly all right, keep small samples from distrusting theirs.
+            right = [((w * (labels == y)).sum() + 19.6) / (w.sum() + 20) for w, y in ((belief, 1), (1 - belief, 0))]
     return belief
 
 
@@ -113,7 +133,33 @@ class ToxicityModel:
         known = self.weights[features] != 0
         pairs = np.unique(texts[known] << FEATURE_BITS | features[known])
         total = np.bincount(pairs >> FEATURE_BITS, weights=self.weights[pairs & (1 << FEATURE_BITS) - 1], minlength=len(block))
-        return 1 / (1 + np.exp(-np.clip(total + self.bias, -30, 30)))
+        return _probability(total + self.bias)
+
+
+def _word_lifts(features: np.ndarray, toxic: np.ndarray, texts: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """For each word the log ratio of its shares of toxic and clean texts, and the same in standard errors."""
+    in_toxic, in_clean = (np.bincount(features[toxic == y], minlength=1 << FEATURE_BITS) + 0.5 for y in (True, False))
+    ratio = np.log(in_toxic / (texts[0] + 1)) - np.log(in_clean / (texts[1] + 1))
+    return ratio, ratio / np.sqrt(1 / in_toxic + 1 / in_clean)
+
+
+def lexicon_votes(features: np.ndarray, rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Votes (rows x ``LEXICONS``) of word lists found in the labelled texts.
+
+    The texts of one half vote by the words found in the other, so that no label
+    has a say in the votes on its own text.  Equal texts are in the same half.
+    """
+    votes = np.zeros((len(labels), LEXICONS), dtype=bool)
+    half = np.bincount(rows, weights=features, minlength=len(labels)).astype(np.int64) % 2
+    for h in (0, 1):
+        own, learned = half[rows] == h, labels[half != h]
+        ratio, lift = _word_lifts(features[~own], labels[rows[~own]] == 1, (int(learned.sum()), int((1 - learned).sum())))
+        words = np.flatnonzero((lift > 3) & (ratio > np.log(5)))
+        place = np.full(1 << FEATURE_BITS, -1)
+        place[words[np.argsort(-lift[words], kind="stable")]] = np.arange(len(words)) % LEXICONS
+        listed = own & (place[features] >= 0)
+        votes[rows[listed], place[features[listed]]] = True
+    return votes
 
 
 def fit_rows(features: np.ndarray, rows: np.ndarray, patterns: np.ndarray, labels: np.ndarray) -> ToxicityModel:
@@ -121,20 +167,8 @@ def fit_rows(features: np.ndarray, rows: np.ndarray, patterns: np.ndarray, label
     size, n = 1 << FEATURE_BITS, len(labels)
     if not 0 < labels.sum() < n:
         return ToxicityModel(np.zeros(size), float(np.log((labels.sum() + 1) / (n - labels.sum() + 1))))
-    toxic = labels[rows] == 1
-    in_toxic, in_clean = np.bincount(features[toxic], minlength=size), np.bincount(features[~toxic], minlength=size)
-    share = (in_toxic + 0.5) / (labels.sum() + 1), (in_clean + 0.5) / (n - labels.sum() + 1)
-    spread = np.sqrt(1 / (in_toxic + 0.5) + 1 / (in_clean + 0.5))
-    ratio = np.log(share[0] / share[1])
-    lift = ratio / spread
-    lexicon = np.flatnonzero((lift > 3) & (ratio > np.log(20)) & (in_toxic >= 4))
-    lexicon = lexicon[np.argsort(-lift[lexicon], kind="stable")]
-    place = np.full(size, -1)
-    place[lexicon] = np.arange(len(lexicon)) % LEXICONS
-    votes = np.zeros((n, LEXICONS), dtype=bool)
-    listed = place[features] >= 0
-    votes[rows[listed], place[features[listed]]] = True
-    target = posterior_labels(np.column_stack([votes, patterns]), labels)
+    _, lift = _word_lifts(features, labels[rows] == 1, (int(labels.sum()), int(n - labels.sum())))
+    target = posterior_labels(np.column_stack([lexicon_votes(features, rows, labels), patterns]), labels)
 
     used = np.abs(lift) > 2
     column = np.cumsum(used) - 1
@@ -143,8 +177,7 @@ def fit_rows(features: np.ndarray, rows: np.ndarray, patterns: np.ndarray, label
     w, bias = np.zeros(int(used.sum())), float(np.log(target.mean() / (1 - target.mean())))
     square, bias_square = np.full(len(w), 1e-6), 1e-6
     for _ in range(150):
-        p = 1 / (1 + np.exp(-np.clip(np.bincount(r, weights=w[f], minlength=n) + bias, -30, 30)))
-        error = (p - target) / n
+        error = (_probability(np.bincount(r, weights=w[f], minlength=n) + bias) - target) / n
         gradient = np.bincount(f, weights=error[r], minlength=len(w)) + 1e-5 * w
         square, bias_square = square + gradient**2, bias_square + error.sum() ** 2
         w -= 0.3 * gradient / np.sqrt(square)

@@ -1,12 +1,16 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from ovenhouse.llm import toxicity
 from ovenhouse.llm.fingerprints import containment, distinct_shingles, merge_sketches, resemblance, shingle_sketch, with_next_text
 from ovenhouse.llm.languages import letter_models, page_languages
 from ovenhouse.llm.main_text import load_weights, main_texts
 from ovenhouse.llm.page_blocks import block_features, page_blocks
-from ovenhouse.llm.toxicity import fit_toxicity, score_toxicity
+from ovenhouse.llm.textscan import blocks
+from ovenhouse.llm.toxicity import FEATURE_BITS, fit_rows, fit_toxicity, posterior_labels, score_toxicity, word_features
 from ovenhouse.llm.url_reputation import judge_urls
 from tests.llm.texts import documents, odd_texts, sentence
 
@@ -49,6 +53,44 @@ def test_toxicity_learns_from_labels(spark):
     assert 0 <= score_toxicity(docs, fit_toxicity(docs, known.where("false"))).first().toxicity <= 1
 
 
+def test_votes_mend_wrong_labels():
+    """Independent voters of known quality against labels of which a fifth are wrong."""
+    r = np.random.default_rng(2)
+    truth = r.random(4000) < 0.2
+    votes = np.column_stack([r.random(4000) < np.where(truth, yes, no) for yes, no in [(0.6, 0.05), (0.4, 0.02), (0.7, 0.1), (0.5, 0.05), (0.3, 0.01), (0.6, 0.1)]])
+    labels = np.where(r.random(4000) < 0.2, ~truth, truth).astype(np.int64)
+    found = posterior_labels(votes, labels)
+    assert ((labels == 1) != truth).sum() > 700 and ((found > 0.5) != truth).sum() < 250
+    # Voters that say nothing leave right labels as they are.
+    silent = posterior_labels(r.random((4000, 6)) < 0.1, truth.astype(np.int64))
+    assert ((silent > 0.5) == truth).all()
+
+
+def test_label_model_beats_plain_labels_on_held_out_texts(monkeypatch):
+    # Invented speech with made-up harmful words; a fifth of the labels are wrong on purpose.
+    r, texts, toxic = random.Random(6), [], []
+    harmful = [f"grob{i}nik" for i in range(60)]
+    for i in range(3000):
+        toxic.append(i % 6 == 0)
+        words = sentence(r, 40, 3000).split()
+        for _ in range(4 * toxic[-1]):
+            words[r.randrange(40)] = r.choice(harmful)
+        texts.append(" ".join(words))
+    truth = np.array(toxic)
+    labels = np.array([t != (r.random() < 0.2) for t in toxic[:2000]], dtype=np.int64)
+    (learned,), (held_out,) = blocks(pa.array(texts[:2000])), blocks(pa.array(texts[2000:]))
+    features, rows = word_features(learned)
+    pairs = np.unique(rows << FEATURE_BITS | features)
+    sample = pairs & (1 << FEATURE_BITS) - 1, pairs >> FEATURE_BITS, np.zeros((2000, 2), dtype=bool), labels
+
+    def errors():
+        return int(((fit_rows(*sample).score(held_out) >= 0.5) != truth[2000:]).sum())
+
+    with_model = errors()
+    monkeypatch.setattr(toxicity, "posterior_labels", lambda votes, given: given.astype(float))
+    assert with_model < 0.7 * errors(), with_model
+
+
 def test_hosts_lean_on_their_domain_and_rules_come_first(spark):
     outcomes = [("https://a.bad.org/1", 1)] * 60 + [("https://b.bad.org/1", 1)] * 60 + [("https://good.org/1", 0)] * 150 + [(None, None)]
     urls = ["https://new.bad.org/x", "http://GOOD.org", "https://a.bad.org/ok/1?q", None, "mailto:x", "http://other.net/"]
