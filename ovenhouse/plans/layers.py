@@ -7,6 +7,8 @@ stateless per row, so a load of many batches equals loading them one by one.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,12 +38,15 @@ def to_bronze(raw: DataFrame, table: str) -> DataFrame:
     return out
 
 
-def unseen_batches(raw: DataFrame, bronze: DataFrame | None) -> DataFrame:
-    """Landed rows whose batch stamp is not yet in bronze (replays and restarts add nothing)."""
-    if bronze is None:
+def unseen_batches(raw: DataFrame, loaded: Collection[int]) -> DataFrame:
+    """Landed rows whose batch stamp is not among the loaded ones (replays and restarts add nothing).
+
+    ``loaded`` holds UTC epoch microseconds, about one a day, so they go to the rows by broadcast.
+    """
+    if not loaded:
         return raw
-    loaded = bronze.select(F.col("TT_INGESTION").alias("landed_at")).distinct()
-    return raw.join(loaded, "landed_at", "left_anti")
+    stamps = raw.sparkSession.createDataFrame([(b,) for b in loaded], "b long").select(F.timestamp_micros("b").alias("landed_at"))
+    return raw.join(F.broadcast(stamps), "landed_at", "left_anti").select(*raw.columns)
 
 
 def silver_orders(bronze: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ the others.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,24 +22,33 @@ class QualityGateError(RuntimeError):
         self.report = report
 
 
-def _range_check(df: DataFrame, column: str, name: str, lo, hi, bound_type: T.DataType) -> DataFrame:
+#: The silver source, column and type of bounds of each range check.
+RANGE_CHECKS = {"price_range": ("pizzas", "FT_PRICE", MONEY), "quantity_range": ("order_details", "NR_QUANTITY", T.IntegerType())}
+
+
+def range_counts(name: str, lo, hi) -> dict[str, Column]:
+    """The aggregates of a range check: values outside (lo, hi], and NULL values."""
+    _, column, bound_type = RANGE_CHECKS[name]
     c = F.col(column)
-    lo_c = F.lit(lo).cast(bound_type)
-    hi_c = F.lit(hi).cast(bound_type)
-    bad = c.isNotNull() & ~((c > lo_c) & (c <= hi_c))
-    return df.agg(
-        F.count_if(bad).alias("violations"), F.count_if(c.isNull()).alias("null_values")
-    ).select(F.lit(name).alias("check_name"), lo_c.alias("lo"), hi_c.alias("hi"), "violations", "null_values")
+    inside = (c > F.lit(lo).cast(bound_type)) & (c <= F.lit(hi).cast(bound_type))
+    return {"violations": F.count_if(c.isNotNull() & ~inside), "null_values": F.count_if(c.isNull())}
+
+
+def _range_check(df: DataFrame, name: str, lo, hi) -> DataFrame:
+    bound_type = RANGE_CHECKS[name][2]
+    return df.agg(*(c.alias(a) for a, c in range_counts(name, lo, hi).items())).select(
+        F.lit(name).alias("check_name"), F.lit(lo).cast(bound_type).alias("lo"), F.lit(hi).cast(bound_type).alias("hi"), "violations", "null_values"
+    )
 
 
 def check_price_range(silver_pizzas: DataFrame, lo=0, hi=100) -> DataFrame:
     """Silver product rows priced outside (lo, hi]; NULL prices counted apart."""
-    return _range_check(silver_pizzas, "FT_PRICE", "price_range", lo, hi, MONEY)
+    return _range_check(silver_pizzas, "price_range", lo, hi)
 
 
 def check_quantity_range(silver_lines: DataFrame, lo=0, hi=10) -> DataFrame:
     """Silver order-line rows with a quantity outside (lo, hi]; NULL quantities counted apart."""
-    return _range_check(silver_lines, "NR_QUANTITY", "quantity_range", lo, hi, T.IntegerType())
+    return _range_check(silver_lines, "quantity_range", lo, hi)
 
 
 def check_single_current(dim: DataFrame) -> DataFrame:

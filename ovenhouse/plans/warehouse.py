@@ -101,9 +101,14 @@ class WarehouseLoader:
         self.store.replace(table, df)
         self._committed(table)
 
+    def _batches(self, table: str) -> set[int]:
+        """The landing batches in a table, by their stamps in UTC epoch microseconds; there is about one a day."""
+        measured = self.store.measure(table, "batches", batches=F.collect_set(F.unix_micros("TT_INGESTION")))
+        return {stamp for load in measured for stamp in load["batches"]}
+
     def _mark(self, table: str) -> int | None:
         """The table's high-water mark in UTC epoch microseconds (None when missing or empty)."""
-        return high_water_mark(self.read(table))
+        return max(self._batches(table), default=None)
 
     # -- raw to silver ------------------------------------------------------------
     def validate(self, raw: dict[str, DataFrame], sources: Iterable[str] = tuple(LANDED)) -> DataFrame:
@@ -115,7 +120,7 @@ class WarehouseLoader:
         return report
 
     def load_bronze(self, source: str, raw: DataFrame) -> None:
-        new = layers.unseen_batches(raw, self.read(bronze_table(source)))
+        new = layers.unseen_batches(raw, self._batches(bronze_table(source)))
         if self.exists(bronze_table(source)) and new.isEmpty():
             return
         # Quarantine comes first: once bronze holds a batch, a restarted load skips it.
@@ -145,19 +150,19 @@ class WarehouseLoader:
             self._committed(table)
 
     def load_silver(self, source: str, strict: bool = False) -> None:
-        bronze = self.read(bronze_table(source))
-        mark = self._mark(silver_table(source))
-        bronze = scan_incremental(bronze, "TT_INGESTION", mark)
+        mark, landed = self._mark(silver_table(source)), self._mark(bronze_table(source))
+        if mark is not None and landed is not None and landed <= mark:
+            return
+        bronze = scan_incremental(self.read(bronze_table(source)), "TT_INGESTION", mark)
         if mark is not None and source in PARTITIONED:
             bronze = prune_months(bronze, mark)
-        if mark is not None and bronze.isEmpty():
-            return
         if source == "order_details":
             silver = layers.silver_order_details(bronze, strict=strict)
         else:
             silver = layers.SILVER[source](bronze)
         part = PARTITION_COLUMNS if source in PARTITIONED else None
         self._append(silver_table(source), silver, part)
+        self._mark(silver_table(source))  # measured now, so that a run without new batches reads nothing
 
     def raw_to_silver(self, raw: dict[str, DataFrame]) -> None:
         """Bronze then silver for each source; the four sources load as concurrent Spark jobs."""
@@ -327,14 +332,15 @@ class WarehouseLoader:
 
     # -- checks ---------------------------------------------------------------------
     def quality_report(self) -> DataFrame:
-        s = self.silver()
-        lo_p, hi_p = CHECK_BOUNDS["price_range"]
-        lo_q, hi_q = CHECK_BOUNDS["quantity_range"]
-        return quality.gate_report(
-            quality.check_price_range(s["pizzas"], lo_p, hi_p),
-            quality.check_quantity_range(s["order_details"], lo_q, hi_q),
-            quality.check_single_current(self.read("dm_pizza")),
-        )
+        """Every check's counts; those of silver are added up from counts kept for each load."""
+
+        def counts(name: str) -> DataFrame:
+            lo, hi = CHECK_BOUNDS[name]
+            loads = self.store.measure(silver_table(quality.RANGE_CHECKS[name][0]), f"{name}-{lo}-{hi}", **quality.range_counts(name, lo, hi))
+            row = (name, *(sum(load[c] for load in loads) for c in ("violations", "null_values")))
+            return self.spark.createDataFrame([row], "check_name string, violations long, null_values long")
+
+        return quality.gate_report(*map(counts, CHECK_BOUNDS), quality.check_single_current(self.read("dm_pizza")))
 
     def quality_gate(self) -> list:
         """Run every check, store the report, then raise when any check failed."""

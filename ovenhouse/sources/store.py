@@ -9,6 +9,8 @@ A write that dies half-way therefore leaves nothing that a reader or a restarted
 load counts.  Compaction writes one load that stands for earlier ones: the list of
 those is stored first and counts only once the new load is committed.  Folders that
 no reader needs any more stay for the store's retention rules to delete.
+Marks and counts that every run asks for are measured once for each load and kept,
+so a run reads only the loads that are new since the last one.
 This assumes a single writer per table, which is how the loader is scheduled.
 """
 
@@ -18,7 +20,7 @@ import json
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,15 +120,35 @@ class TableStore:
         With ``keys``, the newest row of each key; with ``after``, only the loads after that one.
         """
         loads = [load for load in self.committed_loads(table) if load > after]
-        schema = self.schema(table)
-        if not loads or schema is None:
+        if not loads or self.schema(table) is None:
             return None
-        full = T.StructType([*schema.fields, T.StructField(LOAD_COLUMN, T.IntegerType())])
-        base = self.table_path(table)
         wanted = [loads[-1]] if latest_only else loads
-        df = self.spark.read.schema(full).option("basePath", base).parquet(*(f"{base}/{LOAD_COLUMN}={load}" for load in wanted))
+        df = self._rows(table, wanted)
         return (latest_per_key(df, keys, LOAD_COLUMN) if keys and len(wanted) > 1 else df).drop(LOAD_COLUMN)
 
+    def _rows(self, table: str, loads: Sequence[int]) -> DataFrame:
+        """The rows of some loads, with the load of each."""
+        full = T.StructType([*self.schema(table).fields, T.StructField(LOAD_COLUMN, T.IntegerType())])
+        base = self.table_path(table)
+        return self.spark.read.schema(full).option("basePath", base).parquet(*(f"{base}/{LOAD_COLUMN}={load}" for load in loads))
+
+    def measure(self, table: str, name: str, **aggregates: Column) -> list[dict]:
+        """Aggregates over each committed load of an append table that has rows.
+
+        Loads never change, so each is read once; later calls take its values from the
+        state called ``name``.  Another set of aggregates needs another name.  The
+        values must fit JSON and be few.
+        """
+        state = f"{table}-{name}"
+        known, loads = self.read_state(state), [str(load) for load in self.committed_loads(table)]
+        new = [load for load in loads if load not in known]
+        if new:
+            known = {load: known.get(load) for load in loads}
+            for row in self._rows(table, new).groupBy(LOAD_COLUMN).agg(*(c.alias(a) for a, c in aggregates.items())).collect():
+                known[str(row[LOAD_COLUMN])] = {a: row[a] for a in aggregates}
+            self.write_state(state, known)
+        return [known[load] for load in loads if known[load]]
+
     # -- writes ----------------------------------------------------------------
     def _write(self, table: str, df: DataFrame, partition_by: Sequence[str] | None, instead_of: Sequence[int] = ()) -> int:
         if self.schema(table) is None:
@@ -173,9 +195,12 @@ class TableStore:
 
     # -- state -------------------------------------------------------------------
     def read_state(self, name: str) -> dict:
-        """Facts about finished work that a job keeps beside the tables."""
+        """Facts about finished work that a job keeps beside the tables; none if their last write was cut short."""
         path = f"{self.root}/_state/{name}.json"
-        return json.loads(self._read_text(path)) if self._exists(path) else {}
+        try:
+            return json.loads(self._read_text(path)) if self._exists(path) else {}
+        except json.JSONDecodeError:
+            return {}
 
     def write_state(self, name: str, state: dict) -> None:
         self._write_text(f"{self.root}/_state/{name}.json", json.dumps(state))

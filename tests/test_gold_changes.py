@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from ovenhouse.plans.quality import QualityGateError
+from ovenhouse.plans.quality import QualityGateError, check_price_range, check_quantity_range
 from ovenhouse.plans.warehouse import GOLD_TABLES, WarehouseLoader
 from ovenhouse.schemas import LANDED
 from ovenhouse.sources.landed import read_landed
@@ -112,6 +112,44 @@ def test_compaction_keeps_rows_and_later_loads(spark, raw, scratch):
         assert rows(loader.read(table)) == rows(whole.read(table)), table
 
 
+def test_a_run_without_new_batches_reads_no_bronze_or_silver(spark, raw, scratch):
+    """Marks and counts come from what was measured when each load was new."""
+
+    class Watched(TableStore):
+        opened = []
+
+        def _rows(self, table, loads):
+            self.opened.append((table, tuple(loads)))
+            return super()._rows(table, loads)
+
+    store = Watched(spark, f"{scratch}/store")
+    load(WarehouseLoader(spark, store), raw, stamp(3))
+    report = WarehouseLoader(spark, store).quality_report().collect()
+    store.opened.clear()
+    again = WarehouseLoader(spark, store)
+    load(again, raw, stamp(3))
+    assert not [t for t, _ in store.opened if t.startswith(("bronze", "silver"))]
+    assert again.quality_report().collect() == report
+    # The next batch is measured alone, and the counts equal those over the whole tables.
+    load(again, raw)
+    s = again.silver()
+    whole = [check_price_range(s["pizzas"]).first(), check_quantity_range(s["order_details"]).first()]
+    found = {r.check_name: (r.violations, r.null_values) for r in again.quality_report().collect()}
+    assert [found[r.check_name] for r in whole] == [(r.violations, r.null_values) for r in whole] and found["quantity_range"] == (1, 1)
+
+
+def test_measures_survive_compaction_and_a_cut_off_state(spark, scratch):
+    store = TableStore(spark, f"{scratch}/store")
+    assert store.measure("t", "sums", total=F.sum("n")) == []
+    for part in ([1, 2], [], [4]):
+        store.append("t", spark.createDataFrame([(n,) for n in part], "n int"))
+    assert store.measure("t", "sums", total=F.sum("n")) == [{"total": 3}, {"total": 4}]
+    store._write_text(f"{scratch}/store/_state/t-sums.json", '{"1": {"tot')  # stopped while writing
+    assert store.measure("t", "sums", total=F.sum("n")) == [{"total": 3}, {"total": 4}]
+    store.compact("t")
+    assert store.measure("t", "sums", total=F.sum("n")) == [{"total": 7}]
+
+
 def test_unfinished_compaction_hides_nothing(spark, scratch):
     store = TableStore(spark, f"{scratch}/store")
     for i in range(2):
