@@ -97,7 +97,7 @@ def _crowd_links(crowded: DataFrame, found: DataFrame) -> DataFrame:
         return open_.select(F.col("fingerprint").alias("a"), F.col("fingerprint").alias("b"))
     near = open_.select("fingerprint").distinct().select("fingerprint", F.explode(_within(1)).alias("number"))
     far = open_.where("apart").select("fingerprint").distinct().select("fingerprint", F.explode(_within(2)).alias("number"))
-    hubs = near.groupBy("number").agg(F.min("fingerprint").alias("hub"))
+    hubs = near.groupBy("number").agg(F.min("fingerprint").alias("hub")).hint("merge")
     return near.union(far).join(hubs, "number").where("fingerprint != hub").select(F.col("fingerprint").alias("a"), F.col("hub").alias("b")).distinct()
 
 
@@ -109,8 +109,10 @@ def link_fingerprints(fingerprints: DataFrame) -> DataFrame:
     """
     signed = fingerprints.select("fingerprint", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(63).cast("long"))).alias("bit")).select("fingerprint", _signatures())
     shared = signed.groupBy("signature").agg(F.min("fingerprint").alias("first"), F.count("*").alias("size")).where("size > 1")
-    members = reliable_checkpoint(signed.join(shared, "signature"))
-    few = members.where(F.col("size") <= CROWD).select("signature", "fingerprint")
+    # Spark takes the 64 signatures of a fingerprint for no larger than the fingerprint
+    # and would broadcast them all, so the joins on listed numbers name their method.
+    members = reliable_checkpoint(signed.join(shared.hint("merge"), "signature"))
+    few = members.where(F.col("size") <= CROWD).select("signature", "fingerprint").hint("merge")
     pairs = few.withColumnRenamed("fingerprint", "a").join(few.withColumnRenamed("fingerprint", "b"), "signature").where(F.col("a") < F.col("b"))
     pairs = pairs.where(_differing("a", "b") <= MOST_BITS).select("a", "b")
     crowded = members.where(F.col("size") > CROWD)

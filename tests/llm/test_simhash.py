@@ -63,3 +63,13 @@ def test_repeated_and_null_ids_and_an_empty_table(spark):
     found = [(r.doc_id, r.component_id) for r in simhash_classes(spark.createDataFrame(rows, SCHEMA)).collect()]
     assert sorted(found, key=str) == sorted([(5, 3), (5, 5), (None, 3), (3, 3), (None, None)], key=str)
     assert simhash_classes(documents(spark, [])).count() == 0
+
+
+def test_listed_signatures_are_not_broadcast(spark):
+    numbers = np.random.default_rng(5).integers(-(2**63), 2**63, 4000).tolist()
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "4m")
+    try:
+        found = link_fingerprints(spark.createDataFrame([(n,) for n in [*numbers, numbers[0] ^ 7]], "fingerprint long").coalesce(1))
+        assert {r.node for r in found.collect()} == {numbers[0], numbers[0] ^ 7}
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
