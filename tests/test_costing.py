@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 from decimal import Decimal
 
 import pytest
@@ -46,6 +47,19 @@ def test_margin_takes_priced_ingredients_only(spark, costs):
     assert rows == {"a": (3, Decimal(32), Decimal("3.42"), Decimal("28.58")), "b": (1, Decimal(9), None, None)}
 
 
+def test_margin_sends_prices_to_the_ingredients_of_products_sold(spark, costs):
+    fact = spark.createDataFrame([(1, 1, 20200103, 2, Decimal(20))], FACT)
+    versions = spark.createDataFrame([(1, 1, "a")], "CD_PIZZA long, CD_DURABLE_PIZZA long, CD_SOURCE_PIZZA_CODE string")
+    bridge = spark.createDataFrame([(1, "BASIL")], "CD_DURABLE_PIZZA long, NM_INGREDIENT string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = costing.product_margin_by_month(fact, versions, bridge, costs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert re.search(r"BroadcastHashJoin \[DK_DATE#\d+, NM_INGREDIENT#\d+\]", plan)
+
+
 def test_pairs_count_orders_not_lines(spark):
     versions = spark.createDataFrame([(1, "b"), (2, "b"), (3, "a"), (4, "c")], "CD_PIZZA long, CD_SOURCE_PIZZA_CODE string")
     sold = {1: [1, 2, 3], 2: [1, 3, 3], 3: [1], 4: [3, 4], 5: [4]}
