@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 from decimal import Decimal
 
 import pytest
@@ -25,3 +26,21 @@ def test_long_and_short_product_lists_give_the_same_fact(spark, scratch, monkeyp
         1: (20150101, 2, old), 2: (20150101, 1, Decimal("10.25")), 3: (None, None, Decimal(16)), 4: (20150102, 3, new),
         6: (None, 1, Decimal(16)), 7: (20150101, 11, Decimal("10.25")), 8: (20150102, 1, new), 9: (20150103, 1, new),
     }
+
+
+def _rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+def _shuffled_by(df):
+    """The keys by which a plan shuffles, without expression ids."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"hashpartitioning\((\w+)#", plan)
+
+
+def test_full_reload_shuffles_lines_by_order_and_by_line_only(spark, scratch, monkeypatch):
+    folder = write_landing(spark, os.path.join(scratch, "landing"), small_history())
+    short = SalesWarehouse(spark, folder).fact_orders_full_reload
+    assert sorted(set(_shuffled_by(short))) == ["CD_ORDER", "CD_ORDER_DETAILS"]
+    monkeypatch.setattr(facts, "MOST_BROADCAST", 0)
+    assert _rows(SalesWarehouse(spark, folder).fact_orders_full_reload) == _rows(short) != []
