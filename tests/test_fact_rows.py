@@ -44,3 +44,22 @@ def test_full_reload_shuffles_lines_by_order_and_by_line_only(spark, scratch, mo
     assert sorted(set(_shuffled_by(short))) == ["CD_ORDER", "CD_ORDER_DETAILS"]
     monkeypatch.setattr(facts, "MOST_BROADCAST", 0)
     assert _rows(SalesWarehouse(spark, folder).fact_orders_full_reload) == _rows(short) != []
+
+
+def test_ingredients_are_counted_before_a_shuffle(spark, scratch, monkeypatch):
+    folder = write_landing(spark, os.path.join(scratch, "landing"), small_history())
+
+    def tables():
+        w = SalesWarehouse(spark, folder)
+        daily = facts.daily_run_use(w.fact_orders, w.versions, pairs(w), w.loads)
+        return [w.fact_inventory, facts.ingredient_use(w.fact_orders, w.versions, w.bridge, w.dim_ingredient, by_quantity=True), daily, w.orphans]
+
+    def pairs(w):
+        return w.bridge.select("CD_DURABLE_PIZZA", "CD_INGREDIENT", "LINKED_AT")
+
+    short = tables()
+    for use in short[:3]:
+        assert not {"CD_PIZZA", "CD_DURABLE_PIZZA"} & set(_shuffled_by(use))
+    monkeypatch.setattr(facts, "MOST_BROADCAST", 0)
+    for got, want in zip(tables(), short):
+        assert _rows(got) == _rows(want) != []
