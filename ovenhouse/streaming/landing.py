@@ -7,13 +7,16 @@ stream, so a replayed epoch overwrites its own output and nothing else.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ovenhouse.functions import parse_int_text
-from ovenhouse.operators.relational import latest_per_key
+from ovenhouse.functions.columns import MICROS_PER_DAY
+from ovenhouse.operators.incremental import high_water_mark, mark_literal
+from ovenhouse.operators.relational import latest_per_key, merge_insert
 from ovenhouse.plans import layers
+from ovenhouse.plans.facts import broadcast_if_short
 from ovenhouse.plans.warehouse import WarehouseLoader
 from ovenhouse.schemas import LANDED, PARTITION_COLUMNS
 from ovenhouse.sources.store import TableStore
@@ -146,45 +149,67 @@ def stream_daily_sales_by_order_date(spark: SparkSession, landing_dir: str, stor
                                      late_days: int = 100, once: bool = True) -> StreamingQuery:
     """Daily pizzas and value by order date from streamed lines and headers.
 
-    Lines and headers are joined as streams; both sides carry a watermark of
-    ``late_days`` on their landing time, and a header is matched to lines that
-    landed within ``late_days`` of it, which bounds the join state.  Line value
-    uses the product's latest landed price.  Re-sent lines and headers are
-    dropped within the watermark, so each line counts once with the first
-    landing of its header.  Each micro-batch's joined lines
-    are aggregated per order date and added to the stored totals.
+    The first landing of every line and header is stored, and each micro-batch joins
+    its own with those stored within ``late_days`` of them; so a job's state lies in
+    tables, not in the memory of executors.  Once a line and a header have landed, rows
+    that landed over ``late_days`` before the newest of both are late and dropped.
+    A line or header re-sent meanwhile counts once.  Line value uses the product's
+    latest landed price.  The joined lines of a micro-batch are aggregated per order
+    date and added to the stored totals.
     """
     base = landing_dir.rstrip("/")
     lines = landing_stream(spark, f"{base}/order_details.parque[t]", "order_details").select(
-        "order_details_id", F.col("order_id").alias("l_order"), "pizza_id",
-        parse_int_text("quantity").alias("qty"), F.col("landed_at").alias("l_at"),
-    ).withWatermark("l_at", f"{late_days} days").dropDuplicatesWithinWatermark(["order_details_id"])
+        "order_id", "order_details_id", "pizza_id", "quantity", F.lit(None).cast("date").alias("order_date"), "landed_at"
+    )
     headers = landing_stream(spark, f"{base}/pizza_orders.parque[t]", "pizza_orders").where(
         F.col("order_date").isNotNull()
-    ).select(F.col("order_id").alias("h_order"), "order_date", F.col("landed_at").alias("h_at")).withWatermark(
-        "h_at", f"{late_days} days"
-    ).dropDuplicatesWithinWatermark(["h_order"])
-    joined = lines.join(
-        headers,
-        F.expr(
-            f"l_order = h_order AND h_at >= l_at - INTERVAL {late_days} DAYS AND h_at <= l_at + INTERVAL {late_days} DAYS"
-        ),
-    )
+    ).select("order_id", "order_date", "landed_at")
+    landed = lines.unionByName(headers, allowMissingColumns=True)
+    late = late_days * MICROS_PER_DAY
+
     def add(batch: DataFrame, epoch: int) -> None:
+        is_line = F.col("order_details_id").isNotNull()
+        arrived = {
+            "daily_sales_lines": ("order_details_id", batch.where(is_line).select(
+                "order_details_id", "order_id", "pizza_id", parse_int_text("quantity").alias("qty"), "landed_at")),
+            "daily_sales_headers": ("order_id", batch.where(~is_line).select("order_id", "order_date", "landed_at")),
+        }
+        stored = {t: store.read(t) for t in arrived}
+        earlier = {t: df.where(F.col("epoch") < epoch) for t, df in stored.items() if df is not None}
+        marks = [high_water_mark(earlier.get(t), "landed_at") for t in arrived]
+        watermark = None if None in marks else min(marks) - late
+
+        def in_reach(df: DataFrame) -> DataFrame:
+            return df if watermark is None else df.where(F.col("landed_at") >= mark_literal(watermark - late))
+
+        for table, (key, rows) in arrived.items():
+            if watermark is not None:
+                rows = rows.where(F.col("landed_at") >= mark_literal(watermark))
+            before = F.lag("landed_at").over(Window.partitionBy(key).orderBy("landed_at"))
+            first = rows.withColumn("before", before).where("before is null").drop("before")
+            if table in earlier:
+                first = merge_insert(in_reach(earlier[table]), first, [key])
+            store.write_micro_batch(table, first.withColumn("epoch", F.lit(epoch).cast("long")), epoch)
+
         prices = latest_per_key(
             layers.silver_pizzas(layers.to_bronze(spark.read.schema(LANDED["pizzas"]).parquet(f"{base}/pizzas.parquet"), "pizzas"))
             .select("CD_PIZZA", "FT_PRICE", "TT_INGESTION"),
             ["CD_PIZZA"], "TT_INGESTION",
         ).select(F.col("CD_PIZZA").alias("pizza_id"), "FT_PRICE")
-        priced = batch.join(prices, "pizza_id", "left")
-        day = priced.groupBy("order_date").agg(
+        known = {t: in_reach(store.read(t).where(F.col("epoch") <= epoch)) for t in arrived}
+        sold = known["daily_sales_lines"].join(broadcast_if_short(prices)[0], "pizza_id", "left").select(
+            "order_id", "qty", "FT_PRICE", F.col("landed_at").alias("l_at"), F.col("epoch").alias("l_epoch")
+        )
+        apart = F.abs(F.unix_micros("l_at") - F.unix_micros("landed_at"))
+        joined = sold.join(known["daily_sales_headers"], "order_id").where((F.greatest("l_epoch", "epoch") == epoch) & (apart <= late))
+        day = joined.groupBy("order_date").agg(
             F.count(F.lit(1)).alias("lines"),
             F.sum("qty").cast("long").alias("pizzas"),
             F.sum(F.col("qty").cast("decimal(10,0)") * F.col("FT_PRICE")).cast("decimal(38,2)").alias("value"),
         )
         store.write_micro_batch("daily_sales_increments", day, epoch)
 
-    writer = joined.writeStream.outputMode("append").foreachBatch(add).option("checkpointLocation", checkpoint)
+    writer = landed.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="5 minutes")
     query = writer.start()
     if once:
