@@ -7,7 +7,8 @@ from decimal import Decimal
 
 import pytest
 
-from ovenhouse.plans import facts
+from ovenhouse.operators.checkpoints import reliable_checkpoint
+from ovenhouse.plans import approx, costing, facts, layers, quality, reports
 from ovenhouse.plans.model import SalesWarehouse
 from tests.landing import small_history, stamp, write_landing
 
@@ -63,3 +64,13 @@ def test_ingredients_are_counted_before_a_shuffle(spark, scratch, monkeypatch):
     monkeypatch.setattr(facts, "MOST_BROADCAST", 0)
     for got, want in zip(tables(), short):
         assert _rows(got) == _rows(want) != []
+
+
+def test_rows_without_defects_leave_before_reasons_are_listed(spark):
+    rows = [(1, "2", "p"), (2, "x", None), (3, "11", "p"), (4, None, "p"), (5, " 10 ", "p"), (6, "0", "p")]  # invented defects
+    raw = spark.createDataFrame(rows, "order_details_id long, quantity string, pizza_id string").withColumn("landed_at", layers.F.lit(stamp(1)))
+    found = layers.quarantine_order_details(raw)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    where = next(line for line in plan.splitlines() if "Filter" in line)
+    assert "RLIKE" in where.split("size(")[0]
+    assert _rows(found.drop("landed_at")) == [(2, "bad_quantity"), (2, "no_product_code"), (3, "quantity_out_of_range"), (4, "bad_quantity"), (6, "quantity_out_of_range")]
