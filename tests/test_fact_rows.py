@@ -74,3 +74,7 @@ def test_rows_without_defects_leave_before_reasons_are_listed(spark):
     where = next(line for line in plan.splitlines() if "Filter" in line)
     assert "RLIKE" in where.split("size(")[0]
     assert _rows(found.drop("landed_at")) == [(2, "bad_quantity"), (2, "no_product_code"), (3, "quantity_out_of_range"), (4, "bad_quantity"), (6, "quantity_out_of_range")]
+
+
+def test_kept_rows_are_stored_compactly(spark):
+    assert all(name.endswith(".zstd.parquet") for name in reliable_checkpoint(spark.range(5)).inputFiles())
