@@ -78,3 +78,17 @@ def test_rows_without_defects_leave_before_reasons_are_listed(spark):
 
 def test_kept_rows_are_stored_compactly(spark):
     assert all(name.endswith(".zstd.parquet") for name in reliable_checkpoint(spark.range(5)).inputFiles())
+
+
+def test_labels_go_to_the_lines_before_sales_are_counted(spark, scratch, monkeypatch):
+    w = SalesWarehouse(spark, write_landing(spark, os.path.join(scratch, "landing"), small_history()))
+
+    def tables():
+        return [f(w.fact_orders, w.dim_product) for f in (reports.sales_by_category_month, reports.sales_restated_current_category, reports.sales_by_size_quarter)]
+
+    short = tables()
+    for sales in short:
+        assert "CD_PIZZA" not in _shuffled_by(sales)
+    monkeypatch.setattr(facts, "MOST_BROADCAST", 0)
+    for got, want in zip(tables(), short):
+        assert _rows(got) == _rows(want) != []
