@@ -92,3 +92,12 @@ def test_labels_go_to_the_lines_before_sales_are_counted(spark, scratch, monkeyp
     monkeypatch.setattr(facts, "MOST_BROADCAST", 0)
     for got, want in zip(tables(), short):
         assert _rows(got) == _rows(want) != []
+
+
+def test_reconciliation_shuffles_line_ids_alone(spark):
+    fact = spark.createDataFrame([(1, 2, Decimal("3.50")), (1, 2, Decimal("3.50")), (2, None, None)], "CD_ORDER_DETAILS long, NR_QUANTITY int, TT_VALUE decimal(22,2)")
+    lines, orphans = spark.createDataFrame([(1,), (2,), (2,), (3,)], "CD_ORDER_DETAILS long"), spark.createDataFrame([(3,)], "CD_ORDER_DETAILS long")
+    found = quality.check_fact_reconciliation(lines, fact, orphans)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"keys=\[CD_ORDER_DETAILS#\d+L?\], functions=\[(.*?)\]", plan)) == {""}
+    assert _rows(found) == [(3, 3, 1, 1, -1, 4, Decimal("7.00"))]
