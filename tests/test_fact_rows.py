@@ -101,3 +101,12 @@ def test_reconciliation_shuffles_line_ids_alone(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert set(re.findall(r"keys=\[CD_ORDER_DETAILS#\d+L?\], functions=\[(.*?)\]", plan)) == {""}
     assert _rows(found) == [(3, 3, 1, 1, -1, 4, Decimal("7.00"))]
+
+
+def test_pairs_are_formed_without_shuffling_orders_again(spark):
+    # Invented: "b" has the smaller number, so pairs must be put in the order of the codes.
+    versions = spark.createDataFrame([(1, "b"), (2, "a"), (3, "b"), (4, "c")], "CD_PIZZA long, CD_SOURCE_PIZZA_CODE string")
+    fact = spark.createDataFrame([(1, 1), (1, 2), (1, 2), (2, 3), (2, 2), (3, 1), (3, 3), (4, 4), (4, 1)], "CD_ORDER long, CD_PIZZA long")
+    pairs = costing.products_bought_together(fact, versions, min_orders=2)
+    assert "CD_ORDER" not in _shuffled_by(pairs)
+    assert _rows(pairs) == [("a", "b", 2, 2, 4, 2 * 4 / (2 * 4))]
