@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ovenhouse.functions import date_key_to_date
+from ovenhouse.plans.facts import broadcast_if_short, numbered_products
 from ovenhouse.schemas import LINE_MONEY
 
 
@@ -27,9 +28,17 @@ def approx_distinct_orders_by_product_month(fact: DataFrame, versions: DataFrame
 
     The HLL sketch keeps exact coupon lists while a group is small and turns
     into 2**lg_k registers (about 0.4 % relative error at 16) when it grows,
-    so small groups are not distorted by register collisions.
+    so small groups are not distorted by register collisions.  Product codes go to the
+    lines, so that each group's sketches are shuffled once; a very long product list
+    meets the sketches of each version instead.
     """
-    sketches = _by_version(fact, versions, F.hll_sketch_agg(F.col("CD_ORDER"), lg_k), "NR_YEAR", "NR_MONTH")
+    sketch, (codes, short) = F.hll_sketch_agg(F.col("CD_ORDER"), lg_k), broadcast_if_short(numbered_products(versions))
+    if short:
+        named = codes.select(F.col("PRODUCT").alias("CD_PIZZA"), "CD_SOURCE_PIZZA_CODE").distinct()
+        products = fact.join(codes.select("CD_PIZZA", "PRODUCT"), "CD_PIZZA").drop("CD_PIZZA").withColumnRenamed("PRODUCT", "CD_PIZZA")
+        found = _by_version(products, named, F.hll_sketch_estimate(sketch), "NR_YEAR", "NR_MONTH")
+        return found.select("CD_SOURCE_PIZZA_CODE", F.col("NR_YEAR").cast("int"), F.col("NR_MONTH").cast("int"), F.col("part").alias("approx_orders"))
+    sketches = _by_version(fact, versions, sketch, "NR_YEAR", "NR_MONTH")
     return sketches.groupBy("CD_SOURCE_PIZZA_CODE", "NR_YEAR", "NR_MONTH").agg(
         F.hll_sketch_estimate(F.hll_union_agg("part")).alias("approx_orders")
     ).select("CD_SOURCE_PIZZA_CODE", F.col("NR_YEAR").cast("int"), F.col("NR_MONTH").cast("int"), "approx_orders")

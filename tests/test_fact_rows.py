@@ -110,3 +110,11 @@ def test_pairs_are_formed_without_shuffling_orders_again(spark):
     pairs = costing.products_bought_together(fact, versions, min_orders=2)
     assert "CD_ORDER" not in _shuffled_by(pairs)
     assert _rows(pairs) == [("a", "b", 2, 2, 4, 2 * 4 / (2 * 4))]
+
+
+def test_sketches_are_shuffled_once(spark, scratch, monkeypatch):
+    w = SalesWarehouse(spark, write_landing(spark, os.path.join(scratch, "landing"), small_history()))
+    short = approx.approx_distinct_orders_by_product_month(w.fact_orders, w.dim_product)
+    assert "CD_SOURCE_PIZZA_CODE" not in _shuffled_by(short)
+    monkeypatch.setattr(facts, "MOST_BROADCAST", 0)
+    assert _rows(approx.approx_distinct_orders_by_product_month(w.fact_orders, w.dim_product)) == _rows(short) != []
