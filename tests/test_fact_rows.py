@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from ovenhouse.operators import relational
 from ovenhouse.operators.checkpoints import reliable_checkpoint
 from ovenhouse.plans import approx, costing, facts, layers, quality, reports
 from ovenhouse.plans.model import SalesWarehouse
@@ -118,3 +119,25 @@ def test_sketches_are_shuffled_once(spark, scratch, monkeypatch):
     assert "CD_SOURCE_PIZZA_CODE" not in _shuffled_by(short)
     monkeypatch.setattr(facts, "MOST_BROADCAST", 0)
     assert _rows(approx.approx_distinct_orders_by_product_month(w.fact_orders, w.dim_product)) == _rows(short) != []
+
+
+def _dealt(df):
+    """Key and number of tasks of each shuffle in a plan."""
+    return set(re.findall(r"hashpartitioning\((\w+)#\d+L?, (\d+)\)", df._jdf.queryExecution().executedPlan().toString()))
+
+
+def _more_lines(spark, scratch):
+    rows = small_history()
+    rows["order_details"] += [(n, 1, "r1_m", "1", stamp(3)) for n in range(20, 32)]
+    return write_landing(spark, os.path.join(scratch, "landing"), rows), len(rows["order_details"])
+
+
+def test_more_lines_are_sorted_by_more_tasks(spark, scratch, monkeypatch):
+    folder, n = _more_lines(spark, scratch)
+    few = SalesWarehouse(spark, folder)
+    want = _rows(few.fact_orders)
+    monkeypatch.setattr(relational, "SORTED_ROWS", 1)
+    w = SalesWarehouse(spark, folder)
+    s = w.silver
+    assert {("CD_ORDER", str(n)), ("CD_ORDER_DETAILS", str(n))} <= _dealt(facts._insertable_rows(s["order_details"], s["pizza_orders"], s["pizzas"], w.versions, None, None, None))
+    assert _rows(w.fact_orders) == want != []
