@@ -141,3 +141,12 @@ def test_more_lines_are_sorted_by_more_tasks(spark, scratch, monkeypatch):
     s = w.silver
     assert {("CD_ORDER", str(n)), ("CD_ORDER_DETAILS", str(n))} <= _dealt(facts._insertable_rows(s["order_details"], s["pizza_orders"], s["pizzas"], w.versions, None, None, None))
     assert _rows(w.fact_orders) == want != []
+
+
+def test_full_reload_sorts_more_lines_by_more_tasks(spark, scratch, monkeypatch):
+    folder, n = _more_lines(spark, scratch)
+    want = _rows(SalesWarehouse(spark, folder).fact_orders_full_reload)
+    monkeypatch.setattr(relational, "SORTED_ROWS", 1)
+    reload = SalesWarehouse(spark, folder).fact_orders_full_reload
+    assert {("CD_ORDER", str(n)), ("CD_ORDER_DETAILS", str(n))} <= _dealt(reload)
+    assert _rows(reload) == want != []
