@@ -150,3 +150,12 @@ def test_full_reload_sorts_more_lines_by_more_tasks(spark, scratch, monkeypatch)
     reload = SalesWarehouse(spark, folder).fact_orders_full_reload
     assert {("CD_ORDER", str(n)), ("CD_ORDER_DETAILS", str(n))} <= _dealt(reload)
     assert _rows(reload) == want != []
+
+
+def test_orphans_of_more_lines_are_found_by_more_tasks(spark, scratch, monkeypatch):
+    folder, n = _more_lines(spark, scratch)
+    want = _rows(SalesWarehouse(spark, folder).orphans)
+    monkeypatch.setattr(relational, "SORTED_ROWS", 1)
+    orphans = SalesWarehouse(spark, folder).orphans
+    assert ("CD_ORDER_DETAILS", str(n)) in _dealt(orphans)
+    assert _rows(orphans) == want != []

@@ -7,6 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from ovenhouse.sources.landed import read_landed_csv
+from ovenhouse.sources.store import TableStore
 
 
 def _write(path, text):
@@ -44,3 +45,11 @@ def test_model_is_reused_until_the_landing_changes(spark, scratch):
     assert warehouse_for(spark, landing) is first
     write_landing(spark, landing, small_history())
     assert warehouse_for(spark, landing) is not first
+
+
+def test_months_are_written_side_by_side_without_a_sort(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    rows = spark.range(300).selectExpr("id", "cast(id % 150 as int) as month").coalesce(1)
+    store.append("t", rows, ["month"])
+    assert sorted(map(tuple, store.read("t").collect())) == [(i, i % 150) for i in range(300)]
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) >= 6 * 12 + 1  # six years of landings
