@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ovenhouse.functions import date_key_to_date
+from ovenhouse.operators.checkpoints import reliable_checkpoint
 
 
 def _with_parts(df: DataFrame, key: str = "CD_DATE") -> DataFrame:
@@ -89,6 +90,7 @@ def ingredient_demand_forecast(days: DataFrame, snapshot: DataFrame, calendar: D
     Lines per day are forecast like sales value; an ingredient's share is its
     uses divided by all sold lines over the last ``share_days`` training days.
     """
+    days = reliable_checkpoint(days.select("CD_DATE", "DT_DATE", "fact_lines"))  # one row per calendar day
     model = fit_daily_model(days, "fact_lines", last_training_key)
     horizon = calendar.where((F.col("CD_DATE") >= first_key) & (F.col("CD_DATE") <= last_key))
     lines = predict_daily(model, horizon)
@@ -96,13 +98,16 @@ def ingredient_demand_forecast(days: DataFrame, snapshot: DataFrame, calendar: D
     recent_from = train_days.agg(F.date_sub(F.max("DT_DATE"), share_days - 1).alias("d0"))
     recent = train_days.crossJoin(recent_from).where(F.col("DT_DATE") >= F.col("d0"))
     total = recent.agg(F.sum("fact_lines").alias("total"))
-    recent_keys = recent.select(F.col("CD_DATE").alias("DK_INVENTORY_SNAPSHOT"))
-    uses = snapshot.join(recent_keys, "DK_INVENTORY_SNAPSHOT").groupBy("NM_INGREDIENT").agg(F.sum("NR_QUANTITY").alias("u"))
-    last_year = last_training_key // 10000
-    listed = snapshot.where((F.col("DK_INVENTORY_SNAPSHOT") > last_year * 10000) & (F.col("DK_INVENTORY_SNAPSHOT") <= last_training_key)).select("NM_INGREDIENT").distinct()
-    shares = listed.join(uses, "NM_INGREDIENT", "left").crossJoin(total).select(
-        "NM_INGREDIENT", (F.coalesce("u", F.lit(0)) / F.col("total")).alias("share")
+    recent_keys = recent.select(F.col("CD_DATE").alias("DK_INVENTORY_SNAPSHOT"), F.lit(True).alias("recent"))
+    day = F.col("DK_INVENTORY_SNAPSHOT")
+    listed = (day > last_training_key // 10000 * 10000) & (day <= last_training_key)
+    # One pass over the snapshot, kept because both the forecast and the stored model need it.
+    uses = snapshot.where(day <= last_training_key).join(F.broadcast(recent_keys), "DK_INVENTORY_SNAPSHOT", "left").groupBy("NM_INGREDIENT").agg(
+        F.sum(F.when(F.col("recent"), F.col("NR_QUANTITY"))).alias("u"), F.max(listed).alias("listed")
     )
+    shares = reliable_checkpoint(uses.where("listed").crossJoin(total).select(
+        "NM_INGREDIENT", (F.coalesce("u", F.lit(0)) / F.col("total")).alias("share")
+    ))
     pred = lines.crossJoin(shares).select("CD_DATE", "NM_INGREDIENT", (F.col("predicted") * F.col("share")).alias("predicted_uses"))
     stored_model = model_table(model).unionByName(
         shares.select(F.lit("ingredient_share").alias("part"), F.col("NM_INGREDIENT").alias("key"), F.col("share").alias("value"))

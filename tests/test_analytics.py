@@ -146,3 +146,22 @@ def test_full_rebuild_has_the_same_versions_with_gap_free_keys(w):
     assert keys == list(range(1, len(keys) + 1))
     first = {r.CD_SOURCE_PIZZA_CODE: r.CD_PIZZA for r in rebuilt.orderBy("DT_EFFECTIVE_DATE").collect()[::-1]}
     assert all(r.CD_DURABLE_PIZZA == first[r.CD_SOURCE_PIZZA_CODE] for r in rebuilt.collect())
+
+
+def test_ingredient_forecast_reads_the_snapshot_once(spark):
+    # Invented: two ingredients over the last training days, one of them not used lately.
+    uses = [(20190105, "OLD", 4), (20191230, "NEW", 3), (20191231, "NEW", 1), (20200101, "LATE", 9)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(n):
+        read.add(1)
+        return n
+
+    snapshot = spark.createDataFrame(uses, "DK_INVENTORY_SNAPSHOT int, NM_INGREDIENT string, n long")
+    snapshot = snapshot.withColumn("NR_QUANTITY", F.udf(counted, "long")("n")).drop("n")
+    calendar = spark.sql("select explode(sequence(date'2019-01-01', date'2020-12-31')) as DT_DATE").select(F.date_format("DT_DATE", "yyyyMMdd").cast("int").alias("CD_DATE"), "DT_DATE")
+    days = calendar.withColumn("fact_lines", F.lit(2).cast("long"))
+    pred, model = forecast.ingredient_demand_forecast(days, snapshot, calendar)
+    assert {r.NM_INGREDIENT for r in pred.collect()} == {"OLD", "NEW"}
+    assert {r.key: r.value for r in model.where("part = 'ingredient_share'").collect()} == {"OLD": 0.0, "NEW": 4 / 182}
+    assert read.value <= len(uses)
