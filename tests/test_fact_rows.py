@@ -7,10 +7,13 @@ from decimal import Decimal
 
 import pytest
 
+from ovenhouse import jobs
 from ovenhouse.operators import relational
 from ovenhouse.operators.checkpoints import reliable_checkpoint
 from ovenhouse.plans import approx, costing, facts, layers, quality, reports
 from ovenhouse.plans.model import SalesWarehouse
+from ovenhouse.plans.warehouse import WarehouseLoader
+from ovenhouse.sources.store import TableStore
 from tests.landing import small_history, stamp, write_landing
 
 
@@ -159,3 +162,20 @@ def test_orphans_of_more_lines_are_found_by_more_tasks(spark, scratch, monkeypat
     orphans = SalesWarehouse(spark, folder).orphans
     assert ("CD_ORDER_DETAILS", str(n)) in _dealt(orphans)
     assert _rows(orphans) == want != []
+
+
+def test_first_load_leaves_its_orphans_without_another_pass_over_the_lines(spark, scratch, monkeypatch):
+    rows = small_history()
+    # Invented: lines whose header or product never lands, one of them re-sent, and one whose header lands too late.
+    rows["order_details"] += [(8, 9, "r1_m", "1", stamp(2)), (8, 9, "r1_l", "1", stamp(3)), (9, 1, "none", "1", stamp(2)), (10, 4, "r1_m", "1", stamp(2)), (11, 1, "r1_m", "1", stamp(8))]
+    rows["pizza_orders"] += [(4, dt.date(2015, 1, 2), "12:00:00", stamp(9)), (1, dt.date(2015, 1, 1), "12:00:00", stamp(4))]
+    raw = jobs.landed_tables(spark, write_landing(spark, os.path.join(scratch, "landing"), rows))
+    loader = WarehouseLoader(spark, TableStore(spark, os.path.join(scratch, "store")))
+    loader.raw_to_silver(raw)
+    s = loader.silver()
+    with monkeypatch.context() as only:
+        only.setattr(facts, "orphan_lines", None)
+        loader.load_gold()
+    stored = _rows(loader.read("ft_orphan_lines"))
+    assert stored == [(10, 4, "r1_m", "missed_lookback"), (5, 2, "R1_M ", "no_product"), (8, 9, "r1_l", "no_order"), (9, 1, "none", "no_product")]
+    assert stored == _rows(facts.orphan_lines(s["order_details"], loader.read("ft_orders"), s["pizza_orders"], s["pizzas"]))
