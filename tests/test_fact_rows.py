@@ -179,3 +179,27 @@ def test_first_load_leaves_its_orphans_without_another_pass_over_the_lines(spark
     stored = _rows(loader.read("ft_orphan_lines"))
     assert stored == [(10, 4, "r1_m", "missed_lookback"), (5, 2, "R1_M ", "no_product"), (8, 9, "r1_l", "no_order"), (9, 1, "none", "no_product")]
     assert stored == _rows(facts.orphan_lines(s["order_details"], loader.read("ft_orders"), s["pizza_orders"], s["pizzas"]))
+
+
+def test_lines_are_shuffled_once_unless_they_change_their_order(spark, scratch):
+    rows = small_history()
+    rows["order_details"] += [(n, 1, "r1_m", "1", stamp(d)) for n, d in ((8, 2), (8, 2), (8, 3), (200, 3))]
+    folder = write_landing(spark, os.path.join(scratch, "landing"), rows)
+    w = SalesWarehouse(spark, folder)
+    s = w.silver
+    tables = s["order_details"], s["pizza_orders"], s["pizzas"], w.versions
+    assert "CD_ORDER_DETAILS" not in _shuffled_by(facts._insertable_rows(*tables, None, None, None, one_order=True))
+    assert _rows(facts._first_load_rows(*tables)) == _rows(facts._insertable_rows(*tables, None, None, None)) != []
+    # Invented: line 8 moves to an order whose header lands later, and line 1 to one that never lands.
+    rows["order_details"] += [(8, 3, "r1_l", "4", stamp(3, 2)), (1, 99, "r1_m", "1", stamp(3))]
+    w = SalesWarehouse(spark, write_landing(spark, os.path.join(scratch, "moved"), rows))
+    s = w.silver
+    tables = s["order_details"], s["pizza_orders"], s["pizzas"], w.versions
+    assert _rows(facts._first_load_rows(*tables)) == _rows(facts._insertable_rows(*tables, None, None, None)) != []
+    assert sorted(r.CD_ORDER_DETAILS for r in w.fact_orders.collect()) == [1, 2, 3, 4, 6, 7, 8, 200]
+
+
+def test_ids_are_counted_once(spark):
+    ids = [0, 1, 1, 63, 64, -1, -64, 2**62, -(2**63), 2**63 - 1]
+    assert relational.count_ids(spark.createDataFrame([(i,) for i in ids], "id long"), "id") == 9
+    assert relational.count_ids(spark.range(0), "id") == 0
